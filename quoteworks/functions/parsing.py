@@ -33,3 +33,10 @@ def parse_long(field: Column) -> Column:
 def is_long_text(field: Column) -> Column:
     """True when the field is an integer that fits in 64 bits."""
     return parse_long(field).isNotNull()
+
+# One carriage return at the very end of a line (CRLF files read as LF).
+TRAILING_CR = r"\r\z"
+
+
+def drop_trailing_cr(line: Column) -> Column:
+    return F.regexp_replace(line, TRAILING_CR, "")

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.parsing import TRAILING_CR
+
 from ..schemas import QUOTE_SCHEMA, VOLUME_TOTALS_SCHEMA
 
 
 def _fields(lines: DataFrame, schema) -> DataFrame:
     # Drop one trailing carriage return so CRLF files read like LF files.
-    parts = F.split(F.regexp_replace("value", "\r$", ""), "\t")
+    parts = F.split(F.regexp_replace("value", TRAILING_CR, ""), "\t")
     cols = []
     last = len(schema.fields) - 1
     for i, field in enumerate(schema.fields):
@@ -43,7 +45,7 @@ def read_volume_totals(spark: SparkSession, path: str) -> DataFrame:
     a null symbol, written as empty text, returns as the empty string.
     """
     lines = spark.read.text(path)
-    value = F.regexp_replace("value", "\r$", "")
+    value = F.regexp_replace("value", TRAILING_CR, "")
     cut = F.instr(value, "\t")
     total = F.substring(value, cut + 1, 1 << 30)
     return lines.select(

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.parsing import TRAILING_CR
+
 from ..functions.text import field_text
 from ..schemas import RATING_FIELDS
 
@@ -72,7 +74,7 @@ def read_lines_with_positions(spark: SparkSession, paths: Sequence[str]) -> Data
 def parse_rating_lines(lines: DataFrame, pos_name: str = "pos") -> DataFrame:
     """Split each line at tabs into the four typed rating fields (empty text
     is null; any other bad value raises under ANSI mode)."""
-    value = F.regexp_replace("value", "\r$", "")
+    value = F.regexp_replace("value", TRAILING_CR, "")
     parts = F.split(value, "\t")
     cols = []
     for i, f in enumerate(RATING_FIELDS.fields):
