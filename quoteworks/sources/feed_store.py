@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from . import versioned
 from ..operators.feed import ACCEPTED_COLUMNS, accepted_lines, current_quotes, rejected_lines
 
 
@@ -73,44 +74,23 @@ def read_rejects(spark: SparkSession, target: str) -> DataFrame:
     return _read_batches(spark, target, "rejects", ["file_name", "line_no", "line", "reason"])
 
 
-def upsert_quotes(accepted: DataFrame, table: str) -> int:
+def upsert_quotes(accepted: DataFrame, table: str, version: int | None = None) -> int:
     """Merge accepted rows into the current quote table at ``table``.
 
-    Each merge writes a complete new version ``v=<n>`` from the previous
-    version plus the batch; the newest version is the table.  Merging is a
-    keyed max, so re-merging a processed file changes nothing.
+    Each merge writes a complete new version from the newest earlier version
+    plus the batch.  Merging is a keyed max, so re-merging a processed file,
+    or replaying a merge under the same ``version``, changes nothing.
     """
     spark = accepted.sparkSession
-    version = latest_version(spark, table)
+    if version is None:
+        version = (versioned.latest_version(spark, table) or 0) + 1
+    previous = versioned.latest_version(spark, table, before=version)
     merged = accepted.select(*ACCEPTED_COLUMNS)
-    if version is not None:
-        merged = read_version(spark, table, version).select(*ACCEPTED_COLUMNS).unionByName(merged)
-    nxt = (version or 0) + 1
-    current_quotes(merged).write.mode("overwrite").parquet(os.path.join(table, f"v={nxt}"))
-    return nxt
-
-
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    versions = []
-    for st in fs.listStatus(jvm_path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-            spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
-
-
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(os.path.join(table, f"v={version}"))
+    if previous is not None:
+        merged = versioned.read_version(spark, table, previous).select(*ACCEPTED_COLUMNS).unionByName(merged)
+    versioned.write_version(current_quotes(merged), table, version)
+    return version
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    version = latest_version(spark, table)
-    if version is None:
-        raise ValueError(f"no quote table at {table}")
-    return read_version(spark, table, version)
+    return versioned.read_latest(spark, table)
