@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SLASH_FORM = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+ISO_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SLASH_FORM = r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
 def is_iso_form(date: Column) -> Column:

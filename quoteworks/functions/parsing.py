@@ -11,9 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal or scientific number with an optional sign, or the text NaN.
-DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+# \A and \z anchor at the very ends: Java's $ would also match before a
+# final carriage return.
+DOUBLE_PATTERN = r"\A([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 # An optional sign and digits only.
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+LONG_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def is_double_text(field: Column) -> Column:

@@ -10,7 +10,7 @@ from ..schemas import PRICE_COLUMNS, QUOTE_COLUMNS
 from .market import usable
 
 # Ticker form: 1-5 upper-case ASCII letters, optionally a dot and 1-2 more.
-SYMBOL_FORM = r"^[A-Z]{1,5}(\.[A-Z]{1,2})?$"
+SYMBOL_FORM = r"\A[A-Z]{1,5}(\.[A-Z]{1,2})?\z"
 
 
 def duplicate_quote_rows(quotes: DataFrame) -> DataFrame:

@@ -281,7 +281,7 @@ def rater_profile_clean(raters: DataFrame, occupations: DataFrame) -> DataFrame:
         "age",
         F.when(gender.isin("M", "F"), gender).alias("gender"),
         occ.alias("_occ"),
-        F.when(zip5.rlike("^[0-9]{5}$"), zip5).alias("zip5"),
+        F.when(zip5.rlike(r"\A[0-9]{5}\z"), zip5).alias("zip5"),
         F.col("zip").alias("zip_raw"),
     )
     return cleaned.join(known, cleaned["_occ"] == known["_known"], "left").select(
@@ -369,10 +369,13 @@ def sessionize(events: DataFrame, key: str = "user_id", ts: str = "ts", gap: int
     d = d.withColumn("_prev", F.lag(ts).over(piece)).join(edges, [key, "_b"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     d = d.withColumn("_new", prev.isNull() | (F.col(ts) - prev > gap))
+    # Among equal timestamps the session-starting row must come first, or a
+    # tied row could be seen before the start it belongs to.
+    running = Window.partitionBy(key, "_b").orderBy(F.col(ts), F.col("_new").desc())
     d = d.withColumn(
         "_start",
         F.max(F.when(F.col("_new"), F.col(ts))).over(
-            piece.rowsBetween(Window.unboundedPreceding, 0)
+            running.rowsBetween(Window.unboundedPreceding, 0)
         ),
     )
     carry = (
