@@ -9,14 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app_name: str = "quoteworks") -> SparkSession:
+def local_session(cores: int = 8, app_name: str = "quoteworks",
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Return a local session configured like the cluster defaults we rely on.
 
     ANSI mode stays on (the Spark 4 default) because malformed numbers and
     64-bit overflow must raise instead of turning into nulls or wrapping.
     """
+    builder = SparkSession.builder
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")

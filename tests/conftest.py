@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
 
 from quoteworks.session import local_session
 
@@ -11,8 +10,9 @@ from quoteworks.session import local_session
 def spark():
     # a fresh warehouse folder per test run, so managed tables never meet
     # folders left by an earlier run
-    SparkSession.builder.config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="quoteworks-wh-"))
-    session = local_session(cores=4)
+    session = local_session(
+        cores=4, conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quoteworks-wh-")}
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quoteworks-test-"))
