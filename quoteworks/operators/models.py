@@ -11,59 +11,71 @@ from .ratings import latest_rating_per_pair, rated
 from .splits import assign_folds
 
 
-def _pairs(obs: DataFrame) -> DataFrame:
-    """(user, item, n, s): observations reduced to one row per pair."""
-    return obs.groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").cast("double").alias("s")
-    )
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint a small table, computing it once: a checkpoint of an
+    uncached frame would compute it a second time to write it."""
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0,
-                    user_damping: float = 10.0) -> tuple[DataFrame, DataFrame, float]:
-    """Fit user and item biases around the global mean by alternating damped
-    updates: items from current user biases, then users from the new item
-    biases.  Returns (user biases, item biases, mean).
+                    user_damping: float = 10.0,
+                    by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit user and item biases around the mean by alternating damped
+    updates: items from the current user biases, then users from the new
+    item biases.  Returns (user biases, item biases, means), each keyed by
+    the ``by`` columns as well, so several independent models (one per fold,
+    say) are fitted in the same passes.
 
-    Observations are first reduced to one row per (user, item) pair; each
-    round joins that pair table with one bias table and aggregates.  Bias
-    tables are checkpointed every round so the plan does not grow with the
-    number of rounds.
+    Observations are reduced to one row per (``by``, user, item) pair; each
+    round joins that pair table with one bias table and aggregates, and the
+    round's tables are checkpointed, so the plan stays short however many
+    rounds run.
     """
-    mu = float(obs.agg(F.avg("rating")).first()[0])
-    pairs = _pairs(obs).checkpoint(eager=True)
-    user_n = pairs.groupBy("user_id").agg(F.sum("n").alias("n"))
-    users = user_n.withColumn("bias", F.lit(0.0))
+    g = list(by)
+    means = obs.groupBy(*g).agg(F.avg("rating").alias("mu"))
+    pairs = obs.groupBy(*g, "user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").cast("double").alias("s")
+    )
+    pairs = (pairs.join(F.broadcast(means), g) if g else pairs.crossJoin(F.broadcast(means)))
+    pairs = pairs.checkpoint(eager=True)
+    users = pairs.groupBy(*g, "user_id").agg(F.sum("n").alias("n")).withColumn("bias", F.lit(0.0))
     items = None
     for _ in range(rounds):
         items = (
-            pairs.join(users.select("user_id", F.col("bias").alias("bu")), "user_id")
-            .groupBy("item_id")
+            pairs.join(users.select(*g, "user_id", F.col("bias").alias("bu")), g + ["user_id"])
+            .groupBy(*g, "item_id")
             .agg(
                 F.sum("n").alias("n"),
-                F.sum(F.col("s") - F.col("n") * (mu + F.col("bu"))).alias("_r"),
+                F.sum(F.col("s") - F.col("n") * (F.col("mu") + F.col("bu"))).alias("_r"),
             )
-            .select("item_id", "n", (F.col("_r") / (item_damping + F.col("n"))).alias("bias"))
-            .checkpoint(eager=True)
+            .select(*g, "item_id", "n", (F.col("_r") / (item_damping + F.col("n"))).alias("bias"))
         )
         users = (
-            pairs.join(items.select("item_id", F.col("bias").alias("bi")), "item_id")
-            .groupBy("user_id")
+            pairs.join(items.select(*g, "item_id", F.col("bias").alias("bi")), g + ["item_id"])
+            .groupBy(*g, "user_id")
             .agg(
                 F.sum("n").alias("n"),
-                F.sum(F.col("s") - F.col("n") * (mu + F.col("bi"))).alias("_r"),
+                F.sum(F.col("s") - F.col("n") * (F.col("mu") + F.col("bi"))).alias("_r"),
             )
-            .select("user_id", "n", (F.col("_r") / (user_damping + F.col("n"))).alias("bias"))
-            .checkpoint(eager=True)
+            .select(*g, "user_id", "n", (F.col("_r") / (user_damping + F.col("n"))).alias("bias"))
         )
-    return users, items, mu
+        # Bias tables hold one row per user or item: writing them each round
+        # is cheap and keeps every round's plan one join deep.
+        items = _cut(items)
+        users = _cut(users)
+    return users, items, means
 
 
 def bias_table(obs: DataFrame, rounds: int = 10) -> DataFrame:
-    users, items, mu = baseline_biases(obs, rounds)
+    users, items, means = baseline_biases(obs, rounds)
+    mu = means.select(F.col("mu").alias("global_mean"))
     return (
         users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "n", "bias")
         .unionByName(items.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "n", "bias"))
-        .withColumn("global_mean", F.lit(mu))
+        .crossJoin(F.broadcast(mu))  # one row: the global mean
     )
 
 
@@ -112,8 +124,8 @@ def item_mean_fold_errors(ratings: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def factorization_fold_errors(ratings: DataFrame, k: int = 5, rank: int = 10,
-                              reg: float = 0.3, iterations: int = 10,
+def factorization_fold_errors(ratings: DataFrame, k: int = 5, rank: int = 8,
+                              reg: float = 0.3, iterations: int = 5,
                               bias_rounds: int = 5, item_damping: float = 2.0,
                               user_damping: float = 50.0, seed: int = 7) -> DataFrame:
     """Per fold: train a biased low-rank model on the training rows only
@@ -121,48 +133,51 @@ def factorization_fold_errors(ratings: DataFrame, k: int = 5, rank: int = 10,
     rows whose user and movie both occur in training, next to the movie-mean
     baseline on the same rows.
 
-    Movie effects dominate rating data like this, so the biases damp movies
+    The biases of all folds are fitted together: each rating joins the
+    training set of the k-1 folds it does not test, and every bias table is
+    keyed by fold.  Only the factor models are fitted fold by fold.  Movie
+    effects dominate rating data like this, so the biases damp movies
     lightly and users heavily; the residual factors are regularised so they
     only add what generalises.
     """
     from pyspark.ml.recommendation import ALS
 
-    spark = ratings.sparkSession
     blocks = rated(assign_folds(ratings.select("pos", "user_id", "item_id", "rating"), k))
     blocks = blocks.checkpoint(eager=True)
-    results = []
+    train = blocks.select(
+        F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(k)), F.col("block"))).alias("fold"),
+        "user_id", "item_id", "rating",
+    )
+    users, items, means = baseline_biases(train, bias_rounds, item_damping, user_damping, ("fold",))
+    ub = users.select("fold", "user_id", F.col("bias").alias("bu"))
+    ib = items.select("fold", "item_id", F.col("bias").alias("bi"))
+    resid = (
+        train.join(ub, ["fold", "user_id"]).join(ib, ["fold", "item_id"]).join(F.broadcast(means), "fold")
+        .select("fold", "user_id", "item_id",
+                (F.col("rating") - F.col("mu") - F.col("bu") - F.col("bi")).alias("resid"))
+        .checkpoint(eager=True)
+    )
+    item_mean = train.groupBy("fold", "item_id").agg(F.avg("rating").alias("imean"))
+    test = (
+        blocks.withColumnRenamed("block", "fold")
+        .join(ub, ["fold", "user_id"])
+        .join(ib, ["fold", "item_id"])
+        .join(item_mean, ["fold", "item_id"])
+        .join(F.broadcast(means), "fold")
+    )
+    scored = None
     for fold in range(1, k + 1):
-        train = blocks.where(F.col("block") != fold)
-        test = blocks.where(F.col("block") == fold)
-        users, items, mu = baseline_biases(train, bias_rounds, item_damping, user_damping)
-        resid = (
-            train.join(users.select("user_id", F.col("bias").alias("bu")), "user_id")
-            .join(items.select("item_id", F.col("bias").alias("bi")), "item_id")
-            .select(
-                "user_id", "item_id",
-                (F.col("rating") - mu - F.col("bu") - F.col("bi")).alias("resid"),
-            )
-        )
         model = ALS(
             rank=rank, maxIter=iterations, regParam=reg, userCol="user_id", itemCol="item_id",
-            ratingCol="resid", coldStartStrategy="drop", seed=seed, nonnegative=False,
-        ).fit(resid)
-        item_mean = train.groupBy("item_id").agg(F.avg("rating").alias("imean"))
-        scored = (
-            test.join(users.select("user_id", F.col("bias").alias("bu")), "user_id")
-            .join(items.select("item_id", F.col("bias").alias("bi")), "item_id")
-            .join(item_mean, "item_id")
-        )
-        pred = model.transform(scored)  # drops pairs without factors (none here)
-        est = F.col("prediction") + F.lit(mu) + F.col("bu") + F.col("bi")
-        err = pred.agg(
-            F.count(F.lit(1)).alias("scored"),
-            F.sqrt(F.avg(F.pow(est - F.col("rating"), 2))).alias("rmse_model"),
-            F.sqrt(F.avg(F.pow(F.col("imean") - F.col("rating"), 2))).alias("rmse_baseline"),
-        ).first()
-        results.append((fold, int(err["scored"]), err["rmse_model"], err["rmse_baseline"]))
-    return spark.createDataFrame(
-        results, "fold int, scored bigint, rmse_model double, rmse_baseline double"
+            ratingCol="resid", coldStartStrategy="drop", seed=seed,
+        ).fit(resid.where(F.col("fold") == fold))
+        part = model.transform(test.where(F.col("fold") == fold))
+        scored = part if scored is None else scored.unionByName(part)
+    est = F.col("prediction") + F.col("mu") + F.col("bu") + F.col("bi")
+    return scored.groupBy(F.col("fold").cast("int").alias("fold")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.sqrt(F.avg(F.pow(est - F.col("rating"), 2))).alias("rmse_model"),
+        F.sqrt(F.avg(F.pow(F.col("imean") - F.col("rating"), 2))).alias("rmse_baseline"),
     )
 
 

@@ -17,7 +17,6 @@ def ingest_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_folder(spark, "ingest")
     lines = tables.quote_lines(spark, data_dir)
     feed_store.ingest_lines(lines, target)
-    feed_store.ingest_lines(lines, target)  # a rerun finds every file done
     return feed_store.read_ingested(spark, target)
 
 

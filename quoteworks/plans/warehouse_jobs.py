@@ -105,7 +105,6 @@ def quotes_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "quotes-export")
     quotes = tables.quotes(spark, data_dir)
     export_partitioned(quotes, path)
-    export_partitioned(quotes, path)  # a rewrite replaces, never adds
     return read_export(spark, path)
 
 

@@ -90,9 +90,22 @@ def test_item_similarity_brute_force(spark):
 
 def test_biases_one_round_by_hand(spark):
     rows = [(1, 1, 1, 5, 0), (2, 1, 2, 3, 0), (3, 2, 1, 4, 0)]
-    users, items, mu = models.baseline_biases(frame(spark, rows), rounds=1)
-    assert mu == 4.0
+    users, items, means = models.baseline_biases(frame(spark, rows), rounds=1)
+    assert means.first()["mu"] == 4.0
     bi = {r["item_id"]: r["bias"] for r in items.collect()}
     assert math.isclose(bi[1], (1 + 0) / 27) and math.isclose(bi[2], -1 / 26)
     bu = {r["user_id"]: r["bias"] for r in users.collect()}
     assert math.isclose(bu[1], ((5 - 4 - bi[1]) + (3 - 4 - bi[2])) / 12)
+
+
+def test_grouped_biases_equal_separate_fits(spark):
+    rows = _log(300, 8)
+    df = frame(spark, rows).where(F.col("rating").isNotNull())
+    both = df.withColumn("g", F.lit(1)).unionByName(df.where(F.col("pos") > 100).withColumn("g", F.lit(2)))
+    users, items, _ = models.baseline_biases(both, 3, by=("g",))
+    for g, part in [(1, df), (2, df.where(F.col("pos") > 100))]:
+        su, si, _ = models.baseline_biases(part, 3)
+        want = {r["item_id"]: r["bias"] for r in si.collect()}
+        got = {r["item_id"]: r["bias"] for r in items.where(F.col("g") == g).collect()}
+        assert set(want) == set(got)
+        assert all(math.isclose(want[i], got[i], abs_tol=1e-12) for i in want)

@@ -84,3 +84,18 @@ def test_cli_splits(spark, scratch):
     hold = os.path.join(scratch, "hold")
     assert cli.run(["holdout-split", "ua", "2", "3", "3", src, "--out", hold]) == 0
     assert len(read_folder_lines(os.path.join(hold, "name=ua", "split=test"))) == 3
+
+
+def test_partitioned_export_rewrite_replaces(spark, scratch):
+    from quoteworks.plans.warehouse_jobs import export_partitioned, read_export
+
+    rows = [("X", "A", "2020-01-02", 1.0, 1.0, 1.0, 1.0, 1, 1.0),
+            ("X", "A", None, 1.0, 1.0, 1.0, 1.0, 1, 1.0),
+            ("Y", "B", "2019/05/01", 1.0, 1.0, 1.0, 1.0, 1, 1.0)]
+    df = quotes_df(spark, rows)
+    path = os.path.join(scratch, "export")
+    export_partitioned(df, path)
+    export_partitioned(df, path)
+    back = sorted((r["exchange"], r["date"], r["year"]) for r in read_export(spark, path).collect())
+    assert back == [("X", "2020-01-02", 2020), ("X", None, None), ("Y", "2019/05/01", 2019)]
+    assert sorted(os.listdir(os.path.join(path, "exchange=X"))) == ["year=2020", "year=__HIVE_DEFAULT_PARTITION__"]
