@@ -96,6 +96,6 @@ def test_partitioned_export_rewrite_replaces(spark, scratch):
     path = os.path.join(scratch, "export")
     export_partitioned(df, path)
     export_partitioned(df, path)
-    back = sorted((r["exchange"], r["date"], r["year"]) for r in read_export(spark, path).collect())
-    assert back == [("X", "2020-01-02", 2020), ("X", None, None), ("Y", "2019/05/01", 2019)]
+    back = sorted((r["exchange"], r["date"] or "", r["year"] or 0) for r in read_export(spark, path).collect())
+    assert back == [("X", "", 0), ("X", "2020-01-02", 2020), ("Y", "2019/05/01", 2019)]
     assert sorted(os.listdir(os.path.join(path, "exchange=X"))) == ["year=2020", "year=__HIVE_DEFAULT_PARTITION__"]
