@@ -63,6 +63,13 @@ def advance_decline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return advance_decline_counts(tables.quotes(spark, data_dir))
 
 
+def advance_decline_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw symbol: rows whose close beat their open, and all other rows
+    with both prices present, with the same report text."""
+    counts = market.advance_decline(tables.quotes(spark, data_dir), key="symbol")
+    return counts.withColumn("report", count_text(F.col("advances"), F.col("declines")))
+
+
 def quote_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote row with +1 / -1 / null direction."""
     return market.price_direction(tables.quotes(spark, data_dir))
@@ -143,6 +150,19 @@ SELECT date,
 FROM daily_quotes GROUP BY date
 """
 
+ADVANCE_DECLINE_BY_SYMBOL_SQL = """
+SELECT symbol,
+       CAST(count_if(open IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)
+                     AND NOT isnan(open) AND close > open) AS BIGINT) AS advances,
+       CAST(count_if(open IS NOT NULL AND close IS NOT NULL AND NOT (NOT isnan(close)
+                     AND NOT isnan(open) AND close > open)) AS BIGINT) AS declines,
+       'inc: ' || CAST(count_if(open IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)
+                     AND NOT isnan(open) AND close > open) AS VARCHAR)
+       || '   dec: ' || CAST(count_if(open IS NOT NULL AND close IS NOT NULL AND NOT (NOT isnan(close)
+                     AND NOT isnan(open) AND close > open)) AS VARCHAR) AS report
+FROM daily_quotes GROUP BY symbol
+"""
+
 QUOTE_DIRECTION_SQL = """
 SELECT *, CAST(CASE WHEN open IS NULL OR close IS NULL THEN NULL
                     WHEN NOT isnan(close) AND NOT isnan(open) AND close > open THEN 1

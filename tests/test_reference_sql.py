@@ -14,6 +14,7 @@ CASES = [
     (market_jobs.total_volume_report, market_jobs.TOTAL_VOLUME_SQL),
     (market_jobs.volume_ranking_report, market_jobs.VOLUME_RANKING_SQL),
     (market_jobs.advance_decline_report, market_jobs.ADVANCE_DECLINE_SQL),
+    (market_jobs.advance_decline_by_symbol, market_jobs.ADVANCE_DECLINE_BY_SYMBOL_SQL),
     (market_jobs.quote_direction, market_jobs.QUOTE_DIRECTION_SQL),
     (market_jobs.all_price_ranges, market_jobs.ALL_PRICE_RANGES_SQL),
     (market_jobs.top_symbols_by_volume, market_jobs.TOP_SYMBOLS_SQL),
