@@ -125,3 +125,33 @@ def number_rows(
         )
         .drop("_task", "_mid")
     )
+
+
+def top_k_per_group(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    name: str = "rank",
+    spread_by: str | None = None,
+    spread: int = 64,
+) -> DataFrame:
+    """The ``k`` first rows of each group by ``order``, ranked 1..k.
+
+    With ``spread_by``, each group is first cut into ``spread`` pieces by a
+    hash of that column and the top ``k`` of every piece is kept; the final
+    ranking then sees at most ``k * spread`` rows per group.  The result is
+    exact, because a group's top ``k`` rows are each in their piece's top
+    ``k``, and no group, however large, is sorted whole in one task.
+    """
+    gcols = list(groups)
+    if spread_by is not None:
+        piece = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread))
+        df = (
+            df.withColumn("_piece", piece)
+            .withColumn("_r", F.row_number().over(Window.partitionBy(*gcols, "_piece").orderBy(*order)))
+            .where(F.col("_r") <= k)
+            .drop("_piece", "_r")
+        )
+    w = Window.partitionBy(*gcols).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w).cast("int")).where(F.col(name) <= k)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .positions import top_k_per_group
 from .text_keys import title_key
 
 MOVIE_INFO_COLUMNS = ("item_id", "title", "release_date", "video_release_date", "url")
@@ -264,8 +265,9 @@ def popular_movies_by_occupation(ratings: DataFrame, raters: DataFrame, movies:
     counts = pairs.join(occ, "user_id").groupBy("occupation", "item_id").agg(
         F.count(F.lit(1)).alias("raters")
     )
-    w = Window.partitionBy("occupation").orderBy(F.desc("raters"), F.asc("item_id"))
-    top = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    top = top_k_per_group(
+        counts, ["occupation"], [F.desc("raters"), F.asc("item_id")], n, spread_by="item_id"
+    )
     return top.join(movies.select("item_id", "title"), "item_id", "left").select(
         "occupation", "rank", "item_id", "title", "raters"
     )

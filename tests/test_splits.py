@@ -124,3 +124,19 @@ def test_number_rows_groups_spanning_tasks(spark):
 
 def test_sample_rows_fixture_shape():
     assert len(SAMPLE_RATINGS) == 10
+
+
+def test_top_k_per_group_spread_matches_brute_force(spark):
+    rnd = random.Random(12)
+    rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randint(1, 5)}", i, rnd.randint(0, 20))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, item bigint, c bigint")
+    got = positions.top_k_per_group(df, ["g"], [F.desc("c"), F.asc("item")], 3,
+                                    spread_by="item", spread=8).collect()
+    want = {}
+    for g, item, c in sorted(rows, key=lambda r: (r[0], -r[2], r[1])):
+        want.setdefault(g, [])
+        if len(want[g]) < 3:
+            want[g].append(item)
+    assert {g: [r["item"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["rank"])]
+            for g in want} == want
