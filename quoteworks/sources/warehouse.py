@@ -61,17 +61,22 @@ def save_table(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int,
+                   one_file_per_bucket: bool = False) -> DataFrame:
     """Create or replace ``table`` bucketed by ``key`` into ``buckets``.
 
-    Repartitioning on the key with the bucket count first uses the same hash
-    as the bucketing, so each task writes exactly one bucket: one file per
-    bucket instead of one per task and bucket.  Later grouping or joining on
-    ``key`` reads the buckets without a shuffle.
+    Every task writes its rows into per-bucket files, so the write stays as
+    parallel as the input even when one key holds a large share of rows; a
+    bucket may then span several files, which readers combine.  Later
+    grouping or joining on ``key`` reads the buckets without a shuffle.
+    ``one_file_per_bucket`` first repartitions on the key with the bucket
+    count (the same hash as the bucketing), giving one file per bucket; it
+    suits small tables only, since each bucket is then written by one task.
     """
+    if one_file_per_bucket:
+        df = df.repartition(buckets, key)
     (
-        df.repartition(buckets, key)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .saveAsTable(table)
