@@ -130,11 +130,22 @@ FROM (SELECT coalesce(symbol, '') AS symbol, CAST(sum(volume) AS BIGINT) AS tota
       FROM daily_quotes GROUP BY symbol)
 """
 
+# DuckDB prints these doubles as Java does while they stay between 0.001
+# and 10,000,000 (true of prices in the data).
 OPEN_RANGE_SQL = """
-SELECT symbol,
-       min(CASE WHEN NOT isnan(open) THEN open END) AS min_price,
-       max(CASE WHEN NOT isnan(open) THEN open END) AS max_price
-FROM daily_quotes GROUP BY symbol
+SELECT *, 'min: ' || CAST(min_price AS VARCHAR) || '   max: ' || CAST(max_price AS VARCHAR) AS report
+FROM (SELECT symbol,
+             min(CASE WHEN NOT isnan(open) THEN open END) AS min_price,
+             max(CASE WHEN NOT isnan(open) THEN open END) AS max_price
+      FROM daily_quotes GROUP BY symbol)
+"""
+
+HIGH_RANGE_SQL = """
+SELECT *, 'min: ' || CAST(min_price AS VARCHAR) || '   max: ' || CAST(max_price AS VARCHAR) AS report
+FROM (SELECT symbol,
+             min(CASE WHEN NOT isnan(high) THEN high END) AS min_price,
+             max(CASE WHEN NOT isnan(high) THEN high END) AS max_price
+      FROM daily_quotes GROUP BY symbol)
 """
 
 ADVANCE_DECLINE_SQL = """

@@ -223,3 +223,45 @@ DIVIDENDS_WITHOUT_QUOTES_SQL = """
 SELECT * FROM dividends d WHERE symbol IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM daily_quotes q WHERE q.symbol = d.symbol)
 """
+
+_U = "CASE WHEN NOT isnan({0}) THEN {0} END"
+
+SANITY_SQL = f"""
+SELECT * FROM (
+  SELECT exchange, symbol, date, open, high, low, close, volume, adj_close,
+    list_filter([
+      CASE WHEN symbol IS NULL OR symbol = '' THEN 'symbol_missing' END,
+      CASE WHEN NOT (symbol IS NULL OR symbol = '')
+                AND NOT regexp_full_match(symbol, '[A-Z]{{1,5}}(\\.[A-Z]{{1,2}})?')
+           THEN 'symbol_form' END,
+      CASE WHEN date IS NULL OR NOT {_ISO} OR try_strptime(date, '%Y-%m-%d') IS NULL
+           THEN 'date_form' END,
+      CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR adj_close IS NULL
+             OR isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(adj_close)
+           THEN 'price_missing' END,
+      CASE WHEN coalesce({_U.format('open')} <= 0, false) OR coalesce({_U.format('high')} <= 0, false)
+             OR coalesce({_U.format('low')} <= 0, false) OR coalesce({_U.format('close')} <= 0, false)
+             OR coalesce({_U.format('adj_close')} <= 0, false)
+           THEN 'price_nonpositive' END,
+      CASE WHEN coalesce({_U.format('high')} < {_U.format('low')}, false) THEN 'high_below_low' END,
+      CASE WHEN {_U.format('open')} IS NOT NULL AND {_U.format('high')} IS NOT NULL
+             AND {_U.format('low')} IS NOT NULL AND {_U.format('close')} IS NOT NULL
+             AND (open < low OR open > high OR close < low OR close > high)
+           THEN 'outside_range' END,
+      CASE WHEN volume IS NULL THEN 'volume_missing' END,
+      CASE WHEN volume < 0 THEN 'volume_negative' END
+    ], lambda x: x IS NOT NULL) AS problems
+  FROM daily_quotes)
+WHERE len(problems) > 0
+"""
+
+CLEAN_DEDUP_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT exchange, upper(trim(symbol)) AS symbol,
+         CAST(CASE WHEN {_ISO} OR regexp_full_match(date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}')
+                   THEN try_strptime(replace(date, '/', '-'), '%Y-%m-%d') END AS DATE) AS date,
+         {_U.format('open')} AS open, {_U.format('high')} AS high, {_U.format('low')} AS low,
+         {_U.format('close')} AS close, volume, {_U.format('adj_close')} AS adj_close
+  FROM daily_quotes)
+WHERE symbol IS NOT NULL AND symbol <> '' AND date IS NOT NULL
+"""

@@ -14,6 +14,8 @@ CASES = [
     (market_jobs.total_volume_report, market_jobs.TOTAL_VOLUME_SQL),
     (market_jobs.volume_ranking_report, market_jobs.VOLUME_RANKING_SQL),
     (market_jobs.advance_decline_report, market_jobs.ADVANCE_DECLINE_SQL),
+    (market_jobs.open_range_report, market_jobs.OPEN_RANGE_SQL),
+    (market_jobs.price_range_report, market_jobs.HIGH_RANGE_SQL),
     (market_jobs.advance_decline_by_symbol, market_jobs.ADVANCE_DECLINE_BY_SYMBOL_SQL),
     (market_jobs.quote_direction, market_jobs.QUOTE_DIRECTION_SQL),
     (market_jobs.all_price_ranges, market_jobs.ALL_PRICE_RANGES_SQL),
@@ -35,6 +37,8 @@ CASES = [
     (series_jobs.missing_trading_days, series_jobs.MISSING_DAYS_SQL),
     (series_jobs.symbol_coverage, series_jobs.SYMBOL_COVERAGE_SQL),
     (series_jobs.duplicate_quote_rows, series_jobs.DUPLICATE_ROWS_SQL),
+    (series_jobs.quote_sanity_report, series_jobs.SANITY_SQL),
+    (series_jobs.quote_clean_dedup, series_jobs.CLEAN_DEDUP_SQL),
     (series_jobs.symbol_case_variants, series_jobs.SYMBOL_VARIANTS_SQL),
     (series_jobs.dividend_yield, series_jobs.DIVIDEND_YIELD_SQL),
     (series_jobs.annual_dividend_totals, series_jobs.ANNUAL_DIVIDENDS_SQL),
