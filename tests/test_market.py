@@ -1,5 +1,3 @@
-import math
-
 import pytest
 from pyspark.errors import ArithmeticException, PySparkException
 from pyspark.sql import functions as F
@@ -65,16 +63,8 @@ def test_nan_and_sentinel_free_ranges(spark):
 
 def test_direction_nan_null_and_flat(spark):
     nan = float("nan")
-    rows = [
-        ("X", "A", "d", 1.0, 0, 0, 2.0, 1, 0),
-        ("X", "A", "d", 1.0, 0, 0, 1.0, 1, 0),
-        ("X", "A", "d", 1.0, 0, 0, nan, 1, 0),
-        ("X", "A", "d", nan, 0, 0, 1.0, 1, 0),
-        ("X", "A", "d", None, 0, 0, 1.0, 1, 0),
-        ("X", "A", "d", 1.0, 0, 0, None, 1, 0),
-    ]
-    rows = [tuple(float(v) if isinstance(v, int) and i in (4, 5, 8) else v for i, v in enumerate(r))
-            for r in rows]
+    opens_closes = [(1.0, 2.0), (1.0, 1.0), (1.0, nan), (nan, 1.0), (None, 1.0), (1.0, None)]
+    rows = [("X", "A", "d", o, 0.0, 0.0, c, 1, 0.0) for o, c in opens_closes]
     got = [r["direction"] for r in market.price_direction(quotes_df(spark, rows)).collect()]
     assert got == [1, -1, -1, -1, None, None]
 
@@ -121,4 +111,3 @@ def test_report_double_text(spark):
     df = spark.createDataFrame([(32.0,), (1.0e7,), (1.0e-4,), (0.001,), (9999999.0,)], "x double")
     got = [r[0] for r in df.select(double_text(F.col("x"))).collect()]
     assert got == ["32.0", "1.0E7", "1.0E-4", "0.001", "9999999.0"]
-    assert not math.isnan(1.0)
