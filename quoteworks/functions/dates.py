@@ -49,3 +49,14 @@ def weekdays_before(day: Column) -> Column:
     weeks = F.floor(e / 7)
     rest = e - weeks * 7
     return weeks * 5 + F.least(rest, F.lit(5))
+
+
+def utc_day(seconds: Column) -> Column:
+    """The UTC calendar day of Unix seconds as a date, whatever the session
+    time zone (plain day arithmetic from 1970-01-01)."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+
+
+def utc_month(seconds: Column) -> Column:
+    """``yyyy-MM`` of the UTC calendar day of Unix seconds."""
+    return F.date_format(utc_day(seconds), "yyyy-MM")

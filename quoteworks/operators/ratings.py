@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_month
 from .positions import top_k_per_group
 from .text_keys import title_key
 
@@ -293,7 +294,7 @@ def rater_profile_clean(raters: DataFrame, occupations: DataFrame) -> DataFrame:
 
 def ratings_by_month(ratings: DataFrame) -> DataFrame:
     timed = ratings.where(F.col("ts").isNotNull())
-    month = F.date_format(F.timestamp_seconds("ts"), "yyyy-MM")
+    month = utc_month(F.col("ts"))
     per = timed.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count_distinct("user_id").alias("raters"),
@@ -302,7 +303,7 @@ def ratings_by_month(ratings: DataFrame) -> DataFrame:
     first = (
         timed.groupBy("user_id")
         .agg(F.min("ts").alias("_first"))
-        .groupBy(F.date_format(F.timestamp_seconds("_first"), "yyyy-MM").alias("month"))
+        .groupBy(utc_month(F.col("_first")).alias("month"))
         .agg(F.count(F.lit(1)).alias("new_raters"))
     )
     return per.join(first, "month", "left").select(

@@ -116,17 +116,20 @@ def start_advance_decline(spark: SparkSession, landing: str, table: str, checkpo
     date = F.get(F.col("_f"), 2)
     open_ = F.get(F.col("_f"), 3).try_cast("double")
     close = F.get(F.col("_f"), 6).try_cast("double")
+    # Event time is the UTC midnight of the trade date, so days are evenly
+    # spaced instants in any session time zone.
+    day = F.timestamp_seconds(F.unix_date(F.try_to_date(date, "yyyy-MM-dd")).cast("bigint") * 86400)
     dated = lines.select(
-        F.to_timestamp(date, "yyyy-MM-dd").alias("day"), direction(open_, close).alias("d")
-    ).where(is_iso_form(date) & F.col("day").isNotNull())
+        date.alias("date"), day.alias("day"), direction(open_, close).alias("d")
+    ).where(is_iso_form(F.col("date")) & F.col("day").isNotNull())
     counts = (
         dated.withWatermark("day", f"{late_days + 1} days")
-        .groupBy("day")
+        .groupBy("day", "date")
         .agg(F.count_if(F.col("d") == 1).alias("advances"), F.count_if(F.col("d") == -1).alias("declines"))
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select(F.date_format("day", "yyyy-MM-dd").alias("date"), "advances", "declines")
+        updated = batch.select("date", "advances", "declines")
         previous = versioned.latest_version(spark, table, before=batch_id + 1)
         if previous is not None:
             kept = versioned.read_version(spark, table, previous).join(updated, "date", "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.dates import utc_day
 from ..sources import versioned
 
 RATING_STREAM_SCHEMA = "pos bigint, user_id bigint, item_id bigint, rating int, ts bigint"
@@ -42,7 +43,7 @@ def start_daily_rating_counts(spark: SparkSession, landing: str, root: str, chec
     Distinct raters per day are then a count over the pairs.
     """
     timed = rating_stream(spark, landing, max_files).where(F.col("ts").isNotNull()).withColumn(
-        "day", F.to_date(F.timestamp_seconds("ts"))
+        "day", utc_day(F.col("ts"))
     )
     days = timed.groupBy("day").agg(
         F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("s"), F.count("rating").alias("c")
