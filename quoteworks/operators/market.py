@@ -23,11 +23,23 @@ def usable(price: Column) -> Column:
 def total_volume(quotes: DataFrame, key: str = "symbol") -> DataFrame:
     """Exact 64-bit volume sum per key over all rows, repeats included.
 
-    Null volumes are skipped (a group of only nulls gives null).  Under ANSI
-    mode a sum that does not fit in 64 bits raises ``ARITHMETIC_OVERFLOW``
-    instead of wrapping.
+    Null volumes are skipped (a group of only nulls gives null).  A sum that
+    does not fit in 64 bits raises instead of wrapping, also in a session
+    with ANSI mode off.
     """
-    return quotes.groupBy(key).agg(F.sum("volume").cast("bigint").alias("total_volume"))
+    return quotes.groupBy(key).agg(exact_sum(F.col("volume")).alias("total_volume"))
+
+
+def exact_sum(value: Column) -> Column:
+    """64-bit sum that raises on overflow whatever the ANSI setting:
+    ``try_sum`` gives null on overflow, which is turned into an error unless
+    the group simply had no values."""
+    total = F.try_sum(value)
+    return (
+        F.when(F.count(value) == 0, F.lit(None).cast("bigint"))
+        .when(total.isNull(), F.raise_error(F.lit("ARITHMETIC_OVERFLOW: 64-bit volume sum")).cast("bigint"))
+        .otherwise(total)
+    )
 
 
 def check_price_column(column: str) -> str:

@@ -76,6 +76,17 @@ def test_volume_overflow_raises(spark):
         market.total_volume(quotes_df(spark, rows).repartition(1)).collect()
 
 
+def test_volume_overflow_raises_without_ansi(spark):
+    rows = [("X", "A", "d", 1.0, 1.0, 1.0, 1.0, 2**63 - 1, 1.0),
+            ("X", "A", "d", 1.0, 1.0, 1.0, 1.0, 1, 1.0)]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            market.total_volume(quotes_df(spark, rows).repartition(2)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
 def test_null_symbol_is_its_own_group(spark):
     rows = [("X", None, "d", 1.0, 1.0, 1.0, 1.0, 5, 1.0),
             ("X", None, "d", 1.0, 1.0, 1.0, 1.0, None, 1.0),
@@ -94,7 +105,7 @@ def test_ranges_match_all_price_ranges(spark):
 
 def test_aggregates_plan_partially_without_python(spark):
     plan = market.total_volume(quotes_df(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "partial_sum" in plan
+    assert "partial_try_sum" in plan or "partial_sum" in plan
     assert "Python" not in plan and "BatchEvalPython" not in plan
 
 
