@@ -91,6 +91,8 @@ def number_rows(
     large group spreads over many tasks; each row takes a monotonically
     increasing id in sort order.  Per-task counts per group give offsets.
     The numbered frame is checkpointed first so both uses see the same ids.
+    The result keeps the sort's layout: task i holds the i-th key range, in
+    order, so a sort within tasks restores the global order.
     """
     spark = df.sparkSession
     from ..session import shared_folder
@@ -113,6 +115,11 @@ def number_rows(
     offsets = counts.select(
         "_task", *gcols, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
     )
+    # Range partitions hold contiguous key ranges, so the offsets table has
+    # about one row per task plus one per group boundary: a bound set by the
+    # partition count, small enough to broadcast.  Broadcasting also keeps the
+    # sorted frame's partitioning and order for later sorts on the same keys.
+    offsets = F.broadcast(offsets)
     # null-safe join on the group columns: a null group value is a real group.
     cond = [ranged["_task"] == offsets["_task"]] + [
         ranged[g].eqNullSafe(offsets[g]) for g in gcols

@@ -52,7 +52,7 @@ def holdout_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     item and log position; returns every row with its line number (seq)."""
     frames = holdout_frames(tables.ratings(spark, data_dir))
     numbered = splits.number_split_files(frames, ["holdout", "split"])
-    write_splits(numbered, run_folder(spark, "holdouts"), ("holdout", "split"))
+    write_splits(numbered, run_folder(spark, "holdouts"), ("holdout", "split"), presorted=True)
     return numbered.select("holdout", "split", "ordinal", "seq", *RATING_VALUES)
 
 
@@ -65,7 +65,7 @@ def kfold_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     user, item and log position; returns every row with its line number."""
     numbered = splits.number_split_files(kfold_frames(tables.ratings(spark, data_dir)),
                                          ["fold", "split"])
-    write_splits(numbered, run_folder(spark, "kfold"), ("fold", "split"))
+    write_splits(numbered, run_folder(spark, "kfold"), ("fold", "split"), presorted=True)
     return numbered.select(F.col("fold").cast("int"), "split", "seq", *RATING_VALUES)
 
 

@@ -140,3 +140,17 @@ def test_top_k_per_group_spread_matches_brute_force(spark):
             want[g].append(item)
     assert {g: [r["item"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["rank"])]
             for g in want} == want
+
+
+def test_presorted_split_write_keeps_file_order(spark, scratch):
+    rows = _random_log(700, 21)
+    df = spark.createDataFrame(rows, "pos bigint, user_id bigint, item_id bigint, rating int, ts bigint")
+    numbered = splits.number_split_files(splits.kfold_splits(df, 3, block=50), ["fold", "split"])
+    write_splits(numbered, scratch + "/k", ("fold", "split"), presorted=True)
+    for f in range(1, 4):
+        for s in ("base", "test"):
+            lines = read_folder_lines(f"{scratch}/k/fold={f}/split={s}")
+            want = sorted((r for r in numbered.collect() if r["fold"] == f and r["split"] == s),
+                          key=lambda r: r["seq"])
+            assert lines == [f"{r['user_id']}\t{r['item_id']}\t{'' if r['rating'] is None else r['rating']}\t{r['ts']}"
+                             for r in want]
