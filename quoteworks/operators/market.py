@@ -268,3 +268,29 @@ def approx_volume_quantiles(quotes: DataFrame, accuracy: int = 10000) -> DataFra
 def dated_only(quotes: DataFrame) -> DataFrame:
     """Rows whose date is in one of the two dated forms."""
     return quotes.where(is_dated_form(F.col("date")))
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows ordered by the key's bytes (Spark's binary string order), nulls
+    first; a parallel range sort."""
+    return df.orderBy(F.col(key).asc_nulls_first())
+
+
+def sort_by_volume(totals: DataFrame) -> DataFrame:
+    """Volume totals least first, ties by symbol bytes; rows are neither
+    merged nor dropped."""
+    return totals.orderBy(F.col("total_volume").asc_nulls_first(), F.col("symbol").asc_nulls_first())
+
+
+def range_report(ranges: DataFrame) -> DataFrame:
+    """(symbol, report) with ``min: X   max: Y`` from a range result."""
+    from ..functions.text import range_text
+
+    return ranges.select("symbol", range_text(F.col("min_price"), F.col("max_price")).alias("report"))
+
+
+def advance_decline_report(counts: DataFrame) -> DataFrame:
+    """(date, report) with ``inc: a   dec: b`` from per-date counts."""
+    from ..functions.text import count_text
+
+    return counts.select("date", count_text(F.col("advances"), F.col("declines")).alias("report"))

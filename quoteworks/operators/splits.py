@@ -89,3 +89,11 @@ def number_split_files(df: DataFrame, parts: list[str]) -> DataFrame:
 def sort_ratings(df: DataFrame) -> DataFrame:
     """Split-file order: user, item, then log position, all numeric."""
     return df.orderBy(*RATING_ORDER)
+
+
+def capped_holdout_split(df: DataFrame, start: int, stop: int, max_test: int,
+                         key: str = "user_id", pos: str = "pos",
+                         block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per-user holdout where only the first ``max_test`` candidates across
+    all users, by ``pos``, are test rows (``max_test <= 0``: no cap)."""
+    return holdout_split(df, start, stop, max_test, key, pos, block)

@@ -122,3 +122,14 @@ def test_report_double_text(spark):
     df = spark.createDataFrame([(32.0,), (1.0e7,), (1.0e-4,), (0.001,), (9999999.0,)], "x double")
     got = [r[0] for r in df.select(double_text(F.col("x"))).collect()]
     assert got == ["32.0", "1.0E7", "1.0E-4", "0.001", "9999999.0"]
+
+
+def test_named_sorts_and_reports(spark):
+    q = quotes_df(spark)
+    totals = market.total_volume(q)
+    assert [r["symbol"] for r in market.sort_by_key(totals, "symbol").collect()] == ["AAA", "BBB", "CCC", "aaa"]
+    assert [r["symbol"] for r in market.sort_by_volume(totals).collect()] == ["aaa", "AAA", "BBB", "CCC"]
+    rep = {r["symbol"]: r["report"] for r in market.range_report(market.open_range(q)).collect()}
+    assert rep["AAA"] == "min: 10.0   max: 11.25"
+    ad = {r["date"]: r["report"] for r in market.advance_decline_report(market.advance_decline(q)).collect()}
+    assert ad["2020-01-06"] == "inc: 0   dec: 1"
