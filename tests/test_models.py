@@ -109,3 +109,18 @@ def test_grouped_biases_equal_separate_fits(spark):
         got = {r["item_id"]: r["bias"] for r in items.where(F.col("g") == g).collect()}
         assert set(want) == set(got)
         assert all(math.isclose(want[i], got[i], abs_tol=1e-12) for i in want)
+
+
+def test_factorization_close_to_baseline_and_top_n_hits(spark, data_root):
+    from quoteworks import tables
+    from quoteworks.plans import model_jobs
+
+    d = f"{data_root}/sf0.001"
+    for r in model_jobs.matrix_factorization_rmse(spark, d).collect():
+        assert math.isfinite(r["rmse_model"]) and r["rmse_model"] <= 1.02 * r["rmse_baseline"]
+    recs = model_jobs.top_n_recommendations(spark, d)
+    labelled = model_jobs.splits.holdout_split(
+        tables.ratings(spark, d).select("pos", "user_id", "item_id", "rating"), 1, 10, 100000)
+    test_pairs = labelled.where(F.col("split") == "test").select("user_id", "item_id").distinct()
+    hits = recs.join(test_pairs, ["user_id", "item_id"]).count()
+    assert hits > 0
