@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import tables
 from ..operators import dividends as div
 from ..operators import quality, series
+from ..session import run_folder
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,10 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.sanity_problems(tables.quotes(spark, data_dir))
+    """Rows breaking a consistency rule, written to a validation table."""
+    path = run_folder(spark, "quote-validation")
+    quality.sanity_problems(tables.quotes(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +62,10 @@ def duplicate_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_clean_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.clean_quotes(tables.quotes(spark, data_dir))
+    """The cleaned, deduplicated quotes, written as a table."""
+    path = run_folder(spark, "clean-quotes")
+    quality.clean_quotes(tables.quotes(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def symbol_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
