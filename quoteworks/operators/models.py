@@ -39,7 +39,10 @@ def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0
     pairs = obs.groupBy(*g, "user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").cast("double").alias("s")
     )
-    pairs = (pairs.join(F.broadcast(means), g) if g else pairs.crossJoin(F.broadcast(means)))
+    if g:
+        pairs = pairs.join(F.broadcast(means), g)  # one row per group (fold)
+    else:
+        pairs = pairs.withColumn("mu", means.select("mu").scalar())
     pairs = pairs.checkpoint(eager=True)
     users = pairs.groupBy(*g, "user_id").agg(F.sum("n").alias("n")).withColumn("bias", F.lit(0.0))
     items = None
@@ -71,11 +74,10 @@ def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0
 
 def bias_table(obs: DataFrame, rounds: int = 10) -> DataFrame:
     users, items, means = baseline_biases(obs, rounds)
-    mu = means.select(F.col("mu").alias("global_mean"))
     return (
         users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "n", "bias")
         .unionByName(items.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "n", "bias"))
-        .crossJoin(F.broadcast(mu))  # one row: the global mean
+        .withColumn("global_mean", means.select("mu").scalar())
     )
 
 
