@@ -1,7 +1,7 @@
 """Date-text forms used by the quote and dividend feeds.
 
 Dates arrive as text, normally ``yyyy-MM-dd``, sometimes ``yyyy/MM/dd`` or
-null.  Jobs decide per contract which forms they accept, so these helpers
+null.  Each job decides which forms it accepts, so these helpers
 return null for anything else instead of guessing.
 """
 

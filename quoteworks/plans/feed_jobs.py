@@ -40,7 +40,7 @@ def feed_quality_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame
     return feed.feed_quality(tables.quote_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 _CLASSIFY = r"""
 WITH s AS (SELECT file_name, line_no, line,

@@ -115,7 +115,7 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.approx_volume_quantiles(tables.quotes(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over
 # views named after the tables.
 
 TOTAL_VOLUME_SQL = """

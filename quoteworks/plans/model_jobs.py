@@ -41,7 +41,7 @@ def popular_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.popular_item_similarity(tables.ratings(spark, data_dir), 200)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 ITEM_MEAN_RMSE_SQL = """
 WITH r AS (SELECT *, row_number() OVER (ORDER BY pos) AS rk, count(*) OVER () AS n FROM ratings),

@@ -100,7 +100,7 @@ def heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.heavy_hitter_movies(tables.ratings(spark, data_dir), 0.001)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 RATINGS_SUMMARY_SQL = """
 SELECT count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items, count(*) AS ratings,

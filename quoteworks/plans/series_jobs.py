@@ -86,7 +86,7 @@ def dividends_without_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 _ISO = "regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
 

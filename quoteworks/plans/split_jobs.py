@@ -104,7 +104,7 @@ def ratings_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ratings(spark, [folder]).withColumnRenamed("pos", "line_pos")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 RATING_ORDINALS_SQL = """
 SELECT pos, user_id, row_number() OVER (PARTITION BY user_id ORDER BY pos) AS ordinal

@@ -108,7 +108,7 @@ def quotes_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, path)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected-result SQL (DuckDB dialect) for the jobs above.
 
 SCAN_SQL = "SELECT * FROM daily_quotes"
 

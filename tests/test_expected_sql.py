@@ -1,4 +1,4 @@
-"""Every job with reference SQL is compared with DuckDB over the smallest
+"""Every job with expected-result SQL is compared with DuckDB over the smallest
 data folder and over the folder of odd rows (nulls, repeats, dirt)."""
 
 import math
@@ -102,7 +102,7 @@ def key(row):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     con = duckdb.connect()
     for t in TABLES:
