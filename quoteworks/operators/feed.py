@@ -49,7 +49,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(classified: DataFrame) -> DataFrame:
+def _typed(classified: DataFrame, *extra) -> DataFrame:
     def field(i):
         return F.get(F.col("_f"), i)
 
@@ -65,6 +65,20 @@ def _typed(classified: DataFrame) -> DataFrame:
         parse_double(field(6)).alias("close"),
         parse_long(field(7)).alias("volume"),
         F.when(F.col("_n") >= 9, parse_double(field(8))).alias("adj_close"),
+        *extra,
+    )
+
+
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, parsed: the typed quote columns (null where a field
+    does not parse), ``reason``, ``outcome`` (``accepted`` or ``rejected``)
+    and the raw ``line``, kept for rejected lines only."""
+    c = classify_lines(lines)
+    return _typed(
+        c,
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        F.col("reason"),
+        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"),
     )
 
 

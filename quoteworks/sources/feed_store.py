@@ -1,8 +1,8 @@
 """Restart-safe storage for the feed ingest and the upserted quote table.
 
-Ingest output is written per batch into ``quotes/batch=<n>`` and
-``rejects/batch=<n>``; a ledger of processed file names is appended last and
-is the commit.  Readers only see batches named in the ledger, a rerun skips
+Each ingest batch parses its lines once and writes them in one job to
+``lines/batch=<n>/outcome=accepted|rejected``; a ledger of processed file
+names is appended last and is the commit.  Readers only see batches named in the ledger, a rerun skips
 files already in it, and a run that stopped before its commit rewrites the
 same batch folder instead of adding a second copy.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from . import versioned
-from ..operators.feed import ACCEPTED_COLUMNS, accepted_lines, current_quotes, rejected_lines
+from ..operators.feed import ACCEPTED_COLUMNS, classified_lines, current_quotes
 
 
 def _ledger(spark: SparkSession, target: str) -> DataFrame | None:
@@ -46,11 +46,11 @@ def ingest_lines(lines: DataFrame, target: str) -> int | None:
     files = todo.select("file_name").distinct()
     if files.isEmpty():
         return None
-    accepted_lines(todo).write.mode("overwrite").parquet(
-        os.path.join(target, "quotes", f"batch={batch}")
-    )
-    rejected_lines(todo).write.mode("overwrite").parquet(
-        os.path.join(target, "rejects", f"batch={batch}")
+    (
+        classified_lines(todo)
+        .write.mode("overwrite")
+        .partitionBy("outcome")
+        .parquet(os.path.join(target, "lines", f"batch={batch}"))
     )
     files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(
         os.path.join(target, "_ledger")
@@ -58,20 +58,21 @@ def ingest_lines(lines: DataFrame, target: str) -> int | None:
     return batch
 
 
-def _read_batches(spark: SparkSession, target: str, kind: str, columns: list[str]) -> DataFrame:
+def _read_batches(spark: SparkSession, target: str, outcome: str, columns: list[str]) -> DataFrame:
     batches = committed_batches(spark, target)
-    path = os.path.join(target, kind)
     if not batches:
         raise ValueError(f"nothing ingested into {target}")
-    return spark.read.parquet(path).where(F.col("batch").isin(batches)).select(*columns)
+    lines = spark.read.parquet(os.path.join(target, "lines"))
+    # both filters prune partition folders: committed batches, one outcome
+    return lines.where(F.col("batch").isin(batches) & (F.col("outcome") == outcome)).select(*columns)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return _read_batches(spark, target, "quotes", ACCEPTED_COLUMNS)
+    return _read_batches(spark, target, "accepted", ACCEPTED_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, target: str) -> DataFrame:
-    return _read_batches(spark, target, "rejects", ["file_name", "line_no", "line", "reason"])
+    return _read_batches(spark, target, "rejected", ["file_name", "line_no", "line", "reason"])
 
 
 def upsert_quotes(accepted: DataFrame, table: str, version: int | None = None) -> int:
