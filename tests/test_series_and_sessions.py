@@ -10,6 +10,7 @@ from helpers import quotes_df
 
 
 def _series_rows():
+    # made-up quotes with repeats, a zero close, a slash date and a NaN close
     nan = float("nan")
     return [
         ("X", "A", "2020-01-06", 1.0, 1.0, 1.0, 10.0, 1, 1.0),

@@ -39,6 +39,7 @@ def test_existing_report_folder_is_refused(spark, scratch):
     write_report(df, out, "symbol", "total_volume", mode="overwrite")
 
 
+# Made-up quote lines, well formed and malformed, for the parsing tests.
 GOOD = "X\tAAA\t2020-01-02\t1.0\t2.0\t0.5\t1.5\t10\t1.4\n"
 
 
