@@ -6,20 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .positions import number_rows, ordinal_within
 from .ratings import latest_rating_per_pair, rated
 from .splits import assign_folds
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint a small table, computing it once: a checkpoint of an
-    uncached frame would compute it a second time to write it."""
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
 def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0,
                     user_damping: float = 10.0,
                     by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -43,7 +35,7 @@ def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0
         pairs = pairs.join(F.broadcast(means), g)  # one row per group (fold)
     else:
         pairs = pairs.withColumn("mu", means.select("mu").scalar())
-    pairs = pairs.checkpoint(eager=True)
+    pairs = cut_lineage(pairs)
     users = pairs.groupBy(*g, "user_id").agg(F.sum("n").alias("n")).withColumn("bias", F.lit(0.0))
     items = None
     for _ in range(rounds):
@@ -67,8 +59,8 @@ def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0
         )
         # Bias tables hold one row per user or item: writing them each round
         # is cheap and keeps every round's plan one join deep.
-        items = _cut(items)
-        users = _cut(users)
+        items = cut_lineage(items)
+        users = cut_lineage(users)
     return users, items, means
 
 
@@ -145,7 +137,7 @@ def factorization_fold_errors(ratings: DataFrame, k: int = 5, rank: int = 8,
     from pyspark.ml.recommendation import ALS
 
     blocks = rated(assign_folds(ratings.select("pos", "user_id", "item_id", "rating"), k))
-    blocks = blocks.checkpoint(eager=True)
+    blocks = cut_lineage(blocks)
     train = blocks.select(
         F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(k)), F.col("block"))).alias("fold"),
         "user_id", "item_id", "rating",
@@ -157,8 +149,8 @@ def factorization_fold_errors(ratings: DataFrame, k: int = 5, rank: int = 8,
         train.join(ub, ["fold", "user_id"]).join(ib, ["fold", "item_id"]).join(F.broadcast(means), "fold")
         .select("fold", "user_id", "item_id",
                 (F.col("rating") - F.col("mu") - F.col("bu") - F.col("bi")).alias("resid"))
-        .checkpoint(eager=True)
     )
+    resid = cut_lineage(resid)
     item_mean = train.groupBy("fold", "item_id").agg(F.avg("rating").alias("imean"))
     test = (
         blocks.withColumnRenamed("block", "fold")

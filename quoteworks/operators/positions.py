@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 # Integer positions are grouped into blocks of this many consecutive values;
 # a block never holds more rows than this, whatever the key skew.
 DEFAULT_BLOCK = 1 << 20
@@ -94,17 +96,13 @@ def number_rows(
     The result keeps the sort's layout: task i holds the i-th key range, in
     order, so a sort within tasks restores the global order.
     """
-    spark = df.sparkSession
-    from ..session import shared_folder
-
-    shared_folder(spark)
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = (
         df.orderBy(*keys)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ranged = cut_lineage(ranged)
     gcols = list(groups)
     counts = ranged.groupBy("_task", *gcols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import tables
 from ..operators import models, splits
 from ..operators.ratings import rated
+from ..session import cut_lineage
 
 
 def rating_baseline_biases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def first_holdout_training(ratings: DataFrame) -> DataFrame:
 
 def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies per user from the training-popularity model."""
-    train = first_holdout_training(tables.ratings(spark, data_dir)).checkpoint(eager=True)
+    train = cut_lineage(first_holdout_training(tables.ratings(spark, data_dir)))
     return models.top_unrated_items(train, models.popularity_scores(train), 10)
 
 

@@ -60,3 +60,21 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one job run."""
     return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame that
+    reads it back, computing ``df`` once.
+
+    A reliable checkpoint of an uncached frame computes it twice (once for
+    the count that triggers it, once to write it); caching it for the
+    duration of the write avoids that.  The result survives lost executors,
+    since it no longer depends on the cache or the lineage.
+    """
+    from pyspark import StorageLevel
+
+    shared_folder(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
