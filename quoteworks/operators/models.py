@@ -222,19 +222,41 @@ def popularity_scores(train: DataFrame) -> DataFrame:
     return train.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("score"))
 
 
+def _partial_gram(m: int):
+    """Per task: sums of r_a * r_b and co-rating counts over the task's
+    users, for every index pair a <= b, as one row per non-zero cell."""
+
+    def fn(batches):
+        import numpy as np
+        import pandas as pd
+
+        dot = np.zeros((m, m))
+        both = np.zeros((m, m))
+        for pdf in batches:
+            for entries in pdf["v"]:
+                idx = np.fromiter((e["idx"] for e in entries), dtype=np.int64)
+                r = np.fromiter((e["r"] for e in entries), dtype=np.float64)
+                cell = np.ix_(idx, idx)
+                dot[cell] += np.outer(r, r)
+                both[cell] += 1.0
+        a, b = np.nonzero(np.triu(both))
+        if len(a):
+            yield pd.DataFrame({"a": a, "b": b, "dot": dot[a, b], "common": both[a, b].astype("int64")})
+
+    return fn
+
+
 def popular_item_similarity(ratings: DataFrame, top: int = 200) -> DataFrame:
     """Cosine similarity of every pair among the ``top`` movies with most
     distinct raters, over each user's current rating.
 
-    Users become sparse vectors of ``2 * top`` entries (ratings and
-    presence flags); Spark's distributed Gramian sums their outer products
-    per partition with fixed memory, giving dot products, norms and common
-    counts in one pass.  The result is bounded by ``top`` squared.
+    Each user becomes one row of at most ``top`` (index, rating) entries.
+    Every task sums the users' outer products into fixed ``top`` x ``top``
+    matrices with numpy (Arrow batches in, one row per non-zero cell out),
+    and a grouped sum merges the tasks; the diagonal gives each item's norm.
+    Memory per task and the result are bounded by ``top`` squared, and no
+    user's item pairs are ever emitted as rows.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    spark = ratings.sparkSession
     cur = latest_rating_per_pair(ratings).where(F.col("rating").isNotNull()).select(
         "user_id", "item_id", "rating"
     )
@@ -243,30 +265,34 @@ def popular_item_similarity(ratings: DataFrame, top: int = 200) -> DataFrame:
         .orderBy(F.desc("_u"), F.asc("item_id"))
         .limit(top)
     )
-    pop = pop.select(
-        "item_id",
-        (F.row_number().over(Window.orderBy(F.asc("item_id"))) - 1).alias("idx"),
-    )
-    ids = [r["item_id"] for r in pop.orderBy("idx").collect()]  # at most ``top`` ids
-    m = len(ids)
-    rows = (
-        cur.join(F.broadcast(pop), "item_id")
+    # at most ``top`` rows: index the popular items by ascending id
+    pop = F.broadcast(pop.select(
+        "item_id", (F.row_number().over(Window.orderBy(F.asc("item_id"))) - 1).cast("int").alias("idx")
+    ))
+    users = (
+        cur.join(pop, "item_id")
         .groupBy("user_id")
-        .agg(F.collect_list(F.struct("idx", "rating")).alias("v"))
+        .agg(F.collect_list(F.struct("idx", F.col("rating").cast("double").alias("r"))).alias("v"))
+        .select("v")
+    )
+    cells = users.mapInPandas(_partial_gram(top), "a int, b int, dot double, common bigint")
+    gram = cells.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("common").alias("common"))
+    norms = gram.where(F.col("a") == F.col("b")).select(
+        F.col("a").alias("i"), F.sqrt("dot").alias("norm")
+    )
+    ids = pop.select(F.col("idx").alias("i"), F.col("item_id"))
+    pairs = gram.where(F.col("a") < F.col("b"))
+    na, nb = norms.alias("na"), norms.alias("nb")
+    ia, ib = ids.alias("ia"), ids.alias("ib")
+    return (
+        pairs.join(na, pairs["a"] == F.col("na.i"))
+        .join(nb, pairs["b"] == F.col("nb.i"))
+        .join(ia, pairs["a"] == F.col("ia.i"))
+        .join(ib, pairs["b"] == F.col("ib.i"))
+        .select(
+            F.col("ia.item_id").alias("item_a"),
+            F.col("ib.item_id").alias("item_b"),
+            F.col("common").cast("bigint").alias("common"),
+            (F.col("dot") / (F.col("na.norm") * F.col("nb.norm"))).alias("cosine"),
+        )
     )
-
-    def to_vector(row):
-        entries = sorted((e["idx"], float(e["rating"])) for e in row["v"])
-        index = [i for i, _ in entries] + [m + i for i, _ in entries]
-        values = [v for _, v in entries] + [1.0] * len(entries)
-        return Vectors.sparse(2 * m, index, values)
-
-    gram = RowMatrix(rows.rdd.map(to_vector)).computeGramianMatrix().toArray()
-    out = []
-    for a in range(m):
-        for b in range(a + 1, m):
-            common = int(round(gram[m + a, m + b]))
-            if common >= 1:
-                denom = (gram[a, a] ** 0.5) * (gram[b, b] ** 0.5)
-                out.append((ids[a], ids[b], common, float(gram[a, b] / denom)))
-    return spark.createDataFrame(out, "item_a bigint, item_b bigint, common bigint, cosine double")
