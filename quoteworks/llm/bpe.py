@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,8 +25,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Characters past Cyrillic: letters and digits are added to them with each Unicode version.
 LATER = regex.compile(r"[^\x00-ԯ]")
 UNRANKED = 1 << 30
-WORDS_KEPT = 1_000_000
-CELLS = 1 << 20  # tree leaves merged side by side
+WORDS_KEPT = 400_000
+CELLS = 1 << 18  # tree leaves merged side by side
 CHARS = 1 << 20  # characters encoded at a time
 
 
@@ -65,7 +64,10 @@ class BytePairCodec:
         self.special_pattern = regex.compile(f"({found})") if found else None
         self.library = Tokenizer.from_file(path).pre_tokenizer
         self.same: dict[str, bool] = {}
-        self.words: dict[str, list[int]] = {token: [i] for token, i in self.special.items()}
+        self.words = self._special_words()
+
+    def _special_words(self) -> dict[str, bytes]:
+        return {token: np.int32(i).tobytes() for token, i in self.special.items()}
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of each adjacent pair (``UNRANKED`` if it never merges)."""
@@ -73,16 +75,16 @@ class BytePairCodec:
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where((self.pair_keys[at] == key) & (left >= 0) & (right >= 0), self.pair_ranks[at], UNRANKED)
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word.  Words of similar length are merged side by
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, as the bytes of 32-bit integers.  Words of similar length are merged side by
         side, one merge in each per step, every word with a tree of its own."""
-        out: list[list[int]] = [[]] * len(words)
+        out = [b""] * len(words)
         sizes = np.array([max(2, 1 << (len(w) - 1).bit_length()) for w in words])
         for leaves in np.unique(sizes):
             rows = np.flatnonzero(sizes == leaves)
             for part in np.array_split(rows, -(-len(rows) * int(leaves) // CELLS)):
                 ids = self._merge_block([words[i] for i in part], int(leaves))
-                flat, ends = ids[ids >= 0].tolist(), np.cumsum((ids >= 0).sum(1)).tolist()
+                flat, ends = ids[ids >= 0].astype(np.int32).tobytes(), (4 * np.cumsum((ids >= 0).sum(1))).tolist()
                 for row, a, b in zip(part.tolist(), [0, *ends], ends, strict=False):
                     out[row] = flat[a:b]
         return out
@@ -148,10 +150,10 @@ class BytePairCodec:
         new = [w for w in set().union(*parts) if w not in known]
         if len(known) + len(new) > WORDS_KEPT:
             known.clear()
-            known |= {token: [i] for token, i in self.special.items()}
+            known |= self._special_words()
             new = list(set().union(*parts) - known.keys())
         known.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in parts]
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in parts]
 
     def decode(self, ids: list[int]) -> str:
         """Text of the ids; bytes that are not UTF-8 become U+FFFD."""
@@ -165,26 +167,28 @@ def codec(path: str) -> BytePairCodec:
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids",
-                 keep: Sequence[str] | None = None) -> DataFrame:
+                 keep: Sequence[str] | None = None, decoded: str | None = None) -> DataFrame:
     """The columns ``keep`` (all, if not given) and an array column with the
-    token ids of each whole text.
+    token ids of each whole text; with ``decoded``, also the text that the ids
+    decode to, made in the same pass.
 
     A null or empty text has no tokens.  ``vocabulary`` is a file that every
-    executor can open.  A column named like ``ids`` is replaced.
+    executor can open.  Columns named like an added one are replaced.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c != ids]
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in (ids, decoded)]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = codec(vocabulary).encode
-        for frame in frames:
-            texts = frame["_text"].fillna("").tolist()
-            ends = np.cumsum([len(t) for t in texts]) // CHARS
-            blocks = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1)
-            found = [x for block in blocks for x in encode([texts[i] for i in block])]
-            yield frame.drop(columns="_text").assign(**{ids: found})
-
-    schema = StructType([*[docs.schema[c] for c in kept], StructField(ids, ArrayType(IntegerType()))])
-    return docs.select(F.col(text).alias("_text"), *kept).mapInPandas(run, schema)
+        words = codec(vocabulary)
+        for whole in frames:
+            ends = np.cumsum(whole["_text"].str.len().fillna(0).to_numpy()) // CHARS
+            for frame in np.split(np.arange(len(whole)), np.flatnonzero(np.diff(ends)) + 1):
+                part = whole.iloc[frame]
+                found = words.encode(part["_text"].fillna("").tolist())
+                back = {decoded: [words.decode(x.tolist()) for x in found]} if decoded else {}
+                yield part.drop(columns="_text").assign(**{ids: found}, **back)
+
+    added = [StructField(ids, ArrayType(IntegerType())), *([StructField(decoded, StringType())] if decoded else [])]
+    return docs.select(F.col(text).alias("_text"), *kept).mapInPandas(run, StructType([*[docs.schema[c] for c in kept], *added]))
 
 
 def decode_texts(encoded: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

@@ -52,8 +52,7 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Token ids of every text, their digest, and the digest of the text they decode to."""
-    encoded = bpe.encode_texts(docs, path, keep=keep)
-    return bpe.decode_texts(encoded, path).select(
+    return bpe.encode_texts(docs, path, keep=keep, decoded="decoded").select(
         *keep, F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "token_ids")
 
