@@ -63,10 +63,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, source: str =
     parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / PART_RATE)).cast("int")
     each = F.col("rate") / F.col("parts")
     start = F.struct(F.exp(-each).alias("p"), F.array(F.exp(-each)).alias("upto"))
-    step = lambda acc, k: F.struct(
-        (acc["p"] * each / k).alias("p"),
-        F.concat(acc["upto"], F.array(F.element_at(acc["upto"], -1) + acc["p"] * each / k)).alias("upto"),
-    )
+
+    def step(acc: Column, k: Column) -> Column:
+        p = acc["p"] * each / k
+        return F.struct(p.alias("p"), F.concat(acc["upto"], F.array(F.element_at(acc["upto"], -1) + p)).alias("upto"))
+
     tables = (
         rates.where("rate > 0").withColumn("parts", parts)
         .withColumn("upto", F.aggregate(F.sequence(F.lit(1), F.lit(LEVELS)), start, step)["upto"])
