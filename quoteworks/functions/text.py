@@ -26,6 +26,11 @@ def count_text(advances: Column, declines: Column) -> Column:
     return F.format_string("inc: %d   dec: %d", advances, declines)
 
 
+def trimmed(value: Column) -> Column:
+    """Text without surrounding ASCII white space of any kind, not only blanks."""
+    return F.btrim(value, F.lit(" \t\n\r\x0b\f"))
+
+
 def field_text(value: Column) -> Column:
     """A value as report text, null written as empty text."""
     return F.coalesce(value.cast("string"), F.lit(""))

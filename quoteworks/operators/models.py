@@ -48,6 +48,9 @@ def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0
             )
             .select(*g, "item_id", "n", (F.col("_r") / (item_damping + F.col("n"))).alias("bias"))
         )
+        # Bias tables hold one row per user or item: writing each before it is
+        # used is cheap and keeps every plan one join deep.
+        items = cut_lineage(items)
         users = (
             pairs.join(items.select(*g, "item_id", F.col("bias").alias("bi")), g + ["item_id"])
             .groupBy(*g, "user_id")
@@ -57,9 +60,6 @@ def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0
             )
             .select(*g, "user_id", "n", (F.col("_r") / (user_damping + F.col("n"))).alias("bias"))
         )
-        # Bias tables hold one row per user or item: writing them each round
-        # is cheap and keeps every round's plan one join deep.
-        items = cut_lineage(items)
         users = cut_lineage(users)
     return users, items, means
 
@@ -137,17 +137,20 @@ def factorization_fold_errors(ratings: DataFrame, k: int = 5, rank: int = 8,
     from pyspark.ml.recommendation import ALS
 
     blocks = rated(assign_folds(ratings.select("pos", "user_id", "item_id", "rating"), k))
+    # The factor model takes 32-bit ids, so users and movies are numbered.
+    for key, number in (("user_id", "user_no"), ("item_id", "item_no")):
+        blocks = blocks.join(number_rows(blocks.select(key).distinct(), [key], name=number), key)
     blocks = cut_lineage(blocks)
     train = blocks.select(
         F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(k)), F.col("block"))).alias("fold"),
-        "user_id", "item_id", "rating",
+        "user_id", "item_id", "user_no", "item_no", "rating",
     )
     users, items, means = baseline_biases(train, bias_rounds, item_damping, user_damping, ("fold",))
     ub = users.select("fold", "user_id", F.col("bias").alias("bu"))
     ib = items.select("fold", "item_id", F.col("bias").alias("bi"))
     resid = (
         train.join(ub, ["fold", "user_id"]).join(ib, ["fold", "item_id"]).join(F.broadcast(means), "fold")
-        .select("fold", "user_id", "item_id",
+        .select("fold", "user_no", "item_no",
                 (F.col("rating") - F.col("mu") - F.col("bu") - F.col("bi")).alias("resid"))
     )
     resid = cut_lineage(resid)
@@ -162,7 +165,7 @@ def factorization_fold_errors(ratings: DataFrame, k: int = 5, rank: int = 8,
     scored = None
     for fold in range(1, k + 1):
         model = ALS(
-            rank=rank, maxIter=iterations, regParam=reg, userCol="user_id", itemCol="item_id",
+            rank=rank, maxIter=iterations, regParam=reg, userCol="user_no", itemCol="item_no",
             ratingCol="resid", coldStartStrategy="drop", seed=seed,
         ).fit(resid.where(F.col("fold") == fold))
         part = model.transform(test.where(F.col("fold") == fold))

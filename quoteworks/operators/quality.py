@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import any_calendar_date, is_iso_form, iso_calendar_date
+from ..functions.text import trimmed
 from ..schemas import PRICE_COLUMNS, QUOTE_COLUMNS
 from .market import usable
 
@@ -84,7 +85,7 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
     """Normalised symbol (trimmed, upper-case) and date (a date type from
     either dated form), NaN prices as null, unusable rows dropped, exact
     repeats kept once.  Running it on its own output changes nothing."""
-    symbol = F.upper(F.trim(F.col("symbol")))
+    symbol = F.upper(trimmed(F.col("symbol")))
     day = any_calendar_date(F.col("date").cast("string"))
     cleaned = quotes.select(
         "exchange",
@@ -99,7 +100,7 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
 
 def symbol_case_variants(quotes: DataFrame) -> DataFrame:
     """Normalised symbols written under two or more raw spellings."""
-    norm = F.upper(F.trim(F.col("symbol")))
+    norm = F.upper(trimmed(F.col("symbol")))
     per = (
         quotes.where(F.col("symbol").isNotNull())
         .withColumn("norm_symbol", norm)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_month
+from ..functions.text import trimmed
 from .positions import top_k_per_group
 from .text_keys import title_key
 
@@ -105,7 +106,7 @@ def _per_user(ratings: DataFrame) -> DataFrame:
 
 
 def norm_occupation(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(trimmed(c))
 
 
 def occupation_rating_stats(ratings: DataFrame, raters: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def age_gender_cube(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     people = raters.select(
         "user_id",
         (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"),
-        F.upper(F.trim("gender")).alias("gender"),
+        F.upper(trimmed(F.col("gender"))).alias("gender"),
     )
     joined = _per_user(ratings).join(people, "user_id")
     cubed = joined.cube("age_band", "gender").agg(
@@ -275,7 +276,7 @@ def popular_movies_by_occupation(ratings: DataFrame, raters: DataFrame, movies:
 
 
 def rater_profile_clean(raters: DataFrame, occupations: DataFrame) -> DataFrame:
-    gender = F.upper(F.trim("gender"))
+    gender = F.upper(trimmed(F.col("gender")))
     occ = norm_occupation(F.col("occupation"))
     known = occupations.select(F.col("occupation").alias("_known"))
     zip5 = F.substring("zip", 1, 5)
@@ -331,21 +332,21 @@ def user_rating_zscores(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (fixed memory per
-    movie whatever its popularity)."""
+def approx_distinct_raters(ratings: DataFrame, log_size: int = 12) -> DataFrame:
+    """Estimate of distinct raters per movie from a sketch of at most
+    ``2**log_size`` buckets, which is near exact for movies with few raters."""
     return ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_raters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).cast("double").alias("est_raters")
     )
 
 
-def heavy_hitter_movies(ratings: DataFrame, share: float = 0.001) -> DataFrame:
-    """Movies drawing at least ``share`` of all rows.  Counts are combined
-    per task before the shuffle, so memory is one counter per movie seen."""
-    total = ratings.agg(F.count(F.lit(1))).scalar()
-    counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_c"))
-    return counts.where(F.col("_c") >= total * share).select(
-        "item_id", F.col("_c").cast("double").alias("est_count")
+def heavy_hitter_movies(ratings: DataFrame, share: float = 0.001, counters: int = 65_536) -> DataFrame:
+    """Movies drawing at least ``share`` of all rows, in one pass that keeps at
+    most ``counters`` counters however many movies there are."""
+    most = int(2 / share)
+    found = ratings.agg(F.expr(f"approx_top_k(item_id, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * share).select(
+        F.col("t.item").alias("item_id"), F.col("t.count").cast("double").alias("est_count")
     )
 
 

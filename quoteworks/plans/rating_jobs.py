@@ -143,7 +143,7 @@ FROM genres g LEFT JOIN j USING (genre_id) GROUP BY g.genre, g.genre_id
 """
 
 OCCUPATION_STATS_SQL = """
-SELECT lower(trim(p.occupation)) AS occupation, count(DISTINCT r.user_id) AS raters,
+SELECT lower(trim(p.occupation, ' \t\n\r\x0b\f')) AS occupation, count(DISTINCT r.user_id) AS raters,
        count(*) AS ratings, avg(r.rating) AS mean_rating
 FROM ratings r LEFT JOIN raters p USING (user_id) WHERE r.rating IS NOT NULL GROUP BY 1
 """
@@ -152,7 +152,7 @@ AGE_GENDER_SQL = """
 SELECT age_band, gender, grouping(age_band) = 0 AS by_age, grouping(gender) = 0 AS by_gender,
        count(*) AS ratings, count(DISTINCT user_id) AS raters, avg(rating) AS mean_rating
 FROM (SELECT r.user_id, r.rating, CAST(floor(p.age / 10) * 10 AS INTEGER) AS age_band,
-             upper(trim(p.gender)) AS gender
+             upper(trim(p.gender, ' \t\n\r\x0b\f')) AS gender
       FROM ratings r JOIN raters p USING (user_id) WHERE r.rating IS NOT NULL)
 GROUP BY CUBE (age_band, gender)
 """
@@ -212,7 +212,7 @@ WHERE k = 1 AND liked > 0
 """
 
 POPULAR_BY_OCCUPATION_SQL = """
-WITH c AS (SELECT lower(trim(p.occupation)) AS occupation, r.item_id,
+WITH c AS (SELECT lower(trim(p.occupation, ' \t\n\r\x0b\f')) AS occupation, r.item_id,
                   count(DISTINCT r.user_id) AS raters
            FROM ratings r JOIN raters p USING (user_id) GROUP BY 1, 2),
 k AS (SELECT *, row_number() OVER (PARTITION BY occupation ORDER BY raters DESC, item_id) AS rank
@@ -223,9 +223,9 @@ FROM k LEFT JOIN movies m USING (item_id) WHERE rank <= 3
 
 RATER_CLEAN_SQL = """
 SELECT user_id, age,
-       CASE WHEN upper(trim(gender)) IN ('M', 'F') THEN upper(trim(gender)) END AS gender,
-       CASE WHEN lower(trim(occupation)) IN (SELECT occupation FROM occupations)
-            THEN lower(trim(occupation)) END AS occupation,
+       CASE WHEN upper(trim(gender, ' \t\n\r\x0b\f')) IN ('M', 'F') THEN upper(trim(gender, ' \t\n\r\x0b\f')) END AS gender,
+       CASE WHEN lower(trim(occupation, ' \t\n\r\x0b\f')) IN (SELECT occupation FROM occupations)
+            THEN lower(trim(occupation, ' \t\n\r\x0b\f')) END AS occupation,
        CASE WHEN regexp_full_match(substr(zip, 1, 5), '[0-9]{5}') THEN substr(zip, 1, 5) END AS zip5,
        zip AS zip_raw
 FROM raters

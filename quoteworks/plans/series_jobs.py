@@ -201,9 +201,9 @@ FROM daily_quotes GROUP BY ALL HAVING count(*) >= 2
 """
 
 SYMBOL_VARIANTS_SQL = """
-SELECT upper(trim(symbol)) AS norm_symbol, list_sort(list(DISTINCT symbol)) AS variants,
+SELECT upper(trim(symbol, ' \t\n\r\x0b\f')) AS norm_symbol, list_sort(list(DISTINCT symbol)) AS variants,
        count(*) AS quote_rows
-FROM daily_quotes WHERE symbol IS NOT NULL AND upper(trim(symbol)) <> ''
+FROM daily_quotes WHERE symbol IS NOT NULL AND upper(trim(symbol, ' \t\n\r\x0b\f')) <> ''
 GROUP BY 1 HAVING count(DISTINCT symbol) >= 2
 """
 
@@ -264,7 +264,7 @@ WHERE len(problems) > 0
 
 CLEAN_DEDUP_SQL = f"""
 SELECT DISTINCT * FROM (
-  SELECT exchange, upper(trim(symbol)) AS symbol,
+  SELECT exchange, upper(trim(symbol, ' \t\n\r\x0b\f')) AS symbol,
          CAST(CASE WHEN {_ISO} OR regexp_full_match(date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}')
                    THEN try_strptime(replace(date, '/', '-'), '%Y-%m-%d') END AS DATE) AS date,
          {_U.format('open')} AS open, {_U.format('high')} AS high, {_U.format('low')} AS low,

@@ -97,11 +97,15 @@ def holdout_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LINES_PER_FILE = 2_000_000
+
+
 def ratings_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the log as several tab-separated files in log order and reads
     them back, recovering each line's global position across files."""
     folder = run_folder(spark, "ratings-text")
-    write_ratings_text(tables.ratings(spark, data_dir), folder, files=4)
+    ratings = tables.ratings(spark, data_dir)
+    write_ratings_text(ratings, folder, files=max(3, ratings.count() // LINES_PER_FILE))
     return read_ratings(spark, [folder]).withColumnRenamed("pos", "line_pos")
 
 

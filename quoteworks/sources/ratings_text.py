@@ -73,12 +73,14 @@ def read_lines_with_positions(spark: SparkSession, paths: Sequence[str]) -> Data
 
 def parse_rating_lines(lines: DataFrame, pos_name: str = "pos") -> DataFrame:
     """Split each line at tabs into the four typed rating fields (empty text
-    is null; any other bad value raises under ANSI mode)."""
+    is null; any other bad value raises under ANSI mode, and so does a blank
+    line or one with fewer fields)."""
     value = F.regexp_replace("value", TRAILING_CR, "")
     parts = F.split(value, "\t")
     cols = []
     for i, f in enumerate(RATING_FIELDS.fields):
-        raw = F.get(parts, i)
+        raw = F.when(F.size(parts) >= len(RATING_FIELDS.fields), F.get(parts, i)).otherwise(
+            F.raise_error(F.concat(F.lit("rating line with too few fields: "), "value")).cast("string"))
         cols.append(F.when(raw != "", raw.cast(f.dataType)).alias(f.name))
     return lines.select(F.col("line_pos").alias(pos_name), *cols)
 

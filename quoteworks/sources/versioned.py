@@ -1,5 +1,5 @@
-"""Versioned result folders: each complete write goes to ``<table>/v=<n>``
-and the newest folder with a success marker is the table.
+"""Versioned result folders: each complete write goes to ``<table>/v=<n>`` and is
+then listed in a ledger beside it; the newest listed version is the table.
 
 Writing version ``n`` again (a replayed stream batch) overwrites the same
 folder, so replays are idempotent.
@@ -9,30 +9,26 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+def _ledger(table: str) -> str:
+    return f"{table}-commits"
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     """Newest complete version (optionally only versions below ``before``)."""
-    jpath, fs = _fs(spark, table)
-    if not fs.exists(jpath):
-        return None
-    versions = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        marker = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        if fs.exists(marker):
-            v = int(name[2:])
-            if before is None or v < before:
-                versions.append(v)
-    return max(versions) if versions else None
+    try:
+        commits = spark.read.schema("version long").parquet(_ledger(table))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    return commits.agg(F.max("version")).first()[0]
 
 
 def version_path(table: str, version: int) -> str:
@@ -41,6 +37,7 @@ def version_path(table: str, version: int) -> str:
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table, version))
+    df.sparkSession.range(version, version + 1, numPartitions=1).toDF("version").write.mode("append").parquet(_ledger(table))
 
 
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
@@ -52,8 +49,3 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     if version is None:
         raise ValueError(f"no complete version under {table}")
     return read_version(spark, table, version)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return fs.exists(jpath)

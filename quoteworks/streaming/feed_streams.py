@@ -103,46 +103,35 @@ def start_advance_decline(spark: SparkSession, landing: str, table: str, checkpo
     """Advances and declines per trade date, dropping lines dated more than
     ``late_days`` before the latest date of earlier batches.
 
-    Spark's watermark is the latest event time of earlier batches minus the
-    delay and drops rows at or below it; with whole-day event times a delay
-    of ``late_days + 1`` days drops exactly the dates before
-    ``latest - late_days``.  Updated per-date counts are merged into the
-    result table each batch; the dropped rows per batch are in the query's
-    progress (``numRowsDroppedByWatermark``).
+    The cut is taken from the dates counted so far, whether batches follow each
+    other in one run or after restarts.  The number of lines dropped by each
+    batch is kept beside the counts, see :func:`late_lines`.
     """
-    lines = classify_lines(feed_line_stream(spark, landing, max_files)).where(
-        F.col("reason").isNull()
-    )
-    date = F.get(F.col("_f"), 2)
-    open_ = F.get(F.col("_f"), 3).try_cast("double")
-    close = F.get(F.col("_f"), 6).try_cast("double")
-    # Event time is the UTC midnight of the trade date, so days are evenly
-    # spaced instants in any session time zone.
-    day = F.timestamp_seconds(F.unix_date(F.try_to_date(date, "yyyy-MM-dd")).cast("bigint") * 86400)
-    dated = lines.select(
-        date.alias("date"), day.alias("day"), direction(open_, close).alias("d")
-    ).where(is_iso_form(F.col("date")) & F.col("day").isNotNull())
-    counts = (
-        dated.withWatermark("day", f"{late_days + 1} days")
-        .groupBy("day", "date")
-        .agg(F.count_if(F.col("d") == 1).alias("advances"), F.count_if(F.col("d") == -1).alias("declines"))
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("date", "advances", "declines")
-        previous = versioned.latest_version(spark, table, before=batch_id + 1)
-        if previous is not None:
-            kept = versioned.read_version(spark, table, previous).join(updated, "date", "left_anti")
-            updated = kept.unionByName(updated)
-        versioned.write_version(updated, table, batch_id + 1)
-
-    return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger)
-
-
-def dropped_late_rows(query: StreamingQuery) -> list[tuple[int, int]]:
-    """(batch id, rows dropped as late) from the query's recent progress."""
-    out = []
-    for p in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        out.append((p["batchId"], dropped))
-    return out
+        lines = classify_lines(batch).where(F.col("reason").isNull())
+        opened, closed = (F.get("_f", F.lit(i)).try_cast("double") for i in (3, 6))
+        dated = lines.select(F.get("_f", F.lit(2)).alias("date"), direction(opened, closed).alias("d")).where(is_iso_form(F.col("date")) & F.try_to_date("date", "yyyy-MM-dd").isNotNull())
+        earlier = versioned.latest_version(spark, table, before=batch_id + 1)
+        counted = versioned.read_version(spark, table, earlier) if earlier is not None else None
+        latest = counted.agg(F.max("date")).first()[0] if counted else None
+        on_time = F.col("date") >= F.date_sub(F.lit(latest).cast("date"), late_days).cast("string") if latest else F.lit(True)
+        counts = dated.groupBy("date").agg(
+            F.count_if(on_time & (F.col("d") == 1)).alias("advances"),
+            F.count_if(on_time & (F.col("d") == -1)).alias("declines"),
+            F.count_if(~on_time).alias("late"),
+        )
+        # one row per date, written before its two uses
+        versioned.write_version(counts, f"{table}-batches", batch_id + 1)
+        new = versioned.read_version(spark, f"{table}-batches", batch_id + 1).where("advances + declines > 0").drop("late")
+        both = counted.unionByName(new) if counted else new
+        merged = both.groupBy("date").agg(F.sum("advances").alias("advances"), F.sum("declines").alias("declines"))
+        versioned.write_version(merged, table, batch_id + 1)
+
+    return _start(feed_line_stream(spark, landing, max_files).writeStream.foreachBatch(merge), checkpoint, trigger)
+
+
+def late_lines(spark: SparkSession, table: str) -> DataFrame:
+    """``batch_id`` and number of lines dropped as late, for every batch."""
+    batches = spark.read.parquet(f"{table}-batches")
+    return batches.groupBy((F.col("v") - 1).alias("batch_id")).agg(F.sum("late").alias("late_lines"))

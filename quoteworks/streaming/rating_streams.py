@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import utc_day
+from ..operators.positions import ordinal_within
 from ..sources import versioned
 
 RATING_STREAM_SCHEMA = "pos bigint, user_id bigint, item_id bigint, rating int, ts bigint"
@@ -75,44 +74,38 @@ def daily_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _label(start: int, stop: int):
-    def fn(key, frames, state: GroupState):
-        seen = state.get[0] if state.exists else 0
-        for pdf in frames:
-            pdf = pdf.sort_values("pos")
-            ordinal = seen + pd.RangeIndex(1, len(pdf) + 1)
-            seen += len(pdf)
-            yield pd.DataFrame({
-                "pos": pdf["pos"].to_numpy(),
-                "user_id": pdf["user_id"].to_numpy(),
-                "ordinal": ordinal.to_numpy(),
-                "split": ["test" if start <= o <= stop else "base" for o in ordinal],
-            })
-        state.update((seen,))
-    return fn
-
-
 def start_holdout_labels(spark: SparkSession, landing: str, target: str, checkpoint: str,
                          start: int = 1, stop: int = 10, trigger: dict | None = None,
                          max_files: int | None = None) -> StreamingQuery:
     """Label each arriving rating ``test`` or ``base`` by its user's running
-    count (ordinals ``start``..``stop`` are test).  The count per user is
-    query state, so it survives batches and restarts; labelled rows go to a
-    file sink, which writes each batch exactly once.  The log must land in
-    ascending ``pos``."""
-    rows = rating_stream(spark, landing, max_files).select("pos", "user_id")
-    labelled = rows.groupBy("user_id").applyInPandasWithState(
-        _label(start, stop),
-        outputStructType="pos bigint, user_id bigint, ordinal bigint, split string",
-        stateStructType="seen bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _start(
-        labelled.writeStream.format("parquet").option("path", target).outputMode("append"),
-        checkpoint, trigger,
-    )
-
+    count (ordinals ``start`` to ``stop`` are test), in ``target``.
 
-def landing_glob(folder: str) -> str:
-    return os.path.join(folder, "*.parquet")
+    A batch is numbered like a whole log, so one very active user spreads over
+    many tasks, and continues from the counts saved by earlier batches.  Labels
+    and counts are written under the batch id, so a replayed batch replaces its
+    own.  The log must land in ascending ``pos``.
+    """
+    counts = os.path.join(target, "counts")
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        own = ordinal_within(batch.select("pos", "user_id"), "user_id", "pos", "own")
+        arrived = batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("seen"))
+        earlier = versioned.latest_version(spark, counts, before=batch_id + 1)
+        seen = F.lit(0)
+        if earlier is not None:
+            before = versioned.read_version(spark, counts, earlier)
+            own, seen = own.join(before, "user_id", "left"), F.coalesce("seen", F.lit(0))
+            arrived = before.unionByName(arrived).groupBy("user_id").agg(F.sum("seen").alias("seen"))
+        ordinal = (F.col("own") + seen).alias("ordinal")
+        labelled = own.select("pos", "user_id", ordinal).withColumn(
+            "split", F.when(F.col("ordinal").between(start, stop), "test").otherwise("base"))
+        labelled.write.mode("overwrite").parquet(os.path.join(target, "labels", f"batch={batch_id}"))
+        versioned.write_version(arrived, counts, batch_id + 1)
+
+    rows = rating_stream(spark, landing, max_files)
+    return _start(rows.writeStream.foreachBatch(label), checkpoint, trigger)
+
+
+def holdout_labels(spark: SparkSession, target: str) -> DataFrame:
+    """All labels written so far."""
+    return spark.read.parquet(os.path.join(target, "labels")).drop("batch")
