@@ -30,7 +30,7 @@ class Settings:
     most_lists: int = 2_048  # bounds the centroids and their graph to a few MB
     copies: int = 4  # lists that a vector may join
     copy_ratio: float = 1.1  # ... with centroids at most this much farther than the nearest
-    probes: int = 64  # lists that a query may read
+    probes: int = 96  # lists that a query may read
     probe_ratio: float = 1.6
     piece_rows: int = 2_000
 
