@@ -32,7 +32,6 @@ STEP = 32  # windows in a block that shares a core
 PLACE_BITS = 21
 CHUNK = 1 << 20
 INDEX_ROWS = 4_096  # blocks with one core that an index takes; more are counted window by window
-BROADCAST_SPANS = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 DOC = ["doc_id", "key_a", "key_b"]
 
@@ -216,16 +215,19 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_i
     pieces = keyed.mapInArrow(_pieces(length), f"{doc_kind}, start long, windows long, minimizer long, place long, digest long")
     pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
 
+    # most minimizers occur once; only the other pieces go on
+    shared = pieces.groupBy("minimizer").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ"))
+    met = stored(pieces.join(shared.where("n > 1").drop("n"), "minimizer"), "pieces-that-meet")
+
     # one piece of each kind is enough to compare the kinds that share a minimizer
-    kinds = pieces.groupBy("minimizer", "digest").agg(F.count("*").alias("copies"), F.min("piece").alias("one"))
-    kinds = stored(kinds, "piece-kinds")
-    several = kinds.groupBy("minimizer").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    copied = pieces.join(kinds.where("copies > 1").select("minimizer", "digest"), ["minimizer", "digest"]).select(*DOC, "start", "windows")
-    compared = kinds.join(several, "minimizer").select(F.col("one").alias("piece"))
-    compared = pieces.join(compared, "piece").groupBy(*DOC).agg(
+    kinds = met.groupBy("minimizer", "digest").agg(F.count("*").alias("copies"), F.min("piece").alias("one"))
+    met = stored(met.join(kinds, ["minimizer", "digest"]).where("copies > 1 or differ").select(
+        *DOC, "start", "windows", "place", (F.col("copies") > 1).alias("copied"), F.expr("differ and piece = one").alias("compared")), "marked-pieces")
+    copied = met.where("copied").select(*DOC, "start", "windows")
+    compared = met.where("compared").groupBy(*DOC).agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"), F.collect_list("place").alias("places"))
 
-    blocks = _with_text(keyed, stored(compared, "compared"), "starts").mapInArrow(
+    blocks = _with_text(keyed, stored(compared, "compared")).mapInArrow(
         _blocks(length), f"{doc_kind}, core long, at long, before binary, after binary")
     blocks = stored(blocks, "blocks")
     sizes = blocks.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
@@ -237,13 +239,12 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_i
     return copied.union(found).union(single.join(again, ["core", "bytes"]).select(*DOC, "start", F.lit(1).cast("long")))
 
 
-def _with_text(keyed: DataFrame, lists: DataFrame, column: str, how: str = "inner") -> DataFrame:
-    """Join per-document lists to the texts; broadcast while they are short in total."""
-    total = lists.agg(F.sum(F.size(column))).first()[0] or 0
+def _with_text(keyed: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
+    """Join per-document lists to the texts.  The lists grow with the corpus, so
+    both sides are dealt by document whatever their size."""
     lists = lists.select(*[F.col(k).alias(f"of_{k}") for k in DOC], *[c for c in lists.columns if c not in DOC])
-    lists = F.broadcast(lists) if total <= BROADCAST_SPANS else lists
     same = keyed.doc_id.eqNullSafe(lists.of_doc_id) & (keyed.key_a == lists.of_key_a) & (keyed.key_b == lists.of_key_b)
-    return keyed.join(lists, same, how).drop(*[f"of_{k}" for k in DOC])
+    return keyed.join(lists.hint("merge"), same, how).drop(*[f"of_{k}" for k in DOC])
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -257,7 +258,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, doc_id: str = "
     spans = repeated_windows(docs, length, doc_id, text)
     spans = stored(spans.groupBy(*DOC).agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts")), "repeats")
     keyed = docs.select(F.col(doc_id).alias("doc_id"), *text_key(F.col(text)), F.coalesce(text, F.lit("")).alias("text"))
-    joined = _with_text(keyed, spans, "starts", "left").select("doc_id", "text", "starts", "counts")
+    joined = _with_text(keyed, spans, "left").select("doc_id", "text", "starts", "counts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

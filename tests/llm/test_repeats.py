@@ -62,7 +62,7 @@ def kept_bytes(rows, length):
     return out
 
 
-@pytest.mark.parametrize("limit", [{}, {"INDEX_ROWS": 3, "BROADCAST_SPANS": 0}], ids=["indexed", "counted and shuffled"])
+@pytest.mark.parametrize("limit", [{}, {"INDEX_ROWS": 3}], ids=["indexed", "counted"])
 def test_repeated_bytes(spark, monkeypatch, limit):
     for name, value in limit.items():
         monkeypatch.setattr(byte_repeats, name, value)
