@@ -215,12 +215,15 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_i
     pieces = keyed.mapInArrow(_pieces(length), f"{doc_kind}, start long, windows long, minimizer long, place long, digest long")
     pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
 
-    # most minimizers occur once; only the other pieces go on
+    # most minimizers occur once; only the other pieces go on.  The counts are stored
+    # so that Spark can split a common key of the joins over several tasks
     shared = pieces.groupBy("minimizer").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ"))
-    met = stored(pieces.join(shared.where("n > 1").drop("n"), "minimizer"), "pieces-that-meet")
+    shared = stored(shared.where("n > 1").drop("n"), "shared-minimizers")
+    met = stored(pieces.join(shared, "minimizer"), "pieces-that-meet")
 
     # one piece of each kind is enough to compare the kinds that share a minimizer
     kinds = met.groupBy("minimizer", "digest").agg(F.count("*").alias("copies"), F.min("piece").alias("one"))
+    kinds = stored(kinds, "piece-kinds")
     met = stored(met.join(kinds, ["minimizer", "digest"]).where("copies > 1 or differ").select(
         *DOC, "start", "windows", "place", (F.col("copies") > 1).alias("copied"), F.expr("differ and piece = one").alias("compared")), "marked-pieces")
     copied = met.where("copied").select(*DOC, "start", "windows")
