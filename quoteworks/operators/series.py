@@ -151,6 +151,56 @@ def monthly_ohlc(quotes: DataFrame) -> DataFrame:
     )
 
 
+def total_return_series(quotes: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Return per series point with the dividends paid since the previous point.
+
+    A dividend paid on a day without a point counts at the symbol's next one;
+    after its last point it counts nowhere.  Exact repeats count once.
+    Payments and points share one shuffle by symbol, with no join.
+    """
+    cash = usable(F.col("dividends"))
+    paid = (
+        dividends.where(F.col("symbol").isNotNull() & is_iso_form(F.col("date")) & cash.isNotNull())
+        .dropDuplicates()
+        .select("symbol", "date", F.lit(None).cast("double").alias("close"), cash.alias("dividend"))
+    )
+    points = daily_close_series(quotes).withColumn("dividend", F.lit(None).cast("double"))
+    onwards = _by_symbol().rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    point = F.min(F.when(F.col("close").isNotNull(), F.col("date"))).over(onwards)
+    prev = F.lag("close").over(_by_symbol())
+    return (
+        points.unionByName(paid)
+        .withColumn("date", point)
+        .where(F.col("date").isNotNull())
+        .groupBy("symbol", "date")
+        .agg(F.max("close").alias("close"), F.coalesce(F.sum("dividend"), F.lit(0.0)).alias("dividend"))
+        .withColumn("prev_close", prev)
+        .withColumn(
+            "total_return",
+            F.when(F.col("prev_close") != 0, (F.col("close") + F.col("dividend")) / F.col("prev_close") - 1),
+        )
+    )
+
+
+def _beside_benchmark(quotes: DataFrame, benchmark: str) -> DataFrame:
+    """Daily returns of the other symbols with the benchmark's (``_b``) of that date."""
+    r = daily_returns(quotes).where(F.col("daily_return").isNotNull())
+    bench = r.where(F.col("symbol") == F.lit(benchmark)).select("date", F.col("daily_return").alias("_b"))
+    return r.where(F.col("symbol") != F.lit(benchmark)).join(bench, "date")
+
+
+def rolling_beta(quotes: DataFrame, benchmark: str = "ZQX", points: int = 250) -> DataFrame:
+    """Beta to the benchmark over each symbol's latest ``points`` dates on which
+    both have a return; null while there are fewer than two."""
+    frame = _by_symbol().rowsBetween(-(points - 1), 0)
+    n = F.count(F.lit(1)).over(frame)
+    cov = F.covar_samp("daily_return", "_b").over(frame)
+    var = F.var_samp("_b").over(frame)
+    return _beside_benchmark(quotes, benchmark).select(
+        "symbol", "date", n.alias("n_common"), F.when((n >= 2) & (var > 0), cov / var).alias("beta")
+    )
+
+
 def beta_to_benchmark(quotes: DataFrame, benchmark: str = "ZQX") -> DataFrame:
     """Correlation and beta of each symbol's daily returns against the
     benchmark's, over dates where both have a return.
@@ -158,11 +208,7 @@ def beta_to_benchmark(quotes: DataFrame, benchmark: str = "ZQX") -> DataFrame:
     The benchmark side has at most one row per date; the join is on date and
     the optimizer picks broadcast or shuffle from its measured size.
     """
-    r = daily_returns(quotes).where(F.col("daily_return").isNotNull())
-    bench = r.where(F.col("symbol") == F.lit(benchmark)).select(
-        "date", F.col("daily_return").alias("_b")
-    )
-    pairs = r.where(F.col("symbol") != F.lit(benchmark)).join(bench, "date")
+    pairs = _beside_benchmark(quotes, benchmark)
     x, y = F.col("daily_return"), F.col("_b")
     stats = pairs.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_common"),

@@ -42,6 +42,16 @@ def beta_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.beta_to_benchmark(tables.quotes(spark, data_dir), "ZQX")
 
 
+def rolling_beta_250(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta to the benchmark symbol over a trailing 250-point window."""
+    return series.rolling_beta(tables.quotes(spark, data_dir), "ZQX", 250)
+
+
+def total_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns that include dividends."""
+    return series.total_return_series(tables.quotes(spark, data_dir), tables.dividends(spark, data_dir))
+
+
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_trading_days(tables.quotes(spark, data_dir))
 
@@ -171,6 +181,26 @@ SELECT symbol, n_common,
 FROM a
 """
 
+ROLLING_BETA_SQL = f"""
+WITH r AS (SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE daily_return IS NOT NULL),
+p AS (SELECT s.symbol, s.date, s.daily_return AS x, b.daily_return AS y
+      FROM r s JOIN r b ON s.date = b.date AND b.symbol = 'ZQX' WHERE s.symbol <> 'ZQX')
+SELECT symbol, date, count(*) OVER w AS n_common,
+       CASE WHEN count(*) OVER w >= 2 AND var_samp(y) OVER w > 0
+            THEN covar_samp(x, y) OVER w / var_samp(y) OVER w END AS beta
+FROM p WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 249 PRECEDING AND CURRENT ROW)
+"""
+
+TOTAL_RETURN_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM dividends
+           WHERE symbol IS NOT NULL AND {_ISO} AND dividends IS NOT NULL AND NOT isnan(dividends)),
+t AS (SELECT r.symbol, r.date, r.close, coalesce(sum(d.dividends), 0) AS dividend, r.prev_close
+      FROM ({DAILY_RETURNS_SQL}) r LEFT JOIN d
+      ON d.symbol = r.symbol AND d.date <= r.date AND (r.prev_date IS NULL OR d.date > r.prev_date)
+      GROUP BY ALL)
+SELECT *, CASE WHEN prev_close <> 0 THEN (close + dividend) / prev_close - 1 END AS total_return FROM t
+"""
+
 MISSING_DAYS_SQL = f"""
 WITH d AS (SELECT DISTINCT symbol, try_strptime(date, '%Y-%m-%d')::DATE AS day FROM daily_quotes
            WHERE symbol IS NOT NULL AND {_ISO}),

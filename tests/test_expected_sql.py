@@ -34,6 +34,8 @@ CASES = [
     (series_jobs.new_high_counts, series_jobs.NEW_HIGHS_SQL),
     (series_jobs.monthly_ohlc, series_jobs.MONTHLY_OHLC_SQL),
     (series_jobs.beta_to_benchmark, series_jobs.BETA_SQL),
+    (series_jobs.rolling_beta_250, series_jobs.ROLLING_BETA_SQL),
+    (series_jobs.total_return_series, series_jobs.TOTAL_RETURN_SQL),
     (series_jobs.missing_trading_days, series_jobs.MISSING_DAYS_SQL),
     (series_jobs.symbol_coverage, series_jobs.SYMBOL_COVERAGE_SQL),
     (series_jobs.duplicate_quote_rows, series_jobs.DUPLICATE_ROWS_SQL),

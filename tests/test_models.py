@@ -98,6 +98,24 @@ def test_biases_one_round_by_hand(spark):
     assert math.isclose(bu[1], ((5 - 4 - bi[1]) + (3 - 4 - bi[2])) / 12)
 
 
+def test_ten_bias_rounds_in_plain_python(spark):
+    df = frame(spark, _log(300, 8)).where(F.col("rating").isNotNull())
+    rows = [(r.user_id, r.item_id, r.rating) for r in df.collect()]
+    mu = sum(r for _, _, r in rows) / len(rows)
+    bu, bi = dict.fromkeys((u for u, _, _ in rows), 0.0), {}
+    for _ in range(10):
+        for i in {i for _, i, _ in rows}:
+            left = [r - mu - bu[u] for u, j, r in rows if j == i]
+            bi[i] = sum(left) / (25 + len(left))
+        for u in bu:
+            left = [r - mu - bi[i] for v, i, r in rows if v == u]
+            bu[u] = sum(left) / (10 + len(left))
+    users, items, _ = models.baseline_biases(df, 10)
+    for want, got in ((bu, {r.user_id: r.bias for r in users.collect()}), (bi, {r.item_id: r.bias for r in items.collect()})):
+        assert set(want) == set(got)
+        assert all(math.isclose(want[k], got[k], abs_tol=1e-12) for k in want)
+
+
 def test_grouped_biases_equal_separate_fits(spark):
     rows = _log(300, 8)
     df = frame(spark, rows).where(F.col("rating").isNotNull())
