@@ -1,53 +1,35 @@
 """Quality rules from plain text counts and tokeniser fertility.
 
-Text that a public vocabulary was made for splits into tokens of a typical
-length.  Markup, shouting, tables of odd tokens and repetition change how many
-characters a token covers, how many characters fall back to single bytes and
-how evenly tokens are used.  Each language has a band for every measure and a
-document outside one is rejected.
+Markup, shouting, tables of odd tokens and repetition change how many characters
+a token covers, how many characters fall back to single bytes and how evenly
+tokens are used.  What is typical depends on the language, the vocabulary and
+the length of a text, so it is taken from the documents themselves: quartiles of
+each measure over texts of one language and about the same number of tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from .common import group_starts, mixed
 
-
-class Band(NamedTuple):
-    """Typical values of good text in one language.
-
-    With n tokens, characters per token may differ from ``chars`` by 7 / sqrt(n)
-    and token entropy may fall 0.5 bits short of ``entropy - slope / sqrt(n)``:
-    short texts vary more and cannot use many different tokens.
-    """
-
-    chars: float
-    entropy: float
-    slope: float
-    most_byte_share: float = 0.1
-
-
-#: Fitted to documents labelled as good, with a 32,000-piece BPE vocabulary.
-BANDS = {
-    "en": Band(2.22, 7.2, 15.0),
-    "de": Band(2.24, 7.0, 13.0),
-    "fr": Band(1.98, 6.9, 12.0),
-    "es": Band(1.94, 7.0, 13.5),
-}
-CHARS_SLACK, ENTROPY_SLACK = 7.0, 0.5
-MIN_TOKENS = 60  # a shorter text is too short to measure
+#: A text may lie this many standard deviations from the median of its peers.
+DEVIATIONS = 3.0
+#: Standard deviation of the length (characters) and information (bits) of single
+#: tokens.  Means over n tokens vary by 1 / sqrt(n) of it by chance alone.
+TOKEN_DEVIATION = 2.0
+BYTE_SHARE_SLACK = 0.1
+MIN_PEERS = 30  # quartiles of fewer texts say little
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 BLOCK_BYTES = 4 << 20
@@ -57,9 +39,13 @@ MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
+def _vocabulary(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray, float]:
+    """The tokeniser, which pieces are single bytes, and the length that three
+    quarters of its pieces do not exceed."""
     pieces = sentencepiece.SentencePieceProcessor(model_file=path)
-    return pieces, np.array([pieces.is_byte(i) for i in range(pieces.vocab_size())])
+    is_byte = np.array([pieces.is_byte(i) for i in range(pieces.vocab_size())])
+    lengths = [len(pieces.id_to_piece(int(i)).lstrip("\u2581")) for i in np.flatnonzero(~is_byte)]
+    return pieces, is_byte, float(np.quantile(lengths, 0.75))
 
 
 def _sums(of: np.ndarray, values: np.ndarray | None, n: int) -> np.ndarray:
@@ -104,7 +90,7 @@ def measure(texts: pa.Array, vocabulary: str) -> dict[str, np.ndarray]:
         np.subtract.at(repeated, start + WINDOW, 1)
     found["n_repeat_words"] = _sums(doc, np.cumsum(repeated)[:-1] > 0, n).astype(np.int64)
 
-    pieces, is_byte = _vocabulary(vocabulary)
+    pieces, is_byte, _ = _vocabulary(vocabulary)
     tokens = pieces.encode(words.to_pylist(), num_threads=1) if len(words) else []
     size = np.array([len(t) for t in tokens], np.int64)
     flat = np.fromiter((i for t in tokens for i in t), np.int64, size.sum())
@@ -126,19 +112,40 @@ def measure(texts: pa.Array, vocabulary: str) -> dict[str, np.ndarray]:
     return found
 
 
-def _verdicts(found: dict[str, np.ndarray], languages: list[str | None], bands: dict[str, Band]) -> tuple[np.ndarray, np.ndarray]:
-    failed = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
-    unknown = Band(np.nan, np.nan, np.nan, np.nan)  # nothing lies outside
-    chars, entropy, slope, share = np.array([bands.get(x, unknown) for x in languages]).reshape(-1, 4).T
-    spread = 1 / np.sqrt(np.maximum(found["n_tokens"], 1))
-    outside = np.abs(found["chars_per_token"] - chars) > CHARS_SLACK * spread
-    outside |= found["token_entropy"] < entropy - slope * spread - ENTROPY_SLACK
-    outside |= found["byte_share"] > share
-    return failed, ~failed & ~(outside & (found["n_tokens"] >= MIN_TOKENS))
+def _typical(measured: DataFrame, by: str) -> DataFrame:
+    """Quartiles of each measure over the distinct texts of each group and size
+    that pass the plain counts.  They hold up to the next size with enough texts,
+    and the first also for smaller texts.  Values are rounded, so that the
+    state of a group stays small."""
+    texts = measured.where("not base_failed").select(by, "_size", "n_tokens", *[F.round(c, 3).alias(c) for c in MEASURES]).distinct()
+    quartiles = [F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in MEASURES]
+    found = texts.groupBy(by, "_size").agg(F.count("*").alias("peers"), *quartiles).where(F.col("peers") >= MIN_PEERS)
+    sizes = Window.partitionBy(by).orderBy("_size")
+    return found.select(
+        F.col(by).alias("group"), F.when(F.lag("_size").over(sizes).isNotNull(), F.col("_size")).otherwise(0).alias("first"),
+        F.coalesce(F.lead("_size").over(sizes), F.lit(1 << 20)).alias("end"), F.struct("_size", *MEASURES).alias("typical"))
+
+
+def _outside(typical: Column) -> Column:
+    """Whether a text lies outside the band of its peers; null without peers.
+
+    Few characters a token are a fault, many only if tokens are longer than most
+    pieces of the vocabulary, as in ruled lines and lists of key words: ordinary
+    prose must not fail because other texts of the corpus fit the vocabulary less.
+    Entropy grows with length, so that of longer texts does not bind shorter ones.
+    """
+    chance = TOKEN_DEVIATION / F.sqrt(F.greatest("n_tokens", F.lit(1)))
+    above = {c: F.col(c) - typical[c][1] for c in MEASURES}
+    spread = {c: (typical[c][2] - typical[c][0]) / 1.349 for c in MEASURES}  # of a normal distribution
+    slack = {c: DEVIATIONS * F.greatest(spread[c], chance) for c in MEASURES}
+    return ((above["chars_per_token"] < -slack["chars_per_token"])
+            | (F.col("_long_tokens") & (above["chars_per_token"] > slack["chars_per_token"]))
+            | ((F.col("_size") >= typical["_size"]) & (above["token_entropy"] < -slack["token_entropy"]))
+            | (above["byte_share"] > F.greatest(DEVIATIONS * spread["byte_share"], F.lit(BYTE_SHARE_SLACK))))
 
 
 def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang",
-                  bands: dict[str, Band] | None = None, keep: Sequence[str] | None = None) -> DataFrame:
+                  keep: Sequence[str] | None = None) -> DataFrame:
     """The columns ``keep`` (all, if not given) and the counts, measures and
     verdict of every whole text.
 
@@ -149,14 +156,16 @@ def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
     10 words, or over 20 % repeated) and ``kept``.  ``vocabulary`` is a
     sentencepiece model file that every executor can open.
 
-    A null text counts as empty and is not kept.  In languages without a band,
-    null among them, only ``base_failed`` decides.  Columns named like an added
-    one are replaced.
+    The measures are judged against texts of the same language, null being one,
+    and about the same number of tokens; for that, all texts are measured once
+    before.  In a language without ``MIN_PEERS`` different texts of one size only
+    ``base_failed`` decides.  A null text counts as empty and is not kept.
+    Columns named like an added one are replaced.
     """
-    added = [*COUNTS, "n_tokens", *MEASURES, "base_failed", "kept"]
-    kinds = [*[LongType()] * 6, *[DoubleType()] * 3, BooleanType(), BooleanType()]
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in added]
-    bands = BANDS if bands is None else bands
+    added = [*COUNTS, "n_tokens", *MEASURES, "base_failed"]
+    hidden = ["_long_tokens", "_size"]
+    kinds = [*[LongType()] * 6, *[DoubleType()] * 3, *[BooleanType()] * 2, LongType()]
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in [*added, "kept"]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,8 +174,20 @@ def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
             for a, b in zip(starts, [*starts[1:], len(size)], strict=True):
                 part = batch.slice(a, b - a)
                 found = measure(pc.fill_null(part["_text"], ""), vocabulary)
-                found["base_failed"], found["kept"] = _verdicts(found, part["_lang"].to_pylist(), bands)
-                yield pa.RecordBatch.from_arrays([*part.columns[2:], *[pa.array(found[c]) for c in added]], [*kept, *added])
-
-    schema = StructType([*[docs.schema[c] for c in kept], *[StructField(c, k) for c, k in zip(added, kinds, strict=True)]])
-    return docs.select(F.col(text).alias("_text"), F.col(lang).alias("_lang"), *kept).mapInArrow(run, schema)
+                found["base_failed"] = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
+                found["_long_tokens"] = found["chars_per_token"] > _vocabulary(vocabulary)[2]
+                found["_size"] = (2 * np.log2(np.maximum(found["n_tokens"], 1))).astype(np.int64)
+                columns = [*part.columns[1:], *[pa.array(found[c]) for c in [*added, *hidden]]]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[1:], *added, *hidden])
+
+    def measured(*columns: str) -> DataFrame:
+        named = docs.select(F.col(text).alias("_text"), F.col(lang).alias("_lang"), *columns)
+        new = [StructField(c, k) for c, k in zip([*added, *hidden], kinds, strict=True)]
+        return named.mapInArrow(run, StructType([*named.schema.fields[1:], *new]))
+
+    def peers(by: str) -> Column:
+        return F.col(by).eqNullSafe(F.col("group")) & (F.col("_size") >= F.col("first")) & (F.col("_size") < F.col("end"))
+
+    judged = measured(*kept).join(F.broadcast(_typical(measured(), "_lang")), peers("_lang"), "left")
+    outside = F.coalesce(_outside(F.col("typical")), F.lit(False))
+    return judged.select(*kept, *added, (~F.col("base_failed") & ~outside).alias("kept"))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,25 @@ def test_quality_counts_and_verdicts(spark):
     assert [(r.doc_id, r.n_words, r.base_failed, r.kept) for r in fertility.judge_quality(rows, vocabulary).collect()] == [(1, 0, True, False), (2, 2, True, False)]
 
 
+def test_quality_bands_follow_the_documents(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    prose = sorted({x for t in topics.values() for x in t.split("\n\n") if re.match("[A-Z][a-z]", x) and len(x.split()) >= 60})
+    assert len(prose) > 80
+    rnd = random.Random(8)
+    made_up = ["".join(rnd.choice("bdfgklmnprstvz") + rnd.choice("aeiou") for _ in range(3)) for _ in range(400)]
+    often = [1 / (i + 1) for i in range(400)]  # as in any language, few words are most of the text
+    other = [" ".join(rnd.choices(made_up, often, k=rnd.randrange(20, 120))) for _ in range(1500)]
+    # made-up junk
+    junk = ["".join(rnd.choice("#*$%&|<>{}[]~^0123456789") + rnd.choice(["", " "]) for _ in range(300)) for _ in range(10)]
+    for around in ([], other):  # ordinary prose alone, and among much more invented text
+        rows = [("prose", "en", x) for x in prose] + [("junk", "en", x) for x in junk] + [("other", "en", x) for x in around]
+        judged = fertility.judge_quality(spark.createDataFrame(rows, "kind string, lang string, text string"), vocabulary)
+        share = dict(judged.where("not base_failed").selectExpr("kind", "int(kept) as kept").groupBy("kind").avg("kept").collect())
+        assert share["prose"] > 0.95
+        assert share["junk"] == 0
+        assert share.get("other", 1) > 0.97
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x", "allow"), (None, "/", "block")],
                                   "host string, path string, verdict string")
