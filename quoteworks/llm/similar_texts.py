@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import group_starts, mixed, small_side, stored, text_key, whole_groups
@@ -264,12 +264,17 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float =
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of :func:`similar_classes`, the
-    one with the smallest ``doc_id``.
+    """``docs`` with one text of each class of :func:`similar_classes`, the one
+    with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` are one document and stay or go together.
-    Rows without one stay.
+    Rows equal in ``doc_id`` and text stay or go together; a ``doc_id`` with
+    several texts loses only those whose class has an earlier one.  Rows without
+    a ``doc_id`` stay.
     """
-    classes = similar_classes(docs, threshold, doc_id=doc_id, text=text)
-    gone = stored(classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")).where("doc_id <> class_id").select(F.col("doc_id").alias(doc_id)), "duplicates")
-    return docs.join(small_side(gone), doc_id, "left_anti")
+    def row(df: DataFrame) -> Column:
+        key_a, key_b = text_key(df[text])
+        return F.when(df[doc_id].isNotNull(), F.struct(df[doc_id].alias("id"), key_a, key_b))
+
+    classes = similar_classes(docs.select(row(docs).alias("row"), F.col(text).alias("text")), threshold, doc_id="row")
+    gone = small_side(stored(classes.where("doc_id <> class_id").select(F.col("doc_id").alias("gone")).distinct(), "duplicates"))
+    return docs.join(gone, row(docs) == gone["gone"], "left_anti")

@@ -129,6 +129,12 @@ def test_similar_texts(spark, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == {c for _, c, _ in similar(rows)}
 
 
+def test_one_text_of_each_class_stays(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    kept = similar_texts.keep_one_of_each(frame(spark, [(3, a), (5, a), (5, b), (9, b), (9, b + " end"), (None, a), (7, None)]))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(3, a), (5, b), (None, a), (7, None)])
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert byte_repeats.remove_repeated_bytes(empty).count() == 0
