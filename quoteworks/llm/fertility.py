@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from .common import group_starts, mixed
+from .common import group_starts, mixed, stored
 
 #: A text may lie this many standard deviations from the median of its peers.
 DEVIATIONS = 3.0
@@ -29,8 +29,16 @@ DEVIATIONS = 3.0
 #: tokens.  Means over n tokens vary by 1 / sqrt(n) of it by chance alone.
 TOKEN_DEVIATION = 2.0
 BYTE_SHARE_SLACK = 0.1
+#: In a language that the vocabulary was not made for, clean text can need twice as
+#: many tokens as others of its script, and many of its letters can be bytes.
+FOREIGN_CHARS, FOREIGN_BYTE_SHARE_SLACK = 0.5, 0.5
 MIN_PEERS = 30  # quartiles of fewer texts say little
 SYMBOLS = b"#*$%&|<>"
+#: First bytes of the UTF-8 letters of scripts other than Latin.
+SCRIPTS = {
+    "greek": (0xCE, 0xCF), "cyrillic": (0xD0, 0xD4), "hebrew": (0xD6, 0xD7), "arabic": (0xD8, 0xDB),
+    "indic": (0xE0, 0xE0), "east asian": (0xE3, 0xE9), "hangul": (0xEA, 0xED),
+}
 WINDOW = 5
 BLOCK_BYTES = 4 << 20
 
@@ -112,22 +120,36 @@ def measure(texts: pa.Array, vocabulary: str) -> dict[str, np.ndarray]:
     return found
 
 
-def _typical(measured: DataFrame, by: str) -> DataFrame:
-    """Quartiles of each measure over the distinct texts of each group and size
-    that pass the plain counts.  They hold up to the next size with enough texts,
+def _scripts(texts: pa.Array, word_chars: np.ndarray) -> pa.Array:
+    """The script of most characters of each text, where Latin is all that no other has."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    at = ends[0] + np.flatnonzero(raw[ends[0] : ends[-1]] >= 0xCE)
+    owner, lead = np.searchsorted(ends, at, side="right") - 1, raw[at]
+    others = [_sums(owner[(lead >= a) & (lead <= b)], None, len(texts)) for a, b in SCRIPTS.values()]
+    return pa.array(np.array(["latin", *SCRIPTS])[np.argmax([word_chars - sum(others), *others], axis=0)])
+
+
+def _typical(measured: DataFrame) -> DataFrame:
+    """Quartiles of each measure over the distinct texts of each language, and of
+    each script, and size that pass the plain counts.  They hold up to the next size with enough texts,
     and the first also for smaller texts.  Values are rounded, so that the
     state of a group stays small."""
-    texts = measured.where("not base_failed").select(by, "_size", "n_tokens", *[F.round(c, 3).alias(c) for c in MEASURES]).distinct()
+    groups = F.array(*[F.struct(F.lit(c).alias("by"), F.col(c).cast("string").alias("group")) for c in ("_lang", "_script")])
+    texts = measured.where("not base_failed").select("_lang", "_script", "_size", "n_tokens", *[F.round(c, 3).alias(c) for c in MEASURES])
+    texts = texts.distinct().select("*", F.inline(groups))
     quartiles = [F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in MEASURES]
-    found = texts.groupBy(by, "_size").agg(F.count("*").alias("peers"), *quartiles).where(F.col("peers") >= MIN_PEERS)
-    sizes = Window.partitionBy(by).orderBy("_size")
+    found = texts.groupBy("by", "group", "_size").agg(F.count("*").alias("peers"), *quartiles).where(F.col("peers") >= MIN_PEERS)
+    sizes = Window.partitionBy("by", "group").orderBy("_size")
     return found.select(
-        F.col(by).alias("group"), F.when(F.lag("_size").over(sizes).isNotNull(), F.col("_size")).otherwise(0).alias("first"),
+        "by", "group", F.when(F.lag("_size").over(sizes).isNotNull(), F.col("_size")).otherwise(0).alias("first"),
         F.coalesce(F.lead("_size").over(sizes), F.lit(1 << 20)).alias("end"), F.struct("_size", *MEASURES).alias("typical"))
 
 
-def _outside(typical: Column) -> Column:
+def _outside(typical: Column, foreign: bool = False) -> Column:
     """Whether a text lies outside the band of its peers; null without peers.
+    ``foreign`` peers share only its script.
 
     Few characters a token are a fault, many only if tokens are longer than most
     pieces of the vocabulary, as in ruled lines and lists of key words: ordinary
@@ -138,10 +160,12 @@ def _outside(typical: Column) -> Column:
     above = {c: F.col(c) - typical[c][1] for c in MEASURES}
     spread = {c: (typical[c][2] - typical[c][0]) / 1.349 for c in MEASURES}  # of a normal distribution
     slack = {c: DEVIATIONS * F.greatest(spread[c], chance) for c in MEASURES}
-    return ((above["chars_per_token"] < -slack["chars_per_token"])
+    fewest = typical["chars_per_token"][1] * (FOREIGN_CHARS if foreign else 1.0) - slack["chars_per_token"]
+    byte_slack = FOREIGN_BYTE_SHARE_SLACK if foreign else BYTE_SHARE_SLACK
+    return ((F.col("chars_per_token") < fewest)
             | (F.col("_long_tokens") & (above["chars_per_token"] > slack["chars_per_token"]))
             | ((F.col("_size") >= typical["_size"]) & (above["token_entropy"] < -slack["token_entropy"]))
-            | (above["byte_share"] > F.greatest(DEVIATIONS * spread["byte_share"], F.lit(BYTE_SHARE_SLACK))))
+            | (above["byte_share"] > F.greatest(DEVIATIONS * spread["byte_share"], F.lit(byte_slack))))
 
 
 def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang",
@@ -158,13 +182,14 @@ def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
 
     The measures are judged against texts of the same language, null being one,
     and about the same number of tokens; for that, all texts are measured once
-    before.  In a language without ``MIN_PEERS`` different texts of one size only
-    ``base_failed`` decides.  A null text counts as empty and is not kept.
+    before.  A language without ``MIN_PEERS`` different texts of one size is
+    judged, more loosely, against all texts of its script; if these are too few
+    as well, only ``base_failed`` decides.  A null text counts as empty and is not kept.
     Columns named like an added one are replaced.
     """
     added = [*COUNTS, "n_tokens", *MEASURES, "base_failed"]
-    hidden = ["_long_tokens", "_size"]
-    kinds = [*[LongType()] * 6, *[DoubleType()] * 3, *[BooleanType()] * 2, LongType()]
+    hidden = ["_long_tokens", "_size", "_script"]
+    kinds = [*[LongType()] * 6, *[DoubleType()] * 3, *[BooleanType()] * 2, LongType(), StringType()]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in [*added, "kept"]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +198,12 @@ def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
             starts = group_starts(size) if len(size) else []
             for a, b in zip(starts, [*starts[1:], len(size)], strict=True):
                 part = batch.slice(a, b - a)
-                found = measure(pc.fill_null(part["_text"], ""), vocabulary)
+                texts = pc.fill_null(part["_text"], "")
+                found = measure(texts, vocabulary)
                 found["base_failed"] = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
                 found["_long_tokens"] = found["chars_per_token"] > _vocabulary(vocabulary)[2]
                 found["_size"] = (2 * np.log2(np.maximum(found["n_tokens"], 1))).astype(np.int64)
+                found["_script"] = _scripts(texts, found["word_chars"])
                 columns = [*part.columns[1:], *[pa.array(found[c]) for c in [*added, *hidden]]]
                 yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[1:], *added, *hidden])
 
@@ -185,9 +212,13 @@ def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
         new = [StructField(c, k) for c, k in zip([*added, *hidden], kinds, strict=True)]
         return named.mapInArrow(run, StructType([*named.schema.fields[1:], *new]))
 
-    def peers(by: str) -> Column:
-        return F.col(by).eqNullSafe(F.col("group")) & (F.col("_size") >= F.col("first")) & (F.col("_size") < F.col("end"))
+    typical = stored(_typical(measured()), "typical-measures")
+
+    def peers(df: DataFrame, by: str) -> DataFrame:
+        bands = typical.where(F.col("by") == by).select(*[F.col(c).alias(f"{by}_{c}") for c in ("group", "first", "end", "typical")])
+        same = F.col(by).cast("string").eqNullSafe(F.col(f"{by}_group"))
+        return df.join(F.broadcast(bands), same & (F.col("_size") >= F.col(f"{by}_first")) & (F.col("_size") < F.col(f"{by}_end")), "left")
 
-    judged = measured(*kept).join(F.broadcast(_typical(measured(), "_lang")), peers("_lang"), "left")
-    outside = F.coalesce(_outside(F.col("typical")), F.lit(False))
+    judged = peers(peers(measured(*kept), "_lang"), "_script")
+    outside = F.coalesce(_outside(F.col("_lang_typical")), _outside(F.col("_script_typical"), foreign=True), F.lit(False))
     return judged.select(*kept, *added, (~F.col("base_failed") & ~outside).alias("kept"))

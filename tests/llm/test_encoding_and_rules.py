@@ -87,6 +87,22 @@ def test_quality_bands_follow_the_documents(spark):
         assert share.get("other", 1) > 0.97
 
 
+def test_quality_of_rare_languages(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    prose = sorted({x for t in topics.values() for x in t.split("\n\n") if re.match("[A-Z][a-z]", x) and len(x.split()) >= 20})
+    finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, "
+               "ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.")
+    rnd = random.Random(9)
+    # made-up junk: symbols, and a short text of characters that no vocabulary has
+    symbols = " ".join("".join(rnd.choice("#*$%&|<>{}[]~^0123456789") for _ in range(4)) for _ in range(60))
+    unknown = " ".join(chr(0x13000 + rnd.randrange(900)) for _ in range(12))
+    rows = [("prose", "en", x) for x in prose] + [(k, lang, x) for lang in ("fi", None) for k, x in (("good", finnish), ("junk", symbols), ("junk", unknown))]
+    judged = fertility.judge_quality(spark.createDataFrame(rows, "kind string, lang string, text string"), vocabulary)
+    rare = judged.where("kind <> 'prose'").collect()
+    assert not any(r.base_failed for r in rare)
+    assert [r.kept for r in rare] == [r.kind == "good" for r in rare]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x", "allow"), (None, "/", "block")],
                                   "host string, path string, verdict string")
