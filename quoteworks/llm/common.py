@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 
 BROADCAST_ROWS = 200_000
+LARGEST_COMPONENT = 1 << 26  # sums of squares and products of whole components fit in 64 bits
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -34,6 +35,20 @@ def text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("key_a"), F.xxhash64(F.lit(1), text).alias("key_b")]
 
 
+def fixed_point(vector: Column, scale: int = 256) -> Column:
+    """The components times ``scale``, rounded down to 32-bit whole numbers.
+    Null for a vector that is null or holds a null or non-finite component; a
+    component of ``LARGEST_COMPONENT`` or more is an error."""
+    exact = F.transform(vector, lambda x: x.cast("double"))
+    usable = F.forall(exact, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+    def whole(x: Column) -> Column:
+        fits = F.abs(x * scale) < LARGEST_COMPONENT
+        return F.when(fits, F.floor(x * scale).cast("int")).otherwise(F.raise_error(F.lit("vector component too large")).cast("int"))
+
+    return F.when(usable, F.transform(exact, whole))
+
+
 def whole_groups(frames: Iterable[pd.DataFrame], keys: Sequence[str], rows: int = 20_000) -> Iterator[pd.DataFrame]:
     """Regroup the sorted batches of one task into frames of about ``rows``
     rows that never cut a group of equal ``keys``."""

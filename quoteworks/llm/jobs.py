@@ -6,6 +6,7 @@ every executor must be able to open.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import bpe, byte_repeats, chat, fertility, line_runs, mixing, similar_texts, toxicity, url_rules, vector_search
+from . import bpe, byte_repeats, chat, exact_search, fertility, filter_audit, line_runs, mixing, similar_texts, toxicity, url_rules, vector_codes, vector_search
+from .common import small_side, stored
 
 
 def vocabulary(name: str) -> str:
@@ -99,3 +101,26 @@ def page_verdicts(spark: SparkSession, data_dir: str, rules: DataFrame) -> DataF
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and squared error of every vector, with the error summed over its
+    label and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codes, codebooks = vector_codes.compress_vectors(vectors)
+    codes = stored(codes, "vector-codes")
+    labels = small_side(stored(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each language, in every order of the filters."""
+    return filter_audit.audit_text_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product with every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return exact_search.largest_products(vectors, vectors.where("vec_id % 50 = 0"))
