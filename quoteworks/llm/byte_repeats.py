@@ -202,7 +202,8 @@ def _windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = (frame.before.str.len() + frame.after.str.len() + 2 - STEP).to_numpy()
         place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         out = frame.loc[frame.index.repeat(count), [*DOC, "core", "at", "before", "after"]]
-        rest = [b[i:] + b"|" + a[: STEP - 1 - (len(b) - i)] for b, a, i in zip(out.before, out.after, place, strict=True)]
+        # led by the number of bytes before the core, which tells where the two sides meet
+        rest = [bytes([len(b) - i]) + b[i:] + a[: STEP - 1 - (len(b) - i)] for b, a, i in zip(out.before, out.after, place, strict=True)]
         yield out[[*DOC, "core"]].assign(start=out["at"].to_numpy() + place, bytes=rest)
 
 

@@ -65,11 +65,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes of each document that no repeated string of 400 bytes covers."""
+    """Where each document has bytes that a repeated string of 400 bytes covers,
+    their number, and a digest of the others."""
     removed = byte_repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
     return removed.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

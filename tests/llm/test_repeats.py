@@ -72,6 +72,17 @@ def test_repeated_bytes(spark, monkeypatch, limit):
     assert all(r.n_bytes == len(r.kept) + sum(x.end - x.start for x in r.removed) for r in got)
 
 
+@pytest.mark.parametrize("limit", [4096, 1])
+def test_strings_that_differ_only_around_a_shared_core_stay(spark, monkeypatch, limit):
+    monkeypatch.setattr(byte_repeats, "INDEX_ROWS", limit)
+    rnd = random.Random(4)
+    core = " ".join(f"word{rnd.randrange(10**6)}" for _ in range(40))[:340]
+    # made-up texts of one window each: all differ, but only in how many bars stand on either side
+    rows = [(i, "|" * i + core + "|" * (60 - i)) for i in range(61)]
+    got = byte_repeats.remove_repeated_bytes(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, bytes(r.kept)) for r in got) == kept_bytes(rows, 400)
+
+
 def kept_lines(rows, min_words):
     """Every run of lines is tried: those with enough words whose first or last line is needed for that."""
     docs = [[(n, x.strip(), len(x.split())) for n, x in enumerate((t or "").split("\n")) if x.split()] for _, t in rows]
