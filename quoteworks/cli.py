@@ -23,9 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from .functions.text import count_text, range_text
 from .operators import market, splits
-from .plans.market_jobs import rank_volume_totals
 from .sources.quote_text import read_quote_input, read_volume_totals
 from .sources.ratings_text import read_ratings
 from .sources.reports import write_report
@@ -77,18 +75,15 @@ def run(argv: list[str]) -> int:
             totals = market.total_volume(read_quote_input(spark, args.input))
             write_report(totals, args.output, "symbol", "total_volume", _mode(args))
         elif args.job == "volume-ranking":
-            ranked = rank_volume_totals(read_volume_totals(spark, args.input))
-            write_report(ranked, args.output, "symbol", "total_volume", _mode(args),
-                         order=[F.col("rank")])
+            ranked = market.sort_by_volume(read_volume_totals(spark, args.input))
+            write_report(ranked, args.output, "symbol", "total_volume", _mode(args), order=[])
         elif args.job in ("open-range", "price-range"):
             column = "open" if args.job == "open-range" else args.column
             ranges = market.price_range(read_quote_input(spark, args.input), column)
-            ranges = ranges.withColumn("report", range_text(F.col("min_price"), F.col("max_price")))
-            write_report(ranges, args.output, "symbol", "report", _mode(args))
+            write_report(market.range_report(ranges), args.output, "symbol", "report", _mode(args))
         elif args.job == "advance-decline":
             counts = market.advance_decline(read_quote_input(spark, args.input))
-            counts = counts.withColumn("report", count_text(F.col("advances"), F.col("declines")))
-            write_report(counts, args.output, "date", "report", _mode(args))
+            write_report(market.advance_decline_report(counts), args.output, "date", "report", _mode(args))
         elif args.job == "kfold-split":
             folds = splits.kfold_splits(read_ratings(spark, args.ratings), args.folds)
             write_splits(folds, args.output, ("fold", "split"), _mode(args))

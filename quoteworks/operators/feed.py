@@ -8,7 +8,7 @@ ninth field parse as doubles and the volume as a 64-bit integer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import is_iso_form
@@ -108,6 +108,38 @@ def current_quotes(accepted: DataFrame) -> DataFrame:
     )
 
 
+KEY = ["exchange", "symbol", "date"]
+VERSION_COLUMNS = [*QUOTE_COLUMNS[:3], "version", *QUOTE_COLUMNS[3:], "valid_from", "valid_to"]
+
+
+def quote_versions(accepted: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """The versions that accepted lines open for each raw (exchange, symbol, date).
+
+    Files count in the order of their names, and of a key's lines in one file the
+    last one.  It opens a version if the key has none or any other quote column
+    changed, where null equals null and NaN equals NaN.  ``valid_from`` is the
+    file that opened a version and ``valid_to`` the one that opened the next, null
+    while there is none.  ``latest`` holds the open versions of earlier files and
+    is returned with the new ones, closed where they end.
+
+    Lines are first reduced to one per key and file, so that a quote sent
+    again and again is no burden.
+    """
+    values = [c for c in QUOTE_COLUMNS if c not in KEY]
+    sent = accepted.groupBy(*KEY, F.col("file_name").alias("valid_from")).agg(
+        F.max_by(F.struct(*values), "line_no").alias("quote")).withColumn("version", F.lit(None).cast("bigint"))
+    if latest is not None:
+        sent = sent.unionByName(latest.select(*KEY, "valid_from", F.struct(*values).alias("quote"), "version"))
+    by_file = Window.partitionBy(*KEY).orderBy("valid_from")
+    before = F.lag(F.struct("quote")).over(by_file)
+    opened = sent.withColumn("before", before).where(F.col("before").isNull() | ~F.col("quote").eqNullSafe(F.col("before.quote")))
+    # the open version, if any, comes first and has a number that the others go on from
+    number = F.coalesce(F.first("version").over(by_file), F.lit(1)) + F.row_number().over(by_file) - 1
+    return opened.select(
+        *KEY, number.cast("bigint").alias("version"), *[F.col("quote")[c].alias(c) for c in values],
+        "valid_from", F.lead("valid_from").over(by_file).alias("valid_to"))
+
+
 def arrival_day(file_name):
     """The ``<day>`` folder of ``feed/<day>/<name>.tsv``."""
     return F.get(F.split(file_name, "/"), 1)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import any_calendar_date, is_dated_form, year_of
+from ..functions.dates import any_calendar_date, year_of
+from ..functions.text import count_text, range_text
 from ..schemas import PRICE_COLUMNS
 
 
@@ -65,9 +66,8 @@ def price_range(quotes: DataFrame, column: str) -> DataFrame:
     NaN and null are ignored; a group with no usable value gets nulls.
     There is no starting sentinel, so any real extreme is reported as is.
     """
-    name = check_price_column(column)
-    price = usable(F.col(name))
-    return quotes.groupBy("symbol").agg(
+    price = usable(F.col("price"))
+    return select_price(quotes, column).groupBy("symbol").agg(
         F.min(price).alias("min_price"), F.max(price).alias("max_price")
     )
 
@@ -265,32 +265,27 @@ def approx_volume_quantiles(quotes: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def dated_only(quotes: DataFrame) -> DataFrame:
-    """Rows whose date is in one of the two dated forms."""
-    return quotes.where(is_dated_form(F.col("date")))
-
-
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:
     """Rows ordered by the key's bytes (Spark's binary string order), nulls
     first; a parallel range sort."""
     return df.orderBy(F.col(key).asc_nulls_first())
 
 
+def volume_order() -> list[Column]:
+    """Least volume first, nulls before all, ties by symbol bytes."""
+    return [F.col("total_volume").asc_nulls_first(), F.col("symbol").asc_nulls_first()]
+
+
 def sort_by_volume(totals: DataFrame) -> DataFrame:
-    """Volume totals least first, ties by symbol bytes; rows are neither
-    merged nor dropped."""
-    return totals.orderBy(F.col("total_volume").asc_nulls_first(), F.col("symbol").asc_nulls_first())
+    """Volume totals least first; rows are neither merged nor dropped."""
+    return totals.orderBy(*volume_order())
 
 
 def range_report(ranges: DataFrame) -> DataFrame:
-    """(symbol, report) with ``min: X   max: Y`` from a range result."""
-    from ..functions.text import range_text
-
-    return ranges.select("symbol", range_text(F.col("min_price"), F.col("max_price")).alias("report"))
+    """Add ``report``, the text ``min: X   max: Y``, to price ranges."""
+    return ranges.withColumn("report", range_text(F.col("min_price"), F.col("max_price")))
 
 
 def advance_decline_report(counts: DataFrame) -> DataFrame:
-    """(date, report) with ``inc: a   dec: b`` from per-date counts."""
-    from ..functions.text import count_text
-
-    return counts.select("date", count_text(F.col("advances"), F.col("declines")).alias("report"))
+    """Add ``report``, the text ``inc: a   dec: b``, to counts per date or symbol."""
+    return counts.withColumn("report", count_text(F.col("advances"), F.col("declines")))

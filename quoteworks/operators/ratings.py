@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import utc_month
+from ..functions.dates import utc_day, utc_month
 from ..functions.text import trimmed
 from .positions import top_k_per_group
 from .text_keys import title_key
@@ -316,6 +316,23 @@ def ratings_by_month(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rater_cohort_retention(ratings: DataFrame) -> DataFrame:
+    """Of the users whose first rating fell in a month, how many rated in each
+    later month (UTC calendar months); rows without ``ts`` are left out.
+
+    The log is reduced to each user's set of active months before anything
+    else, so very active users cost no more than others.
+    """
+    day = utc_day(F.col("ts"))
+    months = ratings.where("ts is not null").groupBy("user_id").agg(F.collect_set(F.year(day) * 12 + F.month(day) - 1).alias("months"))
+    first = F.array_min("months")
+    active = months.select(first.alias("first"), F.explode("months").alias("month")).groupBy("first", "month").agg(F.count("*").alias("active"))
+    size = F.max(F.when(F.col("first") == F.col("month"), F.col("active"))).over(Window.partitionBy("first"))
+    return active.withColumn("cohort_size", size).select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+        (F.col("month") - F.col("first")).alias("months_since"), "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
 def user_rating_zscores(ratings: DataFrame) -> DataFrame:
     """Each rating against its user's mean and sample deviation.  Per-user
     statistics are one row per user and are joined back, instead of a

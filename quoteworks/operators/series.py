@@ -8,7 +8,7 @@ partition holds at most one row per trading day however many rows it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import is_iso_form, iso_calendar_date, weekdays_before
@@ -154,9 +154,10 @@ def monthly_ohlc(quotes: DataFrame) -> DataFrame:
 def total_return_series(quotes: DataFrame, dividends: DataFrame) -> DataFrame:
     """Return per series point with the dividends paid since the previous point.
 
-    A dividend paid on a day without a point counts at the symbol's next one;
-    after its last point it counts nowhere.  Exact repeats count once.
-    Payments and points share one shuffle by symbol, with no join.
+    A dividend paid on a day without a point counts at the symbol's next one.
+    Those up to its first point, which has no earlier close, and after its last
+    count nowhere.  Exact repeats count once.  Payments and points share one
+    shuffle by symbol, with no join.
     """
     cash = usable(F.col("dividends"))
     paid = (
@@ -165,19 +166,20 @@ def total_return_series(quotes: DataFrame, dividends: DataFrame) -> DataFrame:
         .select("symbol", "date", F.lit(None).cast("double").alias("close"), cash.alias("dividend"))
     )
     points = daily_close_series(quotes).withColumn("dividend", F.lit(None).cast("double"))
-    onwards = _by_symbol().rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    point = F.min(F.when(F.col("close").isNotNull(), F.col("date"))).over(onwards)
-    prev = F.lag("close").over(_by_symbol())
+    # a running minimum from the last date backwards: the next date with a close
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("date")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    point = F.min(F.when(F.col("close").isNotNull(), F.col("date"))).over(backwards)
+    earlier = F.col("prev_close").isNotNull()
     return (
         points.unionByName(paid)
         .withColumn("date", point)
         .where(F.col("date").isNotNull())
         .groupBy("symbol", "date")
         .agg(F.max("close").alias("close"), F.coalesce(F.sum("dividend"), F.lit(0.0)).alias("dividend"))
-        .withColumn("prev_close", prev)
-        .withColumn(
-            "total_return",
-            F.when(F.col("prev_close") != 0, (F.col("close") + F.col("dividend")) / F.col("prev_close") - 1),
+        .withColumn("prev_close", F.lag("close").over(_by_symbol()))
+        .select(
+            "symbol", "date", "close", "prev_close", F.when(earlier, F.col("dividend")).alias("dividend"),
+            F.when(F.col("prev_close") != 0, (F.col("close") + F.col("dividend")) / F.col("prev_close") - 1).alias("total_return"),
         )
     )
 
@@ -189,16 +191,42 @@ def _beside_benchmark(quotes: DataFrame, benchmark: str) -> DataFrame:
     return r.where(F.col("symbol") != F.lit(benchmark)).join(bench, "date")
 
 
+def _moments(window) -> Column:
+    """Size, means, scatter and extremes of the two returns over a window."""
+    x, y = F.col("daily_return"), F.col("_b")
+    n = F.count(F.lit(1)).over(window)
+    return F.struct(
+        n.alias("n"), F.avg(x).over(window).alias("x"), F.avg(y).over(window).alias("y"),
+        (F.covar_pop(x, y).over(window) * n).alias("xy"), (F.var_pop(y).over(window) * n).alias("yy"),
+        F.min(x).over(window).alias("x_min"), F.max(x).over(window).alias("x_max"),
+        F.min(y).over(window).alias("y_min"), F.max(y).over(window).alias("y_max"))
+
+
 def rolling_beta(quotes: DataFrame, benchmark: str = "ZQX", points: int = 250) -> DataFrame:
     """Beta to the benchmark over each symbol's latest ``points`` dates on which
-    both have a return; null while there are fewer than two."""
-    frame = _by_symbol().rowsBetween(-(points - 1), 0)
-    n = F.count(F.lit(1)).over(frame)
-    cov = F.covar_samp("daily_return", "_b").over(frame)
-    var = F.var_samp("_b").over(frame)
-    return _beside_benchmark(quotes, benchmark).select(
-        "symbol", "date", n.alias("n_common"), F.when((n >= 2) & (var > 0), cov / var).alias("beta")
-    )
+    both have a return; null for a single date, and while either side's returns are all equal.
+
+    Every series is cut into blocks of ``points`` dates, so a full window is
+    the tail of one block and the head of the next.  Running moments from either end
+    of each block are merged, which takes the same few steps whatever the window's
+    size and keeps points outside it without influence.
+    """
+    place = F.row_number().over(_by_symbol()) - 1
+    pairs = _beside_benchmark(quotes, benchmark).withColumn("_block", F.floor(place / points)).withColumn("_place", place % points)
+    block = Window.partitionBy("symbol", "_block")
+    parts = pairs.withColumn("_head", _moments(block.orderBy("date"))).withColumn("_tail", _moments(block.orderBy(F.desc("date"))))
+    tail = F.when(F.col("_place") < points - 1, F.lag("_tail", points - 1).over(_by_symbol()))
+    a, b = F.col("_head"), F.col("_before")
+    share = a["n"] * b["n"] / (a["n"] + b["n"])
+    xy = a["xy"] + F.coalesce(b["xy"] + (a["x"] - b["x"]) * (a["y"] - b["y"]) * share, F.lit(0.0))
+    yy = a["yy"] + F.coalesce(b["yy"] + (a["y"] - b["y"]) * (a["y"] - b["y"]) * share, F.lit(0.0))
+
+    def vary(side: str) -> Column:
+        return F.greatest(a[f"{side}_max"], b[f"{side}_max"]) > F.least(a[f"{side}_min"], b[f"{side}_min"])
+
+    return parts.withColumn("_before", tail).select(
+        "symbol", "date", (a["n"] + F.coalesce(b["n"], F.lit(0))).cast("int").alias("window_size"),
+        F.when(vary("x") & vary("y"), xy / yy).alias("beta"))
 
 
 def beta_to_benchmark(quotes: DataFrame, benchmark: str = "ZQX") -> DataFrame:

@@ -10,25 +10,26 @@ from ..session import run_folder
 from ..sources import feed_store
 
 
-def ingest_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_quote_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest the landed lines into a quote table with quarantine and a
-    file ledger; a rerun over the same lines adds nothing."""
-    target = run_folder(spark, "ingest")
+    file ledger.  With the ``target`` of an earlier run, only new files are read."""
+    target = target or run_folder(spark, "ingest")
     lines = tables.quote_lines(spark, data_dir)
     feed_store.ingest_lines(lines, target)
     return feed_store.read_ingested(spark, target)
 
 
-def quote_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = run_folder(spark, "ingest")
+def quote_line_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The lines that the ingest into ``target`` set aside, with the reason."""
+    target = target or run_folder(spark, "ingest")
     feed_store.ingest_lines(tables.quote_lines(spark, data_dir), target)
     return feed_store.read_rejects(spark, target)
 
 
-def quote_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_upsert_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Current quote per (exchange, symbol, date), later files winning,
     kept as a persistent versioned table."""
-    table = run_folder(spark, "current-quotes")
+    table = table or run_folder(spark, "current-quotes")
     feed_store.upsert_quotes(feed.accepted_lines(tables.quote_lines(spark, data_dir)), table)
     return feed_store.read_current(spark, table).select(
         *[c for c in feed.ACCEPTED_COLUMNS if c not in ("file_name", "line_no")],
@@ -36,6 +37,14 @@ def quote_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quote_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of every quote with the files between which it was valid.
+    With the ``target`` of an earlier run, only new files are loaded."""
+    target = target or run_folder(spark, "quote-history")
+    feed_store.load_versions(tables.quote_lines(spark, data_dir), target)
+    return feed_store.read_versions(spark, target)
+
+
 def feed_quality_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_quality(tables.quote_lines(spark, data_dir))
 
@@ -75,6 +84,17 @@ SELECT exchange, symbol, date, open, high, low, close, volume, adj_close, file_n
 WHERE k = 1
 """
 
+VERSION_HISTORY_SQL = _CLASSIFY + """,
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY exchange, symbol, date, file_name ORDER BY line_no DESC) AS k FROM a) WHERE k = 1),
+d AS (SELECT *, row_number() OVER w AS k2, {'o': open, 'h': high, 'l': low, 'c': close, 'v': volume, 'a': adj_close} AS q,
+             lag({'o': open, 'h': high, 'l': low, 'c': close, 'v': volume, 'a': adj_close}) OVER w AS p
+      FROM l WINDOW w AS (PARTITION BY exchange, symbol, date ORDER BY file_name))
+SELECT exchange, symbol, date, row_number() OVER w AS version, open, high, low, close, volume, adj_close,
+       file_name AS valid_from, lead(file_name) OVER w AS valid_to
+FROM d WHERE k2 = 1 OR q IS DISTINCT FROM p
+WINDOW w AS (PARTITION BY exchange, symbol, date ORDER BY file_name)
+"""
+
 FEED_QUALITY_SQL = _CLASSIFY + """
 SELECT split_part(file_name, '/', 2) AS arrival_day, count(DISTINCT file_name) AS files,
        count(*) AS lines, count_if(reason IS NULL) AS accepted,

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import tables
-from ..functions.text import count_text, range_text
 from ..operators import market
 from ..operators.positions import number_rows
 from ..session import run_folder
@@ -22,11 +20,7 @@ def total_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_volume_totals(totals: DataFrame) -> DataFrame:
     """Ranks saved total lines by total ascending (nulls first), ties by
     symbol bytes; lines are not aggregated again."""
-    return number_rows(
-        totals,
-        [F.col("total_volume").asc_nulls_first(), F.col("symbol").asc_nulls_first()],
-        name="rank",
-    ).select("rank", "symbol", "total_volume")
+    return number_rows(totals, market.volume_order(), name="rank").select("rank", "symbol", "total_volume")
 
 
 def volume_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,25 +31,20 @@ def volume_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_volume_totals(read_volume_totals(spark, folder))
 
 
-def with_range_report(ranges: DataFrame) -> DataFrame:
-    return ranges.withColumn("report", range_text(F.col("min_price"), F.col("max_price")))
-
-
 def open_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest open per symbol with its ``min: X   max: Y`` text."""
-    return with_range_report(market.open_range(tables.quotes(spark, data_dir)))
+    return market.range_report(market.open_range(tables.quotes(spark, data_dir)))
 
 
 def price_range_report(spark: SparkSession, data_dir: str, column: str = "High") -> DataFrame:
     """Range of a caller-chosen price column (any letter case) per symbol.
     An unknown column raises before any data is read."""
     market.check_price_column(column)
-    return with_range_report(market.price_range(tables.quotes(spark, data_dir), column))
+    return market.range_report(market.price_range(tables.quotes(spark, data_dir), column))
 
 
 def advance_decline_counts(quotes: DataFrame) -> DataFrame:
-    counts = market.advance_decline(quotes)
-    return counts.withColumn("report", count_text(F.col("advances"), F.col("declines")))
+    return market.advance_decline_report(market.advance_decline(quotes))
 
 
 def advance_decline_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +55,7 @@ def advance_decline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_decline_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw symbol: rows whose close beat their open, and all other rows
     with both prices present, with the same report text."""
-    counts = market.advance_decline(tables.quotes(spark, data_dir), key="symbol")
-    return counts.withColumn("report", count_text(F.col("advances"), F.col("declines")))
+    return market.advance_decline_report(market.advance_decline(tables.quotes(spark, data_dir), key="symbol"))
 
 
 def quote_direction(spark: SparkSession, data_dir: str) -> DataFrame:

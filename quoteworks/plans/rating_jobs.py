@@ -6,12 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import tables
 from ..operators import ratings as rt
+from ..operators.neighbours import similar_raters
+from ..session import run_folder
+from ..sources import ratings_release
 
 
 def ratings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.ratings_summary(tables.ratings(spark, data_dir))
 
 
+def rater_similarity_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten raters most similar to each rater."""
+    return similar_raters(tables.ratings(spark, data_dir), 10)
+
+
+def rater_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raters come back, by the month of their first rating."""
+    return rt.rater_cohort_retention(tables.ratings(spark, data_dir))
+
+
+def rating_data_release(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the data set as text files at ``path``, check them by reading
+    all of them back, and return their lines."""
+    path = path or run_folder(spark, "ratings-release")
+    ratings_release.write_release(path, *[read(spark, data_dir) for read in (tables.ratings, tables.raters, tables.movies, tables.genres, tables.occupations)])
+    ratings_release.check_release(spark, path)
+    return ratings_release.read_release_lines(spark, path)
+
+
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.movie_rating_stats(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
 
@@ -162,6 +184,44 @@ SELECT rating, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
 FROM ratings GROUP BY rating
 """
 
+COHORT_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(year(make_timestamp(ts * 1000000)) * 12 + month(make_timestamp(ts * 1000000)) - 1 AS INTEGER) AS month
+           FROM ratings WHERE ts IS NOT NULL),
+f AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS first FROM m),
+s AS (SELECT first, count(DISTINCT user_id) AS cohort_size FROM f GROUP BY first)
+SELECT format('{:04d}-{:02d}', first // 12, first % 12 + 1) AS cohort, month - first AS months_since, cohort_size,
+       count(*) AS active, count(*) / cohort_size AS retention
+FROM f JOIN s USING (first) GROUP BY first, month, cohort_size
+"""
+
+NEIGHBOURS_SQL = """
+WITH c AS (SELECT user_id, item_id, rating FROM
+             (SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, pos DESC) AS k FROM ratings)
+           WHERE k = 1 AND rating IS NOT NULL),
+n AS (SELECT user_id, sqrt(sum(rating * rating)) AS norm FROM c GROUP BY user_id),
+p AS (SELECT a.user_id, b.user_id AS neighbour_id, count(*) AS common, sum(a.rating * b.rating) AS product
+      FROM c a JOIN c b ON a.item_id = b.item_id AND a.user_id <> b.user_id GROUP BY ALL),
+s AS (SELECT p.*, product / (n.norm * o.norm) AS similarity FROM p JOIN n USING (user_id) JOIN n o ON o.user_id = neighbour_id
+      WHERE n.norm > 0 AND o.norm > 0)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, neighbour_id, common, similarity FROM
+  (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbour_id) AS rank FROM s) WHERE rank <= 10
+"""
+
+
+def _release_sql(text: str, columns: str, table: str, order: str, separator: str = "'|'") -> str:
+    fields = ", ".join(f"translate(coalesce(CAST({c} AS VARCHAR), ''), chr(9) || chr(10) || chr(13) || '|', '    ')" for c in columns.split())
+    return f"SELECT '{text}' AS file, row_number() OVER (ORDER BY {order}) AS line_no, concat_ws({separator}, {fields}) AS line FROM {table}"
+
+
+RELEASE_SQL = " UNION ALL ".join([
+    _release_sql("u.data", "user_id item_id rating ts", "ratings", "pos", "chr(9)"),
+    _release_sql("u.user", "user_id age gender occupation zip", "raters", "user_id"),
+    _release_sql("u.item", " ".join(["item_id title release_date video_release_date url", *ratings_release.GENRES]), "movies", "item_id"),
+    _release_sql("u.genre", "genre genre_id", "genres", "genre_id, genre"),
+    _release_sql("u.occupation", "occupation", "occupations", "occupation"),
+    "SELECT 'u.info', 1, count(*) || ' users' FROM raters", "SELECT 'u.info', 2, count(*) || ' items' FROM movies",
+    "SELECT 'u.info', 3, count(*) || ' ratings' FROM ratings"])
+
 LATEST_PAIR_SQL = """
 SELECT user_id, item_id, pos, rating, ts, versions FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, item_id

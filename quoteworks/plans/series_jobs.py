@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import tables
 from ..operators import dividends as div
-from ..operators import quality, series
+from ..operators import performance, quality, series
 from ..session import run_folder
 
 
@@ -52,6 +52,21 @@ def total_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.total_return_series(tables.quotes(spark, data_dir), tables.dividends(spark, data_dir))
 
 
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of each symbol from an earlier peak, and when it was made good."""
+    return performance.max_drawdown(tables.quotes(spark, data_dir))
+
+
+def dividend_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean return on the trading days around dividend payments."""
+    return performance.dividend_event_study(tables.quotes(spark, data_dir), tables.dividends(spark, data_dir))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly return of last year's winners beside that of the whole market."""
+    return performance.momentum_backtest(tables.quotes(spark, data_dir))
+
+
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_trading_days(tables.quotes(spark, data_dir))
 
@@ -185,8 +200,8 @@ ROLLING_BETA_SQL = f"""
 WITH r AS (SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE daily_return IS NOT NULL),
 p AS (SELECT s.symbol, s.date, s.daily_return AS x, b.daily_return AS y
       FROM r s JOIN r b ON s.date = b.date AND b.symbol = 'ZQX' WHERE s.symbol <> 'ZQX')
-SELECT symbol, date, count(*) OVER w AS n_common,
-       CASE WHEN count(*) OVER w >= 2 AND var_samp(y) OVER w > 0
+SELECT symbol, date, CAST(count(*) OVER w AS INTEGER) AS window_size,
+       CASE WHEN min(x) OVER w < max(x) OVER w AND min(y) OVER w < max(y) OVER w
             THEN covar_samp(x, y) OVER w / var_samp(y) OVER w END AS beta
 FROM p WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 249 PRECEDING AND CURRENT ROW)
 """
@@ -194,13 +209,46 @@ FROM p WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 249 PRECEDING
 TOTAL_RETURN_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM dividends
            WHERE symbol IS NOT NULL AND {_ISO} AND dividends IS NOT NULL AND NOT isnan(dividends)),
-t AS (SELECT r.symbol, r.date, r.close, coalesce(sum(d.dividends), 0) AS dividend, r.prev_close
+t AS (SELECT r.symbol, r.date, r.close, r.prev_close,
+             CASE WHEN r.prev_date IS NOT NULL THEN coalesce(sum(d.dividends), 0) END AS dividend
       FROM ({DAILY_RETURNS_SQL}) r LEFT JOIN d
-      ON d.symbol = r.symbol AND d.date <= r.date AND (r.prev_date IS NULL OR d.date > r.prev_date)
-      GROUP BY ALL)
+      ON d.symbol = r.symbol AND d.date <= r.date AND d.date > r.prev_date
+      GROUP BY r.symbol, r.date, r.close, r.prev_close, r.prev_date)
 SELECT *, CASE WHEN prev_close <> 0 THEN (close + dividend) / prev_close - 1 END AS total_return FROM t
 """
 
+DRAWDOWN_SQL = f"""
+WITH s AS (SELECT *, max(close) OVER (PARTITION BY symbol ORDER BY date) AS peak FROM ({DAILY_SERIES_SQL}) WHERE close > 0),
+t AS (SELECT symbol, min(close / peak - 1) AS fall FROM s GROUP BY symbol),
+d AS (SELECT s.symbol, t.fall, min(s.date) AS trough, arg_min(s.peak, s.date) AS peak
+      FROM s JOIN t ON s.symbol = t.symbol AND s.close / s.peak - 1 = t.fall GROUP BY s.symbol, t.fall)
+SELECT symbol, fall AS max_drawdown,
+       CASE WHEN fall < 0 THEN (SELECT max(date) FROM s WHERE s.symbol = d.symbol AND date < trough AND close = d.peak) END AS peak_date,
+       CASE WHEN fall < 0 THEN trough END AS trough_date,
+       CASE WHEN fall < 0 THEN (SELECT min(date) FROM s WHERE s.symbol = d.symbol AND date > trough AND close >= d.peak) END AS recovery_date
+FROM d
+"""
+
+EVENT_STUDY_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS n, avg(daily_return) OVER (PARTITION BY date) AS market
+           FROM ({DAILY_RETURNS_SQL})),
+e AS (SELECT r.symbol, r.n FROM r JOIN (SELECT DISTINCT symbol, date FROM dividends WHERE dividends IS NOT NULL) USING (symbol, date))
+SELECT CAST(k AS INTEGER) AS "offset", count(daily_return) AS events, avg(daily_return) AS mean_return, avg(daily_return - market) AS mean_excess
+FROM range(-5, 6) o(k) LEFT JOIN (SELECT r.n - e.n AS away, r.daily_return, r.market FROM e JOIN r USING (symbol)) ON away = k
+GROUP BY k
+"""
+
+MOMENTUM_SQL = f"""
+WITH m AS (SELECT symbol, month, close, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS n
+           FROM ({MONTHLY_OHLC_SQL}) WHERE close > 0),
+c AS (SELECT m.month, m.close / p.close - 1 AS r, row_number() OVER (PARTITION BY m.month ORDER BY p.close / b.close DESC, m.symbol) AS place,
+             count(*) OVER (PARTITION BY m.month) AS candidates
+      FROM m JOIN m p ON p.symbol = m.symbol AND p.n = m.n - 1 JOIN m b ON b.symbol = m.symbol AND b.n = m.n - 13)
+SELECT month, candidates, CAST(ceil(candidates / 10) AS BIGINT) AS held,
+       avg(r) FILTER (place <= ceil(candidates / 10)) AS portfolio_return, avg(r) AS market_return
+FROM c GROUP BY month, candidates
+"""
+
 MISSING_DAYS_SQL = f"""
 WITH d AS (SELECT DISTINCT symbol, try_strptime(date, '%Y-%m-%d')::DATE AS day FROM daily_quotes
            WHERE symbol IS NOT NULL AND {_ISO}),

@@ -1,4 +1,5 @@
-"""Restart-safe storage for the feed ingest and the upserted quote table.
+"""Restart-safe storage for the feed ingest, the upserted quote table and the
+history of quotes.
 
 Each ingest batch parses its lines once and writes them in one job to
 ``lines/batch=<n>/outcome=accepted|rejected``; a ledger of processed file
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from . import versioned
-from ..operators.feed import ACCEPTED_COLUMNS, classified_lines, current_quotes
+from ..operators.feed import ACCEPTED_COLUMNS, VERSION_COLUMNS, accepted_lines, classified_lines, current_quotes, quote_versions
+from ..schemas import QUOTE_COLUMNS
+
+VERSION_KINDS = {"version": "bigint", "volume": "bigint", **dict.fromkeys(["exchange", "symbol", "date", "valid_from", "valid_to"], "string")}
 
 
 def _ledger(spark: SparkSession, target: str) -> DataFrame | None:
@@ -34,15 +38,24 @@ def committed_batches(spark: SparkSession, target: str) -> list[int]:
     return sorted(r[0] for r in ledger.select("batch").distinct().collect())
 
 
+def _new_lines(lines: DataFrame, target: str) -> tuple[DataFrame, int]:
+    """Lines of the files that are not in the ledger, and the number of their batch."""
+    ledger = _ledger(lines.sparkSession, target)
+    done = committed_batches(lines.sparkSession, target)
+    if ledger is not None:
+        lines = lines.join(ledger.select("file_name"), "file_name", "left_anti")
+    return lines, (done[-1] + 1) if done else 1
+
+
+def _commit(files: DataFrame, target: str, batch: int) -> None:
+    files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(os.path.join(target, "_ledger"))
+
+
 def ingest_lines(lines: DataFrame, target: str) -> int | None:
     """Parse the lines of files not yet in the ledger, append accepted rows
     and quarantined rejects as one new batch, then commit the batch's file
     names.  Returns the batch number, or None when nothing was new."""
-    spark = lines.sparkSession
-    ledger = _ledger(spark, target)
-    todo = lines if ledger is None else lines.join(ledger.select("file_name"), "file_name", "left_anti")
-    done = committed_batches(spark, target)
-    batch = (done[-1] + 1) if done else 1
+    todo, batch = _new_lines(lines, target)
     files = todo.select("file_name").distinct()
     if files.isEmpty():
         return None
@@ -52,9 +65,7 @@ def ingest_lines(lines: DataFrame, target: str) -> int | None:
         .partitionBy("outcome")
         .parquet(os.path.join(target, "lines", f"batch={batch}"))
     )
-    files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(
-        os.path.join(target, "_ledger")
-    )
+    _commit(files, target, batch)
     return batch
 
 
@@ -95,3 +106,55 @@ def upsert_quotes(accepted: DataFrame, table: str, version: int | None = None) -
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     return versioned.read_latest(spark, table)
+
+
+def load_versions(lines: DataFrame, target: str) -> int | None:
+    """Add the lines of new files to the history of quotes kept at ``target``.
+
+    One load closes the versions that the new files end and opens their
+    successors.  Closed versions are only ever added; the open ones, one for each
+    quote, are written anew.  Both become visible together when the load's files enter the
+    ledger, so a load that stopped half-way can simply be run again.  Returns the
+    number of the load, or None when no file was new.
+
+    Files must be loaded in the order of their names, in any number at a
+    time: a new file that sorts before a loaded one is an error.
+    """
+    spark = lines.sparkSession
+    todo, batch = _new_lines(lines, target)
+    files = todo.select("file_name").distinct()
+    first = files.agg(F.min("file_name")).first()[0]
+    if first is None:
+        return None
+    latest = None
+    if batch > 1:
+        last = _ledger(spark, target).agg(F.max("file_name")).first()[0]
+        if first < last:
+            raise ValueError(f"{first} comes before {last}, which is already part of the history")
+        latest = _versions(spark, target).where((F.col("batch") == batch - 1) & (F.col("state") == "open"))
+    versions = quote_versions(accepted_lines(todo), latest)
+    state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+    versions.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(
+        os.path.join(target, "versions", f"batch={batch}"))
+    _commit(files, target, batch)
+    return batch
+
+
+def _versions(spark: SparkSession, target: str) -> DataFrame:
+    kinds = ", ".join(f"{c} {VERSION_KINDS.get(c, 'double')}" for c in VERSION_COLUMNS)
+    return spark.read.schema(f"{kinds}, batch int, state string").parquet(os.path.join(target, "versions"))
+
+
+def read_versions(spark: SparkSession, target: str) -> DataFrame:
+    """All versions of all quotes: the closed ones of every load and the open ones of the last."""
+    done = committed_batches(spark, target)
+    if not done:
+        raise ValueError(f"no quotes loaded into {target}")
+    closed = (F.col("state") == "closed") & (F.col("batch") <= done[-1])
+    return _versions(spark, target).where(closed | (F.col("batch") == done[-1])).select(*VERSION_COLUMNS)
+
+
+def quotes_known_after(versions: DataFrame, file_name: str) -> DataFrame:
+    """The quotes as they stood when ``file_name`` had been loaded."""
+    known = (F.col("valid_from") <= file_name) & (F.col("valid_to").isNull() | (F.col("valid_to") > file_name))
+    return versions.where(known).select(*QUOTE_COLUMNS)

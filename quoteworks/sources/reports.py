@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import field_text
+from ..operators.market import sort_by_key
+from .ratings_text import read_lines_with_positions
 
 
 def report_lines(df: DataFrame, key: str, value: str, order: list[Column] | None = None) -> DataFrame:
     """One ``value`` text column per row, ordered by ``order`` (default: the
-    key's bytes ascending).  Nulls become empty text, so a null never drops
-    its tab the way ``concat_ws`` alone would."""
-    order = order if order is not None else [F.col(key).asc_nulls_first()]
-    return df.orderBy(*order).select(
+    key's bytes ascending; ``[]`` keeps the order of ``df``).  Nulls become
+    empty text, so a null never drops its tab the way ``concat_ws`` alone would."""
+    ordered = sort_by_key(df, key) if order is None else df.orderBy(*order) if order else df
+    return ordered.select(
         F.concat(field_text(F.col(key)), F.lit("\t"), field_text(F.col(value))).alias("value")
     )
 
@@ -35,3 +37,11 @@ def write_report(
     if single_file:
         lines = lines.coalesce(1)
     lines.write.mode(mode).text(path)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a report folder: ``line_no`` (from 1, over all part files),
+    ``key`` and ``value``, the text before and after the first tab."""
+    parts = F.split("value", "\t", 2)
+    return read_lines_with_positions(spark, [path]).select(
+        F.col("line_pos").alias("line_no"), parts[0].alias("key"), parts[1].alias("value"))

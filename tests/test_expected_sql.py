@@ -37,6 +37,9 @@ CASES = [
     (series_jobs.rolling_beta_250, series_jobs.ROLLING_BETA_SQL),
     (series_jobs.total_return_series, series_jobs.TOTAL_RETURN_SQL),
     (series_jobs.missing_trading_days, series_jobs.MISSING_DAYS_SQL),
+    (series_jobs.max_drawdown, series_jobs.DRAWDOWN_SQL),
+    (series_jobs.dividend_event_study, series_jobs.EVENT_STUDY_SQL),
+    (series_jobs.momentum_backtest, series_jobs.MOMENTUM_SQL),
     (series_jobs.symbol_coverage, series_jobs.SYMBOL_COVERAGE_SQL),
     (series_jobs.duplicate_quote_rows, series_jobs.DUPLICATE_ROWS_SQL),
     (series_jobs.quote_sanity_report, series_jobs.SANITY_SQL),
@@ -69,6 +72,8 @@ CASES = [
     (rating_jobs.popular_movies_by_occupation, rating_jobs.POPULAR_BY_OCCUPATION_SQL),
     (rating_jobs.rater_profile_clean, rating_jobs.RATER_CLEAN_SQL),
     (rating_jobs.ratings_by_month, rating_jobs.RATINGS_BY_MONTH_SQL),
+    (rating_jobs.rater_cohort_retention, rating_jobs.COHORT_SQL),
+    (rating_jobs.rating_data_release, rating_jobs.RELEASE_SQL),
     (rating_jobs.user_rating_zscores, rating_jobs.ZSCORES_SQL),
     (rating_jobs.rating_sessions, rating_jobs.SESSIONS_SQL),
     (rating_jobs.heavy_hitter_movies, rating_jobs.HEAVY_HITTERS_SQL),
@@ -78,6 +83,7 @@ CASES = [
     (feed_jobs.ingest_quote_files, feed_jobs.INGEST_SQL),
     (feed_jobs.quote_line_rejects, feed_jobs.REJECTS_SQL),
     (feed_jobs.quote_upsert_merge, feed_jobs.UPSERT_SQL),
+    (feed_jobs.quote_version_history, feed_jobs.VERSION_HISTORY_SQL),
     (feed_jobs.feed_quality_by_arrival_day, feed_jobs.FEED_QUALITY_SQL),
     (warehouse_jobs.warehouse_table_scan, warehouse_jobs.SCAN_SQL),
     (warehouse_jobs.warehouse_quotes_scan, warehouse_jobs.SCAN_SQL),

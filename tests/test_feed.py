@@ -1,4 +1,7 @@
 import os
+import random
+
+import pytest
 
 from quoteworks.operators import feed
 from quoteworks.sources import feed_store
@@ -78,3 +81,60 @@ def test_ingest_rerun_adds_nothing(spark, scratch):
 def test_feed_quality_counts(spark):
     got = {r["arrival_day"]: tuple(r)[1:] for r in feed.feed_quality(lines_df(spark)).collect()}
     assert got == {"2020-01-02": (1, 14, 4, 10, 1), "2020-01-03": (1, 1, 1, 0, 1)}
+
+
+def made_up_feed():
+    """Five files in which quotes are sent again, corrected, and corrected back."""
+    rnd = random.Random(3)
+    rows = []
+    for day in range(5):
+        for n in range(40):
+            close = rnd.choice(["1.5", "1.6", "NaN"])
+            tail = rnd.choice(["\t1.4", ""])
+            rows.append((f"feed/2020-01-0{day + 1}/a.tsv", n, f"X\tS{rnd.randrange(12)}\t2020-01-01\t1.0\t2.0\t0.5\t{close}\t10{tail}"))
+    return rows
+
+
+def expected_versions(rows):
+    versions = {}
+    for name in sorted({f for f, _, _ in rows}):
+        last = {line.split("\t")[1]: line for f, _, line in sorted(rows) if f == name}
+        for symbol, line in last.items():
+            held = versions.setdefault(symbol, [])
+            if not held or held[-1][0] != line:
+                if held:
+                    held[-1][2] = name
+                held.append([line, name, None])
+    return {(s, n): tuple(v) for s, held in versions.items() for n, v in enumerate(held, 1)}
+
+
+def as_versions(df):
+    out = {}
+    for r in df.collect():
+        line = f"X\t{r.symbol}\t2020-01-01\t1.0\t2.0\t0.5\t{'NaN' if r.close != r.close else r.close}\t10" + ("" if r.adj_close is None else "\t1.4")
+        assert (r.symbol, r.version) not in out
+        out[r.symbol, r.version] = (line, r.valid_from, r.valid_to)
+    return out
+
+
+@pytest.mark.parametrize("batch", [1, 2, 5])
+def test_version_history_in_batches(spark, scratch, batch):
+    rows = made_up_feed()
+    files = sorted({f for f, _, _ in rows})
+    target = os.path.join(scratch, "history")
+    for i in range(0, len(files), batch):
+        feed_store.load_versions(lines_df(spark, [r for r in rows if r[0] in files[: i + batch]]), target)
+    assert feed_store.load_versions(lines_df(spark, rows), target) is None
+    versions = feed_store.read_versions(spark, target)
+    assert as_versions(versions) == expected_versions(rows)
+    known = feed_store.quotes_known_after(versions, files[2])
+    upserted = feed.current_quotes(feed.accepted_lines(lines_df(spark, [r for r in rows if r[0] <= files[2]])))
+    assert sorted(norm(r) for r in known.collect()) == sorted(norm(r) for r in upserted.select(*known.columns).collect())
+
+
+def test_version_history_refuses_files_out_of_order(spark, scratch):
+    rows = made_up_feed()
+    target = os.path.join(scratch, "history")
+    feed_store.load_versions(lines_df(spark, [r for r in rows if "03/" in r[0]]), target)
+    with pytest.raises(ValueError, match="already part"):
+        feed_store.load_versions(lines_df(spark, rows), target)

@@ -3,7 +3,7 @@ from pyspark.errors import ArithmeticException, PySparkException
 from pyspark.sql import functions as F
 
 from quoteworks.operators import market
-from quoteworks.plans.market_jobs import advance_decline_counts, with_range_report
+from quoteworks.plans.market_jobs import advance_decline_counts
 
 from helpers import quotes_df
 
@@ -55,7 +55,7 @@ def test_nan_and_sentinel_free_ranges(spark):
         ("X", "B", "d", nan, nan, nan, nan, 1, nan),
         ("X", "C", "d", 2e8, 2e8, 2e8, 2e8, 1, 2e8),
     ]
-    got = as_map(with_range_report(market.open_range(quotes_df(spark, rows))))
+    got = as_map(market.range_report(market.open_range(quotes_df(spark, rows))))
     assert got["A"] == (1.0, 1.0, "min: 1.0   max: 1.0")
     assert got["B"] == (None, None, None)
     assert got["C"] == (2e8, 2e8, "min: 2.0E8   max: 2.0E8")

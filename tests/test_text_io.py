@@ -5,10 +5,11 @@ from pyspark.errors import PySparkException
 
 from quoteworks.operators import market
 from quoteworks.plans.market_jobs import rank_volume_totals
-from quoteworks.sources.quote_text import read_quotes, read_volume_totals
+from quoteworks.plans.text_reports import run_stock_jobs
+from quoteworks.sources.quote_text import read_quotes, read_volume_totals, write_quotes
 from quoteworks.sources.reports import write_report
 
-from helpers import SAMPLE_QUOTES, read_folder_lines, tsv
+from helpers import SAMPLE_QUOTES, quotes_df, read_folder_lines, tsv
 
 
 def quote_lines(rows):
@@ -68,3 +69,40 @@ def test_tolerated_lines(spark, scratch):
     assert totals(spark, src) == {"AAA": 10, "BBB": 20, "CCC": 30, "DDD": 40, "": 50, '"A"': 60}
     adj = {r["symbol"]: r["adj_close"] for r in read_quotes(spark, src).select("symbol", "adj_close").collect()}
     assert adj["BBB"] is None and adj["CCC"] == 1.4
+
+
+def test_stock_jobs_from_text_to_reports(spark, scratch):
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    odd = [("X", None, "2020-01-03", None, 1.0, 1.0, 3.0, None, None), ("X", "T\tB", None, 1.0, 1.0, 1.0, 2.0, 5, 1e7)]
+    write_quotes(quotes_df(spark, SAMPLE_QUOTES + odd), src)
+    lines = run_stock_jobs(spark, src, out, "ADJ_close").orderBy("job", "line_no").collect()
+    got = {}
+    for job, number, key, value in lines:
+        got.setdefault(job, []).append((key, value))
+        assert number == len(got[job])
+    assert got["volume"] == [("", "0"), ("AAA", "1000"), ("BBB", "1000"), ("CCC", "4000000000"), ("T B", "5"), ("aaa", "90")]
+    assert got["volume_ranking"] == [("", "0"), ("T B", "5"), ("aaa", "90"), ("AAA", "1000"), ("BBB", "1000"), ("CCC", "4000000000")]
+    assert got["open_range"][:2] == [("", ""), ("AAA", "min: 10.0   max: 11.25")]
+    assert got["price_range"][4] == ("T B", "min: 1.0E7   max: 1.0E7")
+    assert got["advance_decline"] == [
+        ("", "inc: 1   dec: 0"), ("2020-01-02", "inc: 2   dec: 1"), ("2020-01-03", "inc: 2   dec: 2"), ("2020-01-06", "inc: 0   dec: 1")]
+    assert read_folder_lines(os.path.join(out, "volume_ranking")) == [f"{k}\t{v}" for k, v in got["volume_ranking"]]
+
+
+def test_stock_jobs_refuse_what_they_cannot_use(spark, scratch):
+    with pytest.raises(ValueError, match="volume"):  # before the missing input is noticed
+        run_stock_jobs(spark, os.path.join(scratch, "none"), os.path.join(scratch, "out"), "volume")
+    for i, bad in enumerate(["\n", "X\tAAA\t2020-01-02\t1.0\t2.0\t0.5\t1.5\t10\n", "X\tAAA\t2020-01-02\tn/a\t2.0\t0.5\t1.5\t10\t1\n"]):
+        src = tsv(os.path.join(scratch, f"in{i}"), [GOOD, bad])
+        with pytest.raises(Exception, match="quote line without a valid"):
+            run_stock_jobs(spark, src, os.path.join(scratch, f"out{i}"))
+
+
+def test_bad_numbers_fail_without_ansi_mode_too(spark, scratch):
+    src = tsv(os.path.join(scratch, "in"), [GOOD, "X\tAAA\t2020-01-02\t1.0\t2.0\t0.5\t1.5\tten\t1\n"])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="valid volume"):
+            totals(spark, src)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
