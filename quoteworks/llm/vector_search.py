@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from .common import group_starts, stored, whole_groups
 
 
+ROUNDING = 1e-5  # of cosines in single precision
+
+
 @dataclass(frozen=True)
 class Settings:
     sample_rows: int = 20_000  # vectors that the centroids are fitted to, the first by hash
@@ -135,15 +138,22 @@ def _best_in_lists(k: int) -> Callable:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, ["list", "piece"]):
             starts = group_starts(frame.list.to_numpy(), frame.piece.to_numpy())
-            units = _unit(frame).astype(np.float32)
+            units, vid = _unit(frame), frame.vid.to_numpy()
+            rough, by_id = units.astype(np.float32), pd.factorize(frame.first_id, sort=True)[0]
             asks, out = frame.asks.to_numpy(bool), []
             for a, b in zip(starts, [*starts[1:], len(frame)], strict=True):
                 ask, held = a + np.flatnonzero(asks[a:b]), a + np.flatnonzero(~asks[a:b])
                 for part in np.array_split(ask, -(-len(ask) // 1000)) if len(ask) and len(held) else []:
-                    score = units[part] @ units[held].T
-                    width = min(len(held), 2 * k + 2)
-                    top = np.argpartition(-score, width - 1, axis=1)[:, :width]
-                    out.append(pd.DataFrame({"query": np.repeat(frame.vid.to_numpy()[part], width), "vid": frame.vid.to_numpy()[held[top.ravel()]]}))
+                    score = rough[part] @ rough[held].T
+                    width = min(len(held), k + 1)
+                    last = np.partition(score, -width, axis=1)[:, -width]
+                    # whatever may tie with the last place is scored exactly before ids decide
+                    row, place = np.nonzero(score >= last[:, None] - ROUNDING)
+                    exact = (units[part[row]] * units[held[place]]).sum(1)
+                    order = np.lexsort((by_id[held[place]], -exact, row))
+                    row, place = row[order], place[order]
+                    best = np.arange(len(row)) - np.searchsorted(row, row) < width
+                    out.append(pd.DataFrame({"query": vid[part[row[best]]], "vid": vid[held[place[best]]]}))
             if out:
                 yield pd.concat(out)
 
@@ -190,17 +200,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, settings
     lists = max(1, min(settings.most_lists, count // settings.list_rows))
     graph = CentroidGraph.build(balanced_centroids(_unit(sample), lists))
 
-    postings = held.select("vid", "vector").mapInPandas(
-        _listed(graph, settings.copies, settings.copy_ratio, "list"), f"vid long, vector {kind}, list int")
+    listed = f"vid long, first_id {vectors.schema[vec_id].dataType.simpleString()}, vector {kind}, list int"
+    named = held.select("vid", F.col("ids")[0].alias("first_id"), "vector")
+    postings = named.mapInPandas(_listed(graph, settings.copies, settings.copy_ratio, "list"), listed)
     postings = stored(postings, "postings")
     # one row for each centroid, so the pieces of all lists fit in a small table
     pieces = postings.groupBy("list").agg(F.ceil(F.count("*") / settings.piece_rows).cast("int").alias("pieces"))
     pieces = F.broadcast(stored(pieces, "pieces"))
-    readers = held.join(asked.select("vid").distinct(), "vid").select("vid", "vector").mapInPandas(
-        _listed(graph, settings.probes, settings.probe_ratio, "list"), f"vid long, vector {kind}, list int")
+    readers = named.join(asked.select("vid").distinct(), "vid").mapInPandas(
+        _listed(graph, settings.probes, settings.probe_ratio, "list"), listed)
     both = (
-        postings.join(pieces, "list").select("list", F.pmod(F.xxhash64("vid"), "pieces").cast("int").alias("piece"), "vid", "vector", F.lit(False).alias("asks"))
-        .union(readers.join(pieces, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)), "vid", "vector", F.lit(True)))
+        postings.join(pieces, "list").select("list", F.pmod(F.xxhash64("vid"), "pieces").cast("int").alias("piece"), "vid", "first_id", "vector", F.lit(False).alias("asks"))
+        .union(readers.join(pieces, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)), "vid", "first_id", "vector", F.lit(True)))
     )
     near = both.repartition("list", "piece").sortWithinPartitions("list", "piece").mapInPandas(_best_in_lists(k), "query long, vid long")
 
@@ -209,10 +220,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, settings
         scored = pairs.distinct().join(asking, "query").join(held.select("vid", "vector"), "vid").mapInPandas(_scores, "query long, vid long, score double")
         best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])
         top = scored.join(held.select("vid", "ids"), "vid").withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
-        named = asked.select(F.col("id").alias("query_id"), F.col("vid").alias("query")).join(top, "query")
-        named = named.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
+        found = asked.select(F.col("id").alias("query_id"), F.col("vid").alias("query")).join(top, "query")
+        found = found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return named.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
     found = stored(answers(near), "neighbours")
     short = asked.join(found.where(F.col("rank") == k), asked.id == found.query_id, "left_anti")
@@ -221,8 +232,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, settings
     # compare the few queries that found too little with everything, block by block
     blocks = -(-count // settings.piece_rows)
     whole = (
-        held.select(F.lit(0).alias("list"), F.pmod(F.xxhash64("vid"), F.lit(blocks)).cast("int").alias("piece"), "vid", "vector", F.lit(False).alias("asks"))
-        .union(held.join(short.select("vid").distinct(), "vid").select(F.lit(0), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "vid", "vector", F.lit(True)))
+        named.select(F.lit(0).alias("list"), F.pmod(F.xxhash64("vid"), F.lit(blocks)).cast("int").alias("piece"), "vid", "first_id", "vector", F.lit(False).alias("asks"))
+        .union(named.join(short.select("vid").distinct(), "vid").select(F.lit(0), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "vid", "first_id", "vector", F.lit(True)))
     )
     rest = answers(whole.repartition("list", "piece").sortWithinPartitions("list", "piece").mapInPandas(_best_in_lists(k), "query long, vid long"))
     again = short.select(F.col("id").alias("query_id"))
