@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from .common import tidy, unused_name
+
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters past Cyrillic: letters and digits are added to them with each Unicode version.
 LATER = regex.compile(r"[^\x00-ԯ]")
@@ -176,19 +178,20 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
     executor can open.  Columns named like an added one are replaced.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in (ids, decoded)]
+    source = unused_name(docs)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = codec(vocabulary)
         for whole in frames:
-            ends = np.cumsum(whole["_text"].str.len().fillna(0).to_numpy()) // CHARS
+            ends = np.cumsum(whole[source].str.len().fillna(0).to_numpy()) // CHARS
             for frame in np.split(np.arange(len(whole)), np.flatnonzero(np.diff(ends)) + 1):
                 part = whole.iloc[frame]
-                found = words.encode(part["_text"].fillna("").tolist())
+                found = words.encode(part[source].fillna("").tolist())
                 back = {decoded: [words.decode(x.tolist()) for x in found]} if decoded else {}
-                yield part.drop(columns="_text").assign(**{ids: found}, **back)
+                yield part.drop(columns=source).assign(**{ids: found}, **back)
 
     added = [StructField(ids, ArrayType(IntegerType())), *([StructField(decoded, StringType())] if decoded else [])]
-    return docs.select(F.col(text).alias("_text"), *kept).mapInPandas(run, StructType([*[docs.schema[c] for c in kept], *added]))
+    return docs.select(F.col(text).alias(source), *kept).mapInPandas(tidy(run), StructType([*[docs.schema[c] for c in kept], *added]))
 
 
 def decode_texts(encoded: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

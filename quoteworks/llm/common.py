@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,27 @@ def text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("key_a"), F.xxhash64(F.lit(1), text).alias("key_b")]
 
 
+def tidy(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Give the memory that a task has freed back to the system when it ends.
+    Python workers live on between stages and would otherwise keep it."""
+
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
+
+    return run
+
+
+def unused_name(df: DataFrame) -> str:
+    """A column name longer than all others, and so equal to none."""
+    return max(df.columns, key=len) + "_"
+
+
 def fixed_point(vector: Column, scale: int = 256) -> Column:
     """The components times ``scale``, rounded down to 32-bit whole numbers.
     Null for a vector that is null or holds a null or non-finite component; a

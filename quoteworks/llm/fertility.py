@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from .common import group_starts, mixed, stored
+from .common import group_starts, mixed, small_side, stored, tidy
 
 #: A text may lie this many standard deviations from the median of its peers.
 DEVIATIONS = 3.0
@@ -40,7 +40,7 @@ SCRIPTS = {
     "indic": (0xE0, 0xE0), "east asian": (0xE3, 0xE9), "hangul": (0xEA, 0xED),
 }
 WINDOW = 5
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
@@ -181,8 +181,8 @@ def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
     sentencepiece model file that every executor can open.
 
     The measures are judged against texts of the same language, null being one,
-    and about the same number of tokens; for that, all texts are measured once
-    before.  A language without ``MIN_PEERS`` different texts of one size is
+    and about the same number of tokens; all texts are measured and stored for
+    that before any is judged.  A language without ``MIN_PEERS`` different texts of one size is
     judged, more loosely, against all texts of its script; if these are too few
     as well, only ``base_failed`` decides.  A null text counts as empty and is not kept.
     Columns named like an added one are replaced.
@@ -191,34 +191,33 @@ def judge_quality(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
     hidden = ["_long_tokens", "_size", "_script"]
     kinds = [*[LongType()] * 6, *[DoubleType()] * 3, *[BooleanType()] * 2, LongType(), StringType()]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in [*added, "kept"]]
+    # the kept columns travel inside one, where their names clash with no other
+    rows = docs.select(F.struct(*kept).alias("doc"), F.col(lang).alias("_lang"), *([] if text in kept else [F.col(text).alias("text")]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch["_text"]), 0).to_numpy()) // BLOCK_BYTES
+            whole = batch["doc"].field(text) if text in kept else batch["text"]
+            size = np.cumsum(pc.fill_null(pc.binary_length(whole), 0).to_numpy()) // BLOCK_BYTES
             starts = group_starts(size) if len(size) else []
             for a, b in zip(starts, [*starts[1:], len(size)], strict=True):
-                part = batch.slice(a, b - a)
-                texts = pc.fill_null(part["_text"], "")
+                part, texts = batch.slice(a, b - a), pc.fill_null(whole.slice(a, b - a), "")
                 found = measure(texts, vocabulary)
                 found["base_failed"] = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
                 found["_long_tokens"] = found["chars_per_token"] > _vocabulary(vocabulary)[2]
                 found["_size"] = (2 * np.log2(np.maximum(found["n_tokens"], 1))).astype(np.int64)
                 found["_script"] = _scripts(texts, found["word_chars"])
-                columns = [*part.columns[1:], *[pa.array(found[c]) for c in [*added, *hidden]]]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[1:], *added, *hidden])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc"], part["_lang"], *[pa.array(found[c]) for c in [*added, *hidden]]], ["doc", "_lang", *added, *hidden])
 
-    def measured(*columns: str) -> DataFrame:
-        named = docs.select(F.col(text).alias("_text"), F.col(lang).alias("_lang"), *columns)
-        new = [StructField(c, k) for c, k in zip([*added, *hidden], kinds, strict=True)]
-        return named.mapInArrow(run, StructType([*named.schema.fields[1:], *new]))
-
-    typical = stored(_typical(measured()), "typical-measures")
+    new = [StructField(c, k) for c, k in zip([*added, *hidden], kinds, strict=True)]
+    measured = stored(rows.mapInArrow(tidy(run), StructType([*rows.schema.fields[:2], *new])), "measured-texts")
+    typical = stored(_typical(measured), "typical-measures")
 
     def peers(df: DataFrame, by: str) -> DataFrame:
         bands = typical.where(F.col("by") == by).select(*[F.col(c).alias(f"{by}_{c}") for c in ("group", "first", "end", "typical")])
         same = F.col(by).cast("string").eqNullSafe(F.col(f"{by}_group"))
-        return df.join(F.broadcast(bands), same & (F.col("_size") >= F.col(f"{by}_first")) & (F.col("_size") < F.col(f"{by}_end")), "left")
+        return df.join(small_side(bands), same & (F.col("_size") >= F.col(f"{by}_first")) & (F.col("_size") < F.col(f"{by}_end")), "left")
 
-    judged = peers(peers(measured(*kept), "_lang"), "_script")
+    judged = peers(peers(measured, "_lang"), "_script")
     outside = F.coalesce(_outside(F.col("_lang_typical")), _outside(F.col("_script_typical"), foreign=True), F.lit(False))
-    return judged.select(*kept, *added, (~F.col("base_failed") & ~outside).alias("kept"))
+    return judged.select(*[F.col("doc").getField(c).alias(c) for c in kept], *added, (~F.col("base_failed") & ~outside).alias("kept"))

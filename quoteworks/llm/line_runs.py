@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from .common import group_starts, small_side, stored, text_key
+from .common import group_starts, small_side, stored, text_key, tidy
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 FIELDS = ["a", "b", "line_no", "ahead", "ahead_to", "behind", "behind_from"]
 LINES = "array<struct<" + ",".join(f"{f}:bigint" for f in FIELDS) + ">>"
 NO_LINE = "array(named_struct(" + ", ".join(f"'{f}', bigint(null)" for f in FIELDS) + "))"
@@ -104,7 +104,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id",
     keyed = docs.select(F.col(doc_id).alias("doc_id"), *text_key(F.col(text)), F.col(text).alias("text"))
     order = ["doc_id", "key_a", "key_b"]
     lines = (
-        keyed.mapInArrow(_lines(min_words), f"doc_id {kind}, key_a long, key_b long, lines {LINES}")
+        keyed.mapInArrow(tidy(_lines(min_words)), f"doc_id {kind}, key_a long, key_b long, lines {LINES}")
         .dropDuplicates(order)
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .select(*order, F.expr(f"inline(concat(lines, {NO_LINE}))"))
@@ -168,4 +168,4 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, doc_id: str = "do
             yield pa.RecordBatch.from_arrays([*columns, pa.array(count)], [*kept, removed])
 
     schema = StructType([*[docs.schema[c] for c in kept], StructField(removed, LongType())])
-    return joined.select(*[F.col("doc").getField(c).alias(c) for c in kept], "first_lines", "last_lines").mapInArrow(run, schema)
+    return joined.select(*[F.col("doc").getField(c).alias(c) for c in kept], "first_lines", "last_lines").mapInArrow(tidy(run), schema)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import group_starts, mixed, small_side, stored, text_key, whole_groups
+from .common import group_starts, mixed, small_side, stored, text_key, tidy, whole_groups
 from .components import connected, local_roots
 
 WORDS = 5
@@ -224,7 +224,7 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     kind = docs.schema[doc_id].dataType.simpleString()
     keyed = docs.select(F.col(doc_id).alias("doc_id"), *text_key(F.col(text)), F.col(text).alias("text"))
     signed = stored(keyed.mapInArrow(
-        _sign, f"doc_id {kind}, key_a long, key_b long, shingle_set binary, values binary, brief binary"), "signatures")
+        tidy(_sign), f"doc_id {kind}, key_a long, key_b long, shingle_set binary, values binary, brief binary"), "signatures")
     texts = (
         signed.where("shingle_set is not null").groupBy("shingle_set")
         .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"), F.min(F.struct("key_a", "key_b")).alias("key"),
@@ -235,14 +235,14 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float =
 
     buckets = texts.select("text_id", "values").mapInPandas(_band_keys, "bucket long, text_id long")
     buckets = _in_blocks(buckets, "bucket", BUCKET_BLOCK).join(texts.select("text_id", "brief"), "text_id")
-    plausible = _together(buckets, "bucket").mapInPandas(_plausible_links(threshold, tolerance), "a long, b long")
+    plausible = _together(buckets, "bucket").mapInPandas(tidy(_plausible_links(threshold, tolerance)), "a long, b long")
     families = connected(plausible).select(F.col("node").alias("text_id"), F.col("root").alias("family"))
     wanted = stored(families.join(texts, "text_id").select("family", "text_id", "n_docs", "key_a", "key_b"), "families")
 
     sets = keyed.join(small_side(wanted), ["key_a", "key_b"]).select("family", "text_id", "n_docs", "text")
-    sets = sets.mapInArrow(_shingle_column, "family long, text_id long, n_docs long, shingles binary").dropDuplicates(["text_id"])
+    sets = sets.mapInArrow(tidy(_shingle_column), "family long, text_id long, n_docs long, shingles binary").dropDuplicates(["text_id"])
     sets = _in_blocks(stored(sets, "shingle-sets"), "family", FAMILY_BLOCK)
-    linked = _together(sets, "family").mapInPandas(_exact_links(threshold), "text_id long, linked long, links long")
+    linked = _together(sets, "family").mapInPandas(tidy(_exact_links(threshold)), "text_id long, linked long, links long")
     linked = stored(linked, "links")
 
     roots = connected(linked.select(F.col("text_id").alias("a"), F.col("linked").alias("b")))

@@ -110,9 +110,9 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text: str = "text"
     categories = list(categories)
     key = text_key(F.col(text))[0]
     rows = labelled.select(key.alias("key"), F.col(text).alias("text"), *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
-    rows = rows.orderBy("key", *categories).limit(MAX_LABELLED).select(
-        _words(F.col("text")).alias("words"), F.pmod("key", F.lit(FOLDS)).alias("fold"), *categories)
-    rows = stored(rows, "labelled")
+    # the limit leaves one partition; dealt out again, all cores take part in training
+    rows = rows.orderBy("key", *categories).limit(MAX_LABELLED).repartition(2 * labelled.sparkSession.sparkContext.defaultParallelism, "key")
+    rows = stored(rows.select(_words(F.col("text")).alias("words"), F.pmod("key", F.lit(FOLDS)).alias("fold"), *categories), "labelled")
     words = telling_words(rows, categories)
     if not words:
         rate = rows.agg(*[F.avg(c).alias(c) for c in categories]).first()

@@ -65,7 +65,7 @@ def test_quality_counts_and_verdicts(spark):
         assert [found[c][i] for c in fertility.COUNTS] == [
             len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated)]
     rows = spark.createDataFrame([(1, None, "en", "x"), (2, "too short", None, "x")], "doc_id long, text string, lang string, kept string")
-    assert [(r.doc_id, r.n_words, r.base_failed, r.kept) for r in fertility.judge_quality(rows, vocabulary).collect()] == [(1, 0, True, False), (2, 2, True, False)]
+    assert [(r.doc_id, r.n_words, r.base_failed, r.kept) for r in fertility.judge_quality(rows, vocabulary).orderBy("doc_id").collect()] == [(1, 0, True, False), (2, 2, True, False)]
 
 
 def test_quality_bands_follow_the_documents(spark):
@@ -175,3 +175,25 @@ def test_toxicity_chain_on_held_out_texts(spark):
     assert ((got.p_threat > 0.5) == (got.threat == 1)).mean() > 0.97
     assert chain.score(spark.createDataFrame([(1, None)], "doc_id long, text string")).first().p_rude < 0.5
     assert toxicity.fit_chain(rows.limit(0), ["rude"]).score(rows).agg({"p_rude": "max"}).first()[0] == 0.0
+
+
+def test_ties_of_neighbours_go_to_the_smaller_id(spark):
+    # powers of two keep the cosines of parallel vectors exactly equal
+    direction = [0.3, -0.5, 0.7, 0.1]
+    rows = [(i, [x * 2.0 ** (i * 7 % 40 - 20) for x in direction]) for i in range(60)] + [(100 + i, [1.0, 0.0, 0.0, i / 9]) for i in range(50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(table, table.where("vec_id = 40 or vec_id = 2")).collect()
+    found = {}
+    for r in sorted(got):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {2: [0, 1, 3, 4, 5], 40: [0, 1, 2, 3, 4]}
+
+
+def test_columns_named_like_internal_ones_stay(spark, byte_bpe):
+    names = ["_text", "text_", "_lang", "_size", "_script", "doc", "_lang_typical"]
+    rows = spark.createDataFrame([(1, "some words here", "en", *names)], ["doc_id", "text", "lang", *names])
+    judged = fertility.judge_quality(rows, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).first()
+    encoded = bpe.encode_texts(rows, byte_bpe, decoded="decoded").first()
+    for found in (judged, encoded):
+        assert [found[n] for n in names] == names and found.text == "some words here"
+    assert (judged.n_words, encoded.decoded) == (3, "some words here")
