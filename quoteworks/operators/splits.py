@@ -7,9 +7,10 @@ active user nor the whole log is ever funnelled into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .positions import DEFAULT_BLOCK, number_rows, ordinal_within, rank_by_position
 
 RATING_ORDER = ["user_id", "item_id", "pos"]
@@ -80,6 +81,33 @@ def kfold_splits(df: DataFrame, k: int = 5, pos: str = "pos",
     )
 
 
+def fold_sizes(df: DataFrame, k: int = 5) -> DataFrame:
+    """Rows, users and movies in the ``test`` and ``base`` set of every fold that
+    has any.
+
+    A fold's base set is all but its block, so it lacks only the users and
+    movies that occur in that block alone.  Each is therefore reduced to
+    the set of blocks it occurs in, and no row is copied for its folds.
+    """
+    rows = cut_lineage(assign_folds(df.select("pos", "user_id", "item_id"), k).select("block", "user_id", "item_id"))
+
+    def spread(name: str, key: str) -> DataFrame:
+        blocks = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("block").alias("blocks"))
+        single, first = F.size("blocks") == 1, F.array_min("blocks")
+        per = blocks.select(F.explode("blocks").alias("fold"), single.alias("single"), first.alias("first")).groupBy("fold").agg(
+            F.count("*").alias(f"{name}_test"), F.count_if("single").alias("single"), F.count_if(F.col("first") == F.col("fold")).alias("first"))
+        per = every.join(per, "fold", "left").fillna(0)
+        # every key has one first block, so these add up to the number of keys
+        return per.select("fold", f"{name}_test", (F.sum("first").over(Window.partitionBy()) - F.col("single")).alias(f"{name}_base"))
+
+    every = df.sparkSession.range(1, k + 1).select(F.col("id").cast("int").alias("fold"))
+    sizes = every.join(rows.groupBy(F.col("block").alias("fold")).agg(F.count("*").alias("rows_test")), "fold", "left").fillna(0)
+    sizes = sizes.withColumn("rows_base", F.sum("rows_test").over(Window.partitionBy()) - F.col("rows_test"))
+    found = sizes.join(spread("users", "user_id"), "fold").join(spread("items", "item_id"), "fold")
+    sets = [F.struct(F.lit(split).alias("split"), *[F.col(f"{c}_{split}").alias(c) for c in ("rows", "users", "items")]) for split in ("test", "base")]
+    return found.select("fold", F.inline(F.array(*sets))).where("rows > 0")
+
+
 def number_split_files(df: DataFrame, parts: list[str]) -> DataFrame:
     """Adds ``seq``: each row's line number in its split file, the files
     being sorted by user, item, then log position."""

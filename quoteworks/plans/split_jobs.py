@@ -37,7 +37,7 @@ def holdout_frames(ratings: DataFrame, holdouts=HOLDOUTS) -> DataFrame:
     """Every rating once per holdout, labelled test or base; ordinals are
     computed once and shared by the holdouts."""
     # the ordinals feed both holdouts and their cut subqueries: write them once
-    with_ord = cut_lineage(splits.user_ordinal(ratings.select(*RATING_VALUES)))
+    with_ord = cut_lineage(splits.user_ordinal(ratings))
     labelled = [
         splits.holdout_labels(with_ord, start, stop, cap).withColumn("holdout", F.lit(name))
         for name, start, stop, cap in holdouts
@@ -51,7 +51,7 @@ def holdout_frames(ratings: DataFrame, holdouts=HOLDOUTS) -> DataFrame:
 def holdout_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ua and ub holdouts written as base and test datasets sorted by user,
     item and log position; returns every row with its line number (seq)."""
-    frames = holdout_frames(tables.ratings(spark, data_dir))
+    frames = holdout_frames(tables.ratings(spark, data_dir).select(*RATING_VALUES))
     numbered = splits.number_split_files(frames, ["holdout", "split"])
     write_splits(numbered, run_folder(spark, "holdouts"), ("holdout", "split"), presorted=True)
     return numbered.select("holdout", "split", "ordinal", "seq", *RATING_VALUES)
@@ -72,18 +72,13 @@ def kfold_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users and items in each fold's base and test sets."""
-    folds = kfold_frames(tables.ratings(spark, data_dir))
-    return folds.groupBy(F.col("fold").cast("int").alias("fold"), "split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("item_id").alias("items"),
-    )
+    return splits.fold_sizes(tables.ratings(spark, data_dir))
 
 
 def holdout_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the ua and ub test sets, their intersection and differences.
     The sets are compared by ``pos`` with one full outer join."""
-    frames = holdout_frames(tables.ratings(spark, data_dir)).where(F.col("split") == "test")
+    frames = holdout_frames(tables.ratings(spark, data_dir).select("pos", "user_id")).where(F.col("split") == "test")
     ua = frames.where(F.col("holdout") == "ua").select("pos", F.lit(True).alias("a"))
     ub = frames.where(F.col("holdout") == "ub").select("pos", F.lit(True).alias("b"))
     both = ua.join(ub, "pos", "full")

@@ -91,6 +91,8 @@ def export_partitioned(quotes: DataFrame, path: str) -> None:
     default partition), replacing an earlier export at ``path``."""
     (
         quotes.select(*QUOTE_COLUMNS, year_of(F.col("date")).alias("year"))
+        # a folder's rows meet in few tasks, and Spark splits the large ones
+        .hint("rebalance", "exchange", "year")
         .write.mode("overwrite")
         .partitionBy("exchange", "year")
         .parquet(path)

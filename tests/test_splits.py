@@ -154,3 +154,13 @@ def test_presorted_split_write_keeps_file_order(spark, scratch):
                           key=lambda r: r["seq"])
             assert lines == [f"{r['user_id']}\t{r['item_id']}\t{'' if r['rating'] is None else r['rating']}\t{r['ts']}"
                              for r in want]
+
+
+def test_fold_sizes_count_every_set(spark):
+    for rows in (SAMPLE_RATINGS, SAMPLE_RATINGS[:3], []):  # three rows leave two of five test sets empty
+        df = ratings_df(spark, rows)
+        expected = {}
+        for r in splits.kfold_splits(df, 5).collect():
+            expected.setdefault((r.fold, r.split), []).append((r.user_id, r.item_id))
+        got = {(r.fold, r.split): (r.rows, r.users, r.items) for r in splits.fold_sizes(df, 5).collect()}
+        assert got == {k: (len(v), len({u for u, _ in v}), len({i for _, i in v})) for k, v in expected.items()}
