@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import is_iso_form
+from ..functions.dates import is_iso_form, iso_calendar_date
 from ..functions.parsing import drop_trailing_cr, is_double_text, is_long_text, parse_double, parse_long
 from ..schemas import QUOTE_COLUMNS
 
@@ -160,3 +160,32 @@ def feed_quality(lines: DataFrame) -> DataFrame:
         F.count_if(~ok).alias("rejected"),
         F.count_if(late).alias("late"),
     )
+
+
+def monthly_restatements(lines: DataFrame) -> DataFrame:
+    """Each raw symbol's quotes, volume and traded value of a month as first
+    reported, from the files that arrived by its last day, and as they are now.
+
+    Both reports take the current quote of each (exchange, symbol, date) among
+    their files.  ``restated_keys`` counts those that are new or have another close or
+    volume in the final report.  Lines without a valid ``yyyy-MM-dd`` date are
+    left out, and a NaN close adds nothing to the value.
+
+    One grouping by quote finds the latest line of both reports, so the feed is read
+    once and a symbol with very many lines is spread over its dates.
+    """
+    day = iso_calendar_date(F.col("date"))
+    sent = F.struct("file_name", "line_no", "close", "volume")
+    in_time = arrival_day(F.col("file_name")) <= F.last_day(day).cast("string")
+    quotes = accepted_lines(lines).where(day.isNotNull()).groupBy(*KEY).agg(
+        F.max(F.when(in_time, sent)).alias("first"), F.max(sent).alias("final"))
+
+    def figures(report: str) -> list:
+        close, volume = F.col(f"{report}.close"), F.col(f"{report}.volume")
+        value = F.when(~F.isnan(close), close * volume)
+        return [F.count(report).alias(f"{report}_keys"), F.coalesce(F.sum(volume), F.lit(0)).alias(f"{report}_volume"),
+                F.coalesce(F.sum(value), F.lit(0.0)).alias(f"{report}_value")]
+
+    same = F.col("first.close").eqNullSafe(F.col("final.close")) & F.col("first.volume").eqNullSafe(F.col("final.volume"))
+    return quotes.groupBy("symbol", F.substring("date", 1, 7).alias("month")).agg(
+        *figures("first"), *figures("final"), F.count_if(~same).alias("restated_keys"))

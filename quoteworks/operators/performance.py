@@ -1,4 +1,5 @@
-"""How investments did: deepest falls, returns around payments, a momentum portfolio.
+"""How investments did: deepest falls, returns around payments, a momentum
+portfolio and an index of the whole market.
 
 All rest on the daily close series, with at most one point per symbol and trading
 day, so windows by symbol stay small however many quote rows a symbol has.
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import iso_calendar_date
 from .positions import number_rows
 from .series import daily_close_series, daily_returns, monthly_ohlc
 
@@ -85,3 +87,37 @@ def momentum_backtest(quotes: DataFrame, lookback: int = 12, groups: int = 10) -
     return ranked.join(sizes, "month").groupBy("month", "candidates").agg(
         F.count_if(F.col("place") <= held).alias("held"), F.avg(F.when(F.col("place") <= held, F.col("month_return"))).alias("portfolio_return"),
         F.avg("month_return").alias("market_return"))
+
+
+def market_index_levels(quotes: DataFrame) -> DataFrame:
+    """A daily index in which all symbols start each calendar quarter with equal weight.
+
+    A quarter's constituents are the symbols with a close in the quarter before;
+    their bases are the last closes there.  The level at the end of a quarter times the
+    mean of price / base is the level in the next one, where a symbol without a close on
+    a date keeps its latest price.  The index starts at 100 and does not move in
+    a quarter without constituents.  Closes that are not positive and finite are left out.
+
+    A kept price adds nothing to a date's change, so each close only adds its
+    own step since the last one, and no symbol is copied to dates without a close.
+    What follows the sum per date runs over one row per trading day.
+    """
+    day = iso_calendar_date(F.col("date"))
+    closes = daily_close_series(quotes).where(day.isNotNull() & (F.col("close") > 0) & (F.col("close") < float("inf")))
+    closes = closes.withColumn("quarter", F.year(day) * 4 + F.quarter(day))
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    quarter_before = Window.partitionBy("symbol").orderBy("quarter").rangeBetween(-1, -1)
+    step = (F.col("close") - F.lag("close").over(by_date)) / F.max_by("close", "date").over(quarter_before)
+    ends = ~F.col("quarter").eqNullSafe(F.lead("quarter").over(by_date))
+    dates = closes.select("date", "quarter", step.alias("step"), ends.alias("ends")).groupBy("date", "quarter").agg(
+        F.sum("step").alias("steps"), F.count_if("ends").alias("ends"))
+
+    all_dates = Window.orderBy("date")
+    constituents = F.coalesce(F.sum("ends").over(Window.orderBy("quarter").rangeBetween(-1, -1)), F.lit(0))
+    moved = F.sum("steps").over(Window.partitionBy("quarter").orderBy("date"))
+    growth = F.when(F.col("constituents") > 0, 1 + F.coalesce(moved, F.lit(0.0)) / F.col("constituents")).otherwise(1.0)
+    at_end = F.when(~F.col("quarter").eqNullSafe(F.lead("quarter").over(all_dates)), F.col("growth"))
+    chained = F.product("at_end").over(all_dates.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        dates.withColumn("constituents", constituents).withColumn("growth", growth).withColumn("at_end", at_end)
+        .select("date", "constituents", (100 * F.coalesce(chained, F.lit(1.0)) * F.col("growth")).alias("level")))

@@ -49,6 +49,11 @@ def feed_quality_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame
     return feed.feed_quality(tables.quote_lines(spark, data_dir))
 
 
+def monthly_trade_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each symbol's monthly trading figures changed after their first report."""
+    return feed.monthly_restatements(tables.quote_lines(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.
 
 _CLASSIFY = r"""
@@ -103,3 +108,17 @@ SELECT split_part(file_name, '/', 2) AS arrival_day, count(DISTINCT file_name) A
                 AND f[3] < split_part(file_name, '/', 2)) AS late
 FROM c GROUP BY 1
 """
+
+RESTATEMENTS_SQL = _CLASSIFY + """,
+dated AS (SELECT *, split_part(file_name, '/', 2) <= CAST(last_day(CAST(try_strptime(date, '%Y-%m-%d') AS DATE)) AS VARCHAR) AS in_time
+      FROM a WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL),
+first_report AS (SELECT * FROM dated WHERE in_time QUALIFY row_number() OVER (PARTITION BY exchange, symbol, date ORDER BY file_name DESC, line_no DESC) = 1),
+final_report AS (SELECT * FROM dated QUALIFY row_number() OVER (PARTITION BY exchange, symbol, date ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT l.symbol, substr(l.date, 1, 7) AS month,
+       count(f.date) AS first_keys, CAST(coalesce(sum(f.volume), 0) AS BIGINT) AS first_volume,
+       coalesce(sum(CASE WHEN NOT isnan(f.close) THEN f.close * f.volume END), 0) AS first_value,
+       count(*) AS final_keys, CAST(sum(l.volume) AS BIGINT) AS final_volume,
+       coalesce(sum(CASE WHEN NOT isnan(l.close) THEN l.close * l.volume END), 0) AS final_value,
+       CAST(count_if(f.date IS NULL OR f.close <> l.close OR f.volume <> l.volume) AS BIGINT) AS restated_keys
+FROM final_report l LEFT JOIN first_report f USING (exchange, symbol, date) GROUP BY 1, 2
+"""

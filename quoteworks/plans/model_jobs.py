@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from .. import tables
 from ..operators import models, splits
 from ..operators.ratings import rated
+from ..operators.recommenders import compare_recommenders
 from ..session import cut_lineage
+from .rating_jobs import MOVIE_GENRES_CTE, RATER_CLEAN_SQL
+from .split_jobs import HOLDOUT_CTE, HOLDOUTS, holdout_frames
 
 
 def rating_baseline_biases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,20 @@ def popular_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.popular_item_similarity(tables.ratings(spark, data_dir), 200)
 
 
+def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether lists fitted to a user's occupation or favourite genre find more
+    held-out movies than plain popularity, on both holdouts."""
+    tests = [read(spark, data_dir) for read in (tables.raters, tables.occupations, tables.movies, tables.genres)]
+    frames = cut_lineage(holdout_frames(tables.ratings(spark, data_dir).select("pos", "user_id", "item_id", "rating")))
+    found = None
+    for holdout, *_ in HOLDOUTS:
+        rows = frames.where(F.col("holdout") == holdout)
+        compared = compare_recommenders(rated(rows.where("split = 'base'")), rows.where("split = 'test'"), *tests)
+        compared = compared.select(F.lit(holdout).alias("holdout"), "*")
+        found = compared if found is None else found.union(compared)
+    return found
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above.
 
 ITEM_MEAN_RMSE_SQL = """
@@ -88,3 +105,29 @@ FROM c a JOIN c b ON a.user_id = b.user_id AND a.item_id < b.item_id
 JOIN nrm na ON na.item_id = a.item_id JOIN nrm nb ON nb.item_id = b.item_id
 GROUP BY a.item_id, b.item_id, na.nr, nb.nr
 """
+
+COMPARISON_SQL = f"""{HOLDOUT_CTE}, {MOVIE_GENRES_CTE},
+t AS (SELECT * FROM l WHERE split = 'base' AND rating IS NOT NULL),
+clean AS (SELECT user_id, min(occupation) AS occupation FROM ({RATER_CLEAN_SQL}) GROUP BY user_id),
+liked AS (SELECT holdout, user_id, genre, genre_id, count_if(rating >= 4) AS n FROM t JOIN mg USING (item_id) GROUP BY ALL),
+fav AS (SELECT * FROM liked WHERE n > 0 QUALIFY row_number() OVER (PARTITION BY holdout, user_id ORDER BY n DESC, genre_id) = 1),
+u AS (SELECT DISTINCT t.holdout, t.user_id, coalesce(clean.occupation, '-') AS occupation, fav.genre
+      FROM t LEFT JOIN clean USING (user_id) LEFT JOIN fav ON fav.holdout = t.holdout AND fav.user_id = t.user_id),
+tastes AS (SELECT holdout, user_id, 'popular' AS recommender, '' AS taste FROM u
+           UNION ALL SELECT holdout, user_id, 'occupation', occupation FROM u
+           UNION ALL SELECT holdout, user_id, 'genre', genre FROM u WHERE genre IS NOT NULL),
+scores AS (SELECT holdout, 'popular' AS recommender, '' AS taste, item_id, count(*) AS n FROM t GROUP BY ALL
+           UNION ALL SELECT t.holdout, 'occupation', u.occupation, item_id, count(*) FROM t JOIN u USING (holdout, user_id) GROUP BY ALL
+           UNION ALL SELECT holdout, 'genre', mg.genre, item_id, count(*) FROM t JOIN mg USING (item_id) GROUP BY ALL),
+lists AS (SELECT holdout, recommender, user_id, item_id FROM tastes JOIN scores USING (holdout, recommender, taste)
+          ANTI JOIN t USING (holdout, user_id, item_id)
+          QUALIFY row_number() OVER (PARTITION BY holdout, recommender, user_id ORDER BY n DESC, item_id) <= 10),
+w AS (SELECT DISTINCT holdout, user_id, item_id FROM l SEMI JOIN u USING (holdout, user_id) WHERE split = 'test'),
+r AS (SELECT h.holdout, recommender, (SELECT count(*) FROM u WHERE u.holdout = h.holdout) AS users,
+             (SELECT count(*) FROM lists x WHERE x.holdout = h.holdout AND x.recommender = n.recommender) AS listed,
+             (SELECT count(*) FROM w WHERE w.holdout = h.holdout) AS relevant,
+             (SELECT count(*) FROM lists x JOIN w USING (holdout, user_id, item_id)
+              WHERE x.holdout = h.holdout AND x.recommender = n.recommender) AS hits
+      FROM h, (VALUES ('popular'), ('occupation'), ('genre')) n(recommender))
+SELECT *, hits / nullif(listed, 0) AS precision, hits / nullif(relevant, 0) AS recall FROM r
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import tables
+from ..operators import publishing
 from ..operators import ratings as rt
 from ..operators.neighbours import similar_raters
 from ..session import run_folder
@@ -34,6 +35,20 @@ def rating_data_release(spark: SparkSession, data_dir: str, path: str | None = N
     return ratings_release.read_release_lines(spark, path)
 
 
+def rater_anonymised_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rater profiles coarsened until at least five raters share each."""
+    return publishing.anonymised_profiles(tables.raters(spark, data_dir), tables.occupations(spark, data_dir))
+
+
+def ratings_research_set(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """A clean set of ratings under new ids and in random order, also written to
+    ``path`` as texts with its raters and movies."""
+    raters, movies = tables.raters(spark, data_dir), tables.movies(spark, data_dir)
+    lines = publishing.research_set(tables.ratings(spark, data_dir), raters, movies)
+    ratings_release.write_research_set(path or run_folder(spark, "research-set"), lines, raters, movies)
+    return lines
+
+
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.movie_rating_stats(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
 
@@ -148,7 +163,7 @@ FROM s LEFT JOIN movies mv USING (item_id)
 ORDER BY score DESC, n_ratings DESC, item_id LIMIT 20
 """
 
-_MOVIE_GENRES = """
+MOVIE_GENRES_CTE = """
 mg AS (SELECT item_id, g.genre_id, g.genre
        FROM (UNPIVOT (SELECT * EXCLUDE (title, release_date, video_release_date, url) FROM movies)
              ON COLUMNS(* EXCLUDE (item_id)) INTO NAME genre VALUE flag) u
@@ -156,7 +171,7 @@ mg AS (SELECT item_id, g.genre_id, g.genre
 """
 
 GENRE_STATS_SQL = f"""
-WITH {_MOVIE_GENRES},
+WITH {MOVIE_GENRES_CTE},
 j AS (SELECT mg.genre_id, r.item_id, r.rating FROM ratings r JOIN mg USING (item_id)
       WHERE r.rating IS NOT NULL)
 SELECT g.genre, g.genre_id, count(j.rating) AS ratings, count(DISTINCT j.item_id) AS movies_rated,
@@ -255,14 +270,14 @@ FROM movies GROUP BY 1 HAVING count(*) >= 2
 """
 
 RELEASE_YEAR_GENRE_SQL = f"""
-WITH {_MOVIE_GENRES}
+WITH {MOVIE_GENRES_CTE}
 SELECT TRY_CAST(right(m.release_date, 4) AS INTEGER) AS year, mg.genre_id, mg.genre,
        count(*) AS movies
 FROM mg JOIN movies m USING (item_id) GROUP BY 1, 2, 3
 """
 
 GENRE_PREFERENCE_SQL = f"""
-WITH {_MOVIE_GENRES},
+WITH {MOVIE_GENRES_CTE},
 p AS (SELECT r.user_id, mg.genre_id, mg.genre, count_if(r.rating >= 4) AS liked, count(*) AS rated
       FROM ratings r JOIN mg USING (item_id) WHERE r.rating IS NOT NULL
       GROUP BY r.user_id, mg.genre_id, mg.genre)
@@ -291,6 +306,35 @@ SELECT user_id, age,
 FROM raters
 """
 
+def _released_sql(level: int, kept: str) -> str:
+    """The raters that one level releases, and those it leaves to the next."""
+    return f"""
+s{level} AS (SELECT *, count(*) OVER (PARTITION BY {kept}) >= 5 AS enough FROM r{level}),
+r{level + 1} AS (SELECT * EXCLUDE (enough) FROM s{level} WHERE NOT enough)"""
+
+
+ANONYMISED_SQL = f"""
+WITH r1 AS (SELECT *, age // 10 * 10 AS decade, substr(zip5, 1, 3) AS zip3, substr(zip5, 1, 1) AS zip1 FROM ({RATER_CLEAN_SQL})),
+{_released_sql(1, "age, gender, occupation, zip3")}, {_released_sql(2, "decade, gender, occupation, zip1")},
+{_released_sql(3, "decade, gender, occupation")}, {_released_sql(4, "decade, gender")}, {_released_sql(5, "true")}
+SELECT user_id, 1 AS level, age::BIGINT AS age_from, age::BIGINT AS age_to, gender, occupation, zip3 AS zip_prefix FROM s1 WHERE enough
+UNION ALL SELECT user_id, 2, decade, decade + 9, gender, occupation, zip1 FROM s2 WHERE enough
+UNION ALL SELECT user_id, 3, decade, decade + 9, gender, occupation, NULL FROM s3 WHERE enough
+UNION ALL SELECT user_id, 4, decade, decade + 9, gender, NULL, NULL FROM s4 WHERE enough
+UNION ALL SELECT user_id, 5, NULL, NULL, NULL, NULL, NULL FROM s5 WHERE enough
+"""
+
+# line_no is random: this numbers the lines by their new ids instead
+RESEARCH_SET_SQL = f"""
+WITH c AS (SELECT * FROM ({LATEST_PAIR_SQL}) WHERE rating IS NOT NULL AND ts IS NOT NULL AND item_id IN (SELECT item_id FROM movies)
+           AND user_id IN (SELECT user_id FROM raters WHERE age IS NOT NULL AND trim(gender, ' \t\n\r\x0b\f') <> ''
+                           AND trim(occupation, ' \t\n\r\x0b\f') <> '' AND trim(zip, ' \t\n\r\x0b\f') <> '')),
+k AS (SELECT * FROM c QUALIFY count(*) OVER (PARTITION BY user_id) >= 20)
+SELECT row_number() OVER (ORDER BY user_id, item_id) AS line_no,
+       dense_rank() OVER (ORDER BY user_id) AS user_id, dense_rank() OVER (ORDER BY item_id) AS item_id, rating, ts,
+       user_id AS source_user_id, item_id AS source_item_id FROM k
+"""
+
 RATINGS_BY_MONTH_SQL = """
 WITH t AS (SELECT *, strftime(to_timestamp(ts) AT TIME ZONE 'UTC', '%Y-%m') AS month
            FROM ratings WHERE ts IS NOT NULL),

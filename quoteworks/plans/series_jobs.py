@@ -67,6 +67,11 @@ def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.momentum_backtest(tables.quotes(spark, data_dir))
 
 
+def market_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily index of the whole market with equal weights at the start of each quarter."""
+    return performance.market_index_levels(tables.quotes(spark, data_dir))
+
+
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_trading_days(tables.quotes(spark, data_dir))
 
@@ -249,6 +254,21 @@ SELECT month, candidates, CAST(ceil(candidates / 10) AS BIGINT) AS held,
 FROM c GROUP BY month, candidates
 """
 
+MARKET_INDEX_SQL = f"""
+WITH p AS (SELECT symbol, date, close, year(day) * 4 + quarter(day) AS q
+           FROM (SELECT *, try_strptime(date, '%Y-%m-%d') AS day FROM ({DAILY_SERIES_SQL}))
+           WHERE day IS NOT NULL AND close > 0 AND isfinite(close)),
+b AS (SELECT symbol, q + 1 AS q, max_by(close, date) AS base FROM p GROUP BY symbol, q),
+d AS (SELECT DISTINCT date, q FROM p),
+x AS (SELECT d.date, d.q, b.symbol, b.base, max_by(p.close, p.date) AS price
+      FROM d JOIN b USING (q) LEFT JOIN p ON p.symbol = b.symbol AND p.q = d.q AND p.date <= d.date
+      GROUP BY d.date, d.q, b.symbol, b.base),
+m AS (SELECT d.date, d.q, count(x.symbol) AS constituents, coalesce(avg(coalesce(price, base) / base), 1) AS growth
+      FROM d LEFT JOIN x USING (date) GROUP BY d.date, d.q),
+e AS (SELECT q, max_by(growth, date) AS growth FROM m GROUP BY q)
+SELECT date, constituents, 100 * growth * coalesce((SELECT product(e.growth) FROM e WHERE e.q < m.q), 1) AS level FROM m
+"""
+
 MISSING_DAYS_SQL = f"""
 WITH d AS (SELECT DISTINCT symbol, try_strptime(date, '%Y-%m-%d')::DATE AS day FROM daily_quotes
            WHERE symbol IS NOT NULL AND {_ISO}),

@@ -120,7 +120,7 @@ SELECT o.pos, o.user_id, o.ordinal,
 FROM o LEFT JOIN c ON o.pos = c.pos
 """
 
-_HOLDOUT_CTE = """
+HOLDOUT_CTE = """
 WITH o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY pos) AS ordinal
            FROM ratings),
 h AS (SELECT * FROM (VALUES ('ua', 1, 10, 100000), ('ub', 11, 20, 100000)) t(holdout, a, b, cap)),
@@ -131,14 +131,14 @@ l AS (SELECT h.holdout, CASE WHEN c.k IS NOT NULL AND c.k <= c.cap THEN 'test' E
       FROM o CROSS JOIN h LEFT JOIN c ON c.holdout = h.holdout AND c.pos = o.pos)
 """
 
-HOLDOUT_FILES_SQL = _HOLDOUT_CTE + """
+HOLDOUT_FILES_SQL = HOLDOUT_CTE + """
 SELECT holdout, split, ordinal,
        row_number() OVER (PARTITION BY holdout, split ORDER BY user_id, item_id, pos) AS seq,
        pos, user_id, item_id, rating, ts
 FROM l
 """
 
-HOLDOUT_OVERLAP_SQL = _HOLDOUT_CTE + """
+HOLDOUT_OVERLAP_SQL = HOLDOUT_CTE + """
 , a AS (SELECT pos FROM l WHERE holdout = 'ua' AND split = 'test'),
 b AS (SELECT pos FROM l WHERE holdout = 'ub' AND split = 'test')
 SELECT (SELECT count(*) FROM a) AS ua_test, (SELECT count(*) FROM b) AS ub_test,

@@ -60,6 +60,16 @@ def write_release(path: str, ratings: DataFrame, raters: DataFrame, movies: Data
     ratings.sparkSession.createDataFrame([(line,) for line in counts], "value string").coalesce(1).write.text(os.path.join(path, "u.info"))
 
 
+def write_research_set(path: str, lines: DataFrame, raters: DataFrame, movies: DataFrame) -> None:
+    """Write a renumbered set of ratings as ``u.data``, in the order of ``line_no``,
+    with its raters as ``u.user`` and its movies as ``u.item``, under their new ids."""
+    lines.sortWithinPartitions("line_no").select(_line("u.data").alias("value")).write.text(os.path.join(path, "u.data"))
+    for name, table, key in (("u.user", raters, "user_id"), ("u.item", movies, "item_id")):
+        ids = lines.select(key, F.col(f"source_{key}").alias("source")).distinct()
+        renamed = table.dropDuplicates([key]).withColumnRenamed(key, "source").join(ids, "source").orderBy(key)
+        renamed.select(_line(name).alias("value")).write.text(os.path.join(path, name))
+
+
 def _typed(name: str, field: Column, kind: DataType, line: Column) -> Column:
     """A field by its type; empty is null, and what does not parse is an error."""
     if isinstance(kind, StringType):

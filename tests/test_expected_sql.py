@@ -40,6 +40,7 @@ CASES = [
     (series_jobs.max_drawdown, series_jobs.DRAWDOWN_SQL),
     (series_jobs.dividend_event_study, series_jobs.EVENT_STUDY_SQL),
     (series_jobs.momentum_backtest, series_jobs.MOMENTUM_SQL),
+    (series_jobs.market_index_levels, series_jobs.MARKET_INDEX_SQL),
     (series_jobs.symbol_coverage, series_jobs.SYMBOL_COVERAGE_SQL),
     (series_jobs.duplicate_quote_rows, series_jobs.DUPLICATE_ROWS_SQL),
     (series_jobs.quote_sanity_report, series_jobs.SANITY_SQL),
@@ -74,16 +75,19 @@ CASES = [
     (rating_jobs.ratings_by_month, rating_jobs.RATINGS_BY_MONTH_SQL),
     (rating_jobs.rater_cohort_retention, rating_jobs.COHORT_SQL),
     (rating_jobs.rating_data_release, rating_jobs.RELEASE_SQL),
+    (rating_jobs.rater_anonymised_release, rating_jobs.ANONYMISED_SQL),
     (rating_jobs.user_rating_zscores, rating_jobs.ZSCORES_SQL),
     (rating_jobs.rating_sessions, rating_jobs.SESSIONS_SQL),
     (rating_jobs.heavy_hitter_movies, rating_jobs.HEAVY_HITTERS_SQL),
     (model_jobs.item_mean_baseline_rmse, model_jobs.ITEM_MEAN_RMSE_SQL),
     (model_jobs.top_n_recommendations, model_jobs.TOP_N_SQL),
+    (model_jobs.recommender_comparison, model_jobs.COMPARISON_SQL),
     (model_jobs.popular_item_similarity, model_jobs.SIMILARITY_SQL),
     (feed_jobs.ingest_quote_files, feed_jobs.INGEST_SQL),
     (feed_jobs.quote_line_rejects, feed_jobs.REJECTS_SQL),
     (feed_jobs.quote_upsert_merge, feed_jobs.UPSERT_SQL),
     (feed_jobs.quote_version_history, feed_jobs.VERSION_HISTORY_SQL),
+    (feed_jobs.monthly_trade_restatements, feed_jobs.RESTATEMENTS_SQL),
     (feed_jobs.feed_quality_by_arrival_day, feed_jobs.FEED_QUALITY_SQL),
     (warehouse_jobs.warehouse_table_scan, warehouse_jobs.SCAN_SQL),
     (warehouse_jobs.warehouse_quotes_scan, warehouse_jobs.SCAN_SQL),
@@ -96,7 +100,10 @@ CASES = [
 
 def norm(v):
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
+        if math.isnan(v):
+            return "NaN"
+        # sums of large values differ in the last digits by the order of addition
+        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.14g}")
     if isinstance(v, list):
         return tuple(norm(x) for x in v)
     if hasattr(v, "isoformat"):
