@@ -373,45 +373,26 @@ def sessionize(events: DataFrame, key: str = "user_id", ts: str = "ts", gap: int
     at most ``gap`` seconds after the previous one.
 
     Events are cut into (key, time bucket) pieces so one busy key spreads
-    over many tasks.  Inside a piece, ``lag`` finds session starts; the
-    first event of a piece looks at the last event of the key's previous
-    piece, and events before a piece's first start inherit the latest start
-    of earlier pieces.  Both come from small per-piece tables.
+    over many tasks.  An event belongs to the latest start in its piece; if
+    there is none yet, to the latest one before, which comes from a table of
+    one row per piece.  The first event of a piece is a start if the piece before
+    ends too long ago.
     """
-    d = events.where(F.col(ts).isNotNull()).withColumn("_b", F.floor(F.col(ts) / bucket))
     piece = Window.partitionBy(key, "_b").orderBy(ts)
+    since = F.col(ts) - F.lag(ts).over(piece)
+    d = events.where(F.col(ts).isNotNull()).withColumn("_b", F.floor(F.col(ts) / bucket)).withColumn("_since", since)
+    d = d.withColumn("_start", F.max(F.when(F.col("_since") > gap, F.col(ts))).over(piece)).drop("_since")
+
     by_piece = Window.partitionBy(key).orderBy("_b")
-    edges = (
-        d.groupBy(key, "_b")
-        .agg(F.max(ts).alias("_last"))
-        .withColumn("_prev_last", F.lag("_last").over(by_piece))
-        .drop("_last")
-    )
-    d = d.withColumn("_prev", F.lag(ts).over(piece)).join(edges, [key, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    d = d.withColumn("_new", prev.isNull() | (F.col(ts) - prev > gap))
-    # Among equal timestamps the session-starting row must come first, or a
-    # tied row could be seen before the start it belongs to.
-    running = Window.partitionBy(key, "_b").orderBy(F.col(ts), F.col("_new").desc())
-    d = d.withColumn(
-        "_start",
-        F.max(F.when(F.col("_new"), F.col(ts))).over(
-            running.rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    carry = (
-        d.groupBy(key, "_b")
-        .agg(F.max(F.when(F.col("_new"), F.col(ts))).alias("_ls"))
-        .withColumn(
-            "_carry",
-            F.max("_ls").over(by_piece.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .drop("_ls")
-    )
+    pieces = d.groupBy(key, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_start").alias("_latest"))
+    continues = F.coalesce(F.col("_first") - F.lag("_last").over(by_piece) <= gap, F.lit(False))
+    pieces = pieces.withColumn("_opened", F.when(~continues, F.col("_first")))
+    earlier = F.max("_latest").over(by_piece.rowsBetween(Window.unboundedPreceding, -1))
+    carried = pieces.select(key, "_b", F.greatest(F.max("_opened").over(by_piece), earlier).alias("_carried"))
     return (
-        d.join(carry, [key, "_b"])
-        .withColumn("session_start", F.coalesce("_start", "_carry"))
-        .drop("_b", "_prev", "_prev_last", "_new", "_start", "_carry")
+        d.join(carried, [key, "_b"])
+        .withColumn("session_start", F.coalesce("_start", "_carried"))
+        .drop("_b", "_start", "_carried")
     )
 
 
