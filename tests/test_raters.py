@@ -4,7 +4,9 @@ import os
 import random
 import shutil
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quoteworks.operators import neighbours
 from quoteworks.sources import ratings_release
@@ -41,6 +43,26 @@ def test_similar_raters_brute_force(spark, monkeypatch):
     assert not found
 
 
+def test_raters_travel_once_per_block(spark):
+    # each rater is one row, sent once to every block, and any two raters meet in one task only
+    raters = spark.range(40).select(F.col("id").alias("user_id"), F.array(F.lit(1), F.lit(2)).alias("items"))
+    sent = neighbours._with_each_block(raters, 5).select("user_id", "block", "low", "high").collect()
+    assert len(sent) == 40 * 5
+    tasks, block = {}, {r.user_id: r.block for r in sent}
+    for r in sent:
+        tasks.setdefault((r.low, r.high), set()).add(r.user_id)
+    for a in range(40):
+        for b in range(40):
+            assert [t for t, users in tasks.items() if {a, b} <= users and t == tuple(sorted((block[a], block[b])))] != []
+
+
+@pytest.mark.parametrize("scale", [1, 100_000_000])
+def test_number_and_sum_of_products_are_exact(scale):
+    pair, product = np.array([2, 0, 2, 2]), np.array([5.0, 0, -7, 3]) * scale * scale
+    common, total = neighbours._sums(pair, product, 4, 21.0 * scale * scale)
+    assert (common.tolist(), total.tolist()) == ([1, 0, 3, 0], [0, 0, scale * scale, 0])
+
+
 def test_empty_ratings_have_no_neighbours(spark):
     assert neighbours.similar_raters(spark.createDataFrame([], SCHEMA)).count() == 0
 
