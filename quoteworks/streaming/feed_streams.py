@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import is_iso_form
-from ..operators.feed import accepted_lines, classify_lines, rejected_lines
+from ..operators.feed import accepted_lines, arrival_day, classify_lines, rejected_lines
 from ..operators.market import direction
 from ..schemas import FEED_LINE_SCHEMA
 from ..sources import feed_store, versioned
@@ -101,37 +101,51 @@ def start_advance_decline(spark: SparkSession, landing: str, table: str, checkpo
                           late_days: int = 10, trigger: dict | None = None,
                           max_files: int | None = None) -> StreamingQuery:
     """Advances and declines per trade date, dropping lines dated more than
-    ``late_days`` before the latest date of earlier batches.
+    ``late_days`` before the latest date of earlier arrival days.
 
-    The cut is taken from the dates counted so far, whether batches follow each
-    other in one run or after restarts.  The number of lines dropped by each
-    batch is kept beside the counts, see :func:`late_lines`.
+    The cut depends on the arrival days alone, so a batch may hold one day, many
+    or part of one.  The latest date of every arrival day is kept beside the counts, as is the
+    number of lines dropped, see :func:`late_lines`.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         lines = classify_lines(batch).where(F.col("reason").isNull())
         opened, closed = (F.get("_f", F.lit(i)).try_cast("double") for i in (3, 6))
-        dated = lines.select(F.get("_f", F.lit(2)).alias("date"), direction(opened, closed).alias("d")).where(is_iso_form(F.col("date")) & F.try_to_date("date", "yyyy-MM-dd").isNotNull())
-        earlier = versioned.latest_version(spark, table, before=batch_id + 1)
-        counted = versioned.read_version(spark, table, earlier) if earlier is not None else None
-        latest = counted.agg(F.max("date")).first()[0] if counted else None
-        on_time = F.col("date") >= F.date_sub(F.lit(latest).cast("date"), late_days).cast("string") if latest else F.lit(True)
-        counts = dated.groupBy("date").agg(
-            F.count_if(on_time & (F.col("d") == 1)).alias("advances"),
-            F.count_if(on_time & (F.col("d") == -1)).alias("declines"),
-            F.count_if(~on_time).alias("late"),
-        )
-        # one row per date, written before its two uses
-        versioned.write_version(counts, f"{table}-batches", batch_id + 1)
-        new = versioned.read_version(spark, f"{table}-batches", batch_id + 1).where("advances + declines > 0").drop("late")
-        both = counted.unionByName(new) if counted else new
-        merged = both.groupBy("date").agg(F.sum("advances").alias("advances"), F.sum("declines").alias("declines"))
-        versioned.write_version(merged, table, batch_id + 1)
+        day = F.coalesce(arrival_day(F.col("file_name")), F.lit(""))
+        dated = lines.select(day.alias("arrival_day"), F.get("_f", F.lit(2)).alias("date"), direction(opened, closed).alias("d"))
+        arrived = dated.where(is_iso_form(F.col("date")) & F.try_to_date("date", "yyyy-MM-dd").isNotNull()).groupBy("arrival_day", "date").agg(
+            F.count_if(F.col("d") == 1).alias("advances"), F.count_if(F.col("d") == -1).alias("declines"))
+        # one row per arrival day and date, written before its uses
+        versioned.write_version(arrived, f"{table}-batches", version)
+        arrived = versioned.read_version(spark, f"{table}-batches", version)
+
+        earlier = versioned.latest_version(spark, table, before=version)
+        days = arrived.select("arrival_day", F.col("date").alias("latest"))
+        if earlier is not None:
+            days = days.unionByName(versioned.read_version(spark, f"{table}-days", earlier).select("arrival_day", "latest"))
+        days = days.groupBy("arrival_day").agg(F.max("latest").alias("latest"))
+        before = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)  # one row per arrival day
+        cut = F.date_sub(F.max("latest").over(before).cast("date"), late_days).cast("string")
+        versioned.write_version(days.withColumn("cut", cut), f"{table}-days", version)
+
+        cuts = versioned.read_version(spark, f"{table}-days", version).select("arrival_day", "cut")
+        counts = arrived.join(cuts, "arrival_day").where(~_late()).select("date", "advances", "declines")
+        if earlier is not None:
+            counts = counts.unionByName(versioned.read_version(spark, table, earlier))
+        merged = counts.groupBy("date").agg(F.sum("advances").alias("advances"), F.sum("declines").alias("declines"))
+        versioned.write_version(merged, table, version)
 
     return _start(feed_line_stream(spark, landing, max_files).writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def late_lines(spark: SparkSession, table: str) -> DataFrame:
-    """``batch_id`` and number of lines dropped as late, for every batch."""
-    batches = spark.read.parquet(f"{table}-batches")
-    return batches.groupBy((F.col("v") - 1).alias("batch_id")).agg(F.sum("late").alias("late_lines"))
+def _late() -> Column:
+    return F.coalesce(F.col("date") < F.col("cut"), F.lit(False))
+
+
+def late_lines(spark: SparkSession, table: str, by: str = "batch_id") -> DataFrame:
+    """Number of lines dropped as late, for every ``batch_id`` or ``arrival_day``."""
+    batches = spark.read.parquet(f"{table}-batches").withColumn("batch_id", F.col("v") - 1)
+    cuts = spark.read.parquet(f"{table}-days").select("v", "arrival_day", "cut")
+    late = F.when(_late(), F.col("advances") + F.col("declines")).otherwise(0)
+    return batches.join(cuts, ["v", "arrival_day"]).groupBy(by).agg(F.sum(late).alias("late_lines"))

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quoteworks.sources import versioned
@@ -39,3 +40,19 @@ def test_late_lines_are_dropped_and_counted(spark, scratch):
     got = {r.date: (r.advances, r.declines) for r in versioned.read_latest(spark, table).collect()}
     assert got == {"2020-01-30": (2, 0), "2020-01-20": (1, 0)}
     assert [tuple(r) for r in feed_streams.late_lines(spark, table).orderBy("batch_id").collect()] == [(0, 0), (1, 3), (2, 4)]
+
+
+@pytest.mark.parametrize("runs", [[["01-30", "01-31", "02-01"]], [["01-30", "01-31"], ["01-31", "02-01"]]])
+def test_late_lines_depend_on_arrival_days_not_batches(spark, scratch, runs):
+    # invented feed lines: arrival day and trade dates; the days come in one batch, or one of them in two parts
+    days = {"01-30": ["01-30", "01-30"], "01-31": ["01-01", "01-20", "02-20"], "02-01": ["02-09", "02-10"]}
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "counts")
+    for n, run in enumerate(runs):
+        lines = [(f"feed/2020-{day}/{n}.tsv", i, f"X\tAB\t2020-{date}\t1.0\t2.0\t1.0\t1.5\t10\t1.5") for day in run for i, date in enumerate(days[day])]
+        spark.createDataFrame(lines, "file_name string, line_no long, line string").write.mode("append").parquet(landing)
+        feed_streams.start_advance_decline(spark, landing, table, os.path.join(scratch, "checkpoint")).awaitTermination()
+    times = sum("01-31" in run for run in runs)
+    got = {r.date[5:]: (r.advances, r.declines) for r in versioned.read_latest(spark, table).collect()}
+    assert got == {"01-30": (2, 0), "01-20": (times, 0), "02-20": (times, 0), "02-10": (1, 0)}
+    late = feed_streams.late_lines(spark, table, by="arrival_day").orderBy("arrival_day").collect()
+    assert [tuple(r) for r in late] == [("2020-01-30", 0), ("2020-01-31", times), ("2020-02-01", 1)]
