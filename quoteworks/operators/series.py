@@ -15,6 +15,8 @@ from ..functions.dates import is_iso_form, iso_calendar_date, weekdays_before
 from ..schemas import QUOTE_COLUMNS
 from .market import direction, usable
 
+TASK_QUOTES = 500_000  # quote rows behind the series that one task holds
+
 
 def distinct_quotes(quotes: DataFrame) -> DataFrame:
     """Rows of the nine quote columns with exact repeats kept once (Spark's
@@ -37,6 +39,16 @@ def _by_symbol():
     return Window.partitionBy("symbol").orderBy("date")
 
 
+def _dealt_by_symbol(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Rows of the series of ``quotes``, dealt by symbol to tasks of bounded size.
+
+    Windows that run both ways hold several sorted copies of a task's rows, many
+    times the size of the shuffled data by which Spark would merge partitions.
+    """
+    tasks = max(quotes.sparkSession.sparkContext.defaultParallelism, -(-quotes.count() // TASK_QUOTES))
+    return rows.repartition(tasks, "symbol")
+
+
 def daily_returns(quotes: DataFrame) -> DataFrame:
     """Close-to-close return per series point against the previous point."""
     w = _by_symbol()
@@ -212,7 +224,7 @@ def rolling_beta(quotes: DataFrame, benchmark: str = "ZQX", points: int = 250) -
     size and keeps points outside it without influence.
     """
     place = F.row_number().over(_by_symbol()) - 1
-    pairs = _beside_benchmark(quotes, benchmark).withColumn("_block", F.floor(place / points)).withColumn("_place", place % points)
+    pairs = _dealt_by_symbol(_beside_benchmark(quotes, benchmark), quotes).withColumn("_block", F.floor(place / points)).withColumn("_place", place % points)
     block = Window.partitionBy("symbol", "_block")
     parts = pairs.withColumn("_head", _moments(block.orderBy("date"))).withColumn("_tail", _moments(block.orderBy(F.desc("date"))))
     tail = F.when(F.col("_place") < points - 1, F.lag("_tail", points - 1).over(_by_symbol()))

@@ -172,3 +172,11 @@ def test_momentum_respects_calendar_gaps(spark):
     assert (got["2020-02"].held, got["2020-03"].held) == (1, 2)
     assert abs(got["2020-02"].portfolio_return - (40 / 37 - 1)) < 1e-12
     assert abs(got["2020-02"].market_return - (40 / 37 + 2 * 14 / 13 - 3) / 3) < 1e-12
+
+
+def test_windows_over_many_quotes_get_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(series, "TASK_QUOTES", 10)
+    quotes = spark.range(300).selectExpr(
+        "'X' AS exchange", "IF(id % 3 = 0, 'ZQX', 'S' || id % 3) AS symbol", "string(date_add(DATE'2020-01-01', int(id / 3))) AS date",
+        *[f"double(id % 7 + 1) AS {c}" for c in ("open", "high", "low", "close")], "id AS volume", "double(1) AS adj_close")
+    assert series.rolling_beta(quotes).rdd.getNumPartitions() == 30
