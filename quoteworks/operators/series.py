@@ -183,7 +183,7 @@ def total_return_series(quotes: DataFrame, dividends: DataFrame) -> DataFrame:
     point = F.min(F.when(F.col("close").isNotNull(), F.col("date"))).over(backwards)
     earlier = F.col("prev_close").isNotNull()
     return (
-        points.unionByName(paid)
+        _dealt_by_symbol(points.unionByName(paid), quotes)
         .withColumn("date", point)
         .where(F.col("date").isNotNull())
         .groupBy("symbol", "date")

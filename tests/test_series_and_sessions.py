@@ -179,4 +179,6 @@ def test_windows_over_many_quotes_get_many_tasks(spark, monkeypatch):
     quotes = spark.range(300).selectExpr(
         "'X' AS exchange", "IF(id % 3 = 0, 'ZQX', 'S' || id % 3) AS symbol", "string(date_add(DATE'2020-01-01', int(id / 3))) AS date",
         *[f"double(id % 7 + 1) AS {c}" for c in ("open", "high", "low", "close")], "id AS volume", "double(1) AS adj_close")
+    dividends = spark.createDataFrame([("X", "S1", "2020-01-05", 1.0)], "exchange string, symbol string, date string, dividends double")
+    assert series.total_return_series(quotes, dividends).rdd.getNumPartitions() == 30
     assert series.rolling_beta(quotes).rdd.getNumPartitions() == 30
