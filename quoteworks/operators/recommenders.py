@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import stored
 from .positions import number_rows
 from .ratings import movie_genres, rater_profile_clean, user_genre_preferences
 
@@ -26,7 +26,7 @@ def compare_recommenders(train: DataFrame, test: DataFrame, raters: DataFrame, o
     held-out movie is in it if fewer than ``n`` such places come before, which
     takes only the user's own movies, at most one row for each.
     """
-    pairs = cut_lineage(train.groupBy("user_id", "item_id").agg(F.count("*").alias("rows")))
+    pairs = stored(train.groupBy("user_id", "item_id").agg(F.count("*").alias("rows")))
     users = pairs.select("user_id").distinct()
     known = rater_profile_clean(raters, occupations).groupBy("user_id").agg(F.min("occupation").alias("occupation"))
     favourite = user_genre_preferences(train, movies, genres).select("user_id", "genre")
@@ -37,7 +37,7 @@ def compare_recommenders(train: DataFrame, test: DataFrame, raters: DataFrame, o
 
     rankings = F.array_compact(F.array(
         ranking("popular"), ranking("occupation", F.col("occupation")), F.when(F.col("genre").isNotNull(), ranking("genre", F.col("genre")))))
-    users = cut_lineage(users.join(known, "user_id", "left").join(favourite, "user_id", "left").select("user_id", "occupation", rankings.alias("rankings")))
+    users = stored(users.join(known, "user_id", "left").join(favourite, "user_id", "left").select("user_id", "occupation", rankings.alias("rankings")))
 
     by_occupation = pairs.join(users, "user_id").groupBy("occupation", "item_id").agg(F.sum("rows").alias("rows"))
     popular = pairs.groupBy("item_id").agg(F.sum("rows").alias("rows"))

@@ -9,7 +9,7 @@ from .. import tables
 from ..operators import models, splits
 from ..operators.ratings import rated
 from ..operators.recommenders import compare_recommenders
-from ..session import cut_lineage
+from ..session import cut_lineage, stored
 from .rating_jobs import MOVIE_GENRES_CTE, RATER_CLEAN_SQL
 from .split_jobs import HOLDOUT_CTE, HOLDOUTS, holdout_frames
 
@@ -49,7 +49,7 @@ def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether lists fitted to a user's occupation or favourite genre find more
     held-out movies than plain popularity, on both holdouts."""
     tests = [read(spark, data_dir) for read in (tables.raters, tables.occupations, tables.movies, tables.genres)]
-    frames = cut_lineage(holdout_frames(tables.ratings(spark, data_dir).select("pos", "user_id", "item_id", "rating")))
+    frames = stored(holdout_frames(tables.ratings(spark, data_dir).select("pos", "user_id", "item_id", "rating")))
     found = None
     for holdout, *_ in HOLDOUTS:
         rows = frames.where(F.col("holdout") == holdout)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..operators import splits
-from ..session import cut_lineage, run_folder
+from ..session import run_folder, stored
 from ..sources.ratings_text import read_ratings, write_ratings_text
 from ..sources.splits_io import write_splits
 
@@ -37,7 +37,7 @@ def holdout_frames(ratings: DataFrame, holdouts=HOLDOUTS) -> DataFrame:
     """Every rating once per holdout, labelled test or base; ordinals are
     computed once and shared by the holdouts."""
     # the ordinals feed both holdouts and their cut subqueries: write them once
-    with_ord = cut_lineage(splits.user_ordinal(ratings))
+    with_ord = stored(splits.user_ordinal(ratings))
     labelled = [
         splits.holdout_labels(with_ord, start, stop, cap).withColumn("holdout", F.lit(name))
         for name, start, stop, cap in holdouts

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quoteworks.operators import performance
 from quoteworks.operators import ratings as rt
 from quoteworks.operators import series
+from quoteworks.session import stored
 
 from helpers import quotes_df
 
@@ -182,3 +183,12 @@ def test_windows_over_many_quotes_get_many_tasks(spark, monkeypatch):
     dividends = spark.createDataFrame([("X", "S1", "2020-01-05", 1.0)], "exchange string, symbol string, date string, dividends double")
     assert series.total_return_series(quotes, dividends).rdd.getNumPartitions() == 30
     assert series.rolling_beta(quotes).rdd.getNumPartitions() == 30
+
+
+def test_stored_rows_are_computed_once_and_kept_whole(spark):
+    rows = spark.range(50, numPartitions=3).selectExpr("id", "IF(id % 2 = 0, id, null) AS half", "array(struct(id AS a, string(null) AS b)) AS pairs", "uuid() AS drawn")
+    kept = stored(rows)
+    assert kept.dtypes == rows.dtypes
+    assert sorted(kept.collect()) == sorted(kept.collect())
+    assert [tuple(r) for r in kept.orderBy("id").drop("drawn").collect()] == [tuple(r) for r in rows.drop("drawn").orderBy("id").collect()]
+    assert stored(rows.where("id < 0")).count() == 0
