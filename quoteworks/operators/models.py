@@ -3,65 +3,92 @@ recommendations and item-item similarity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, stored
 from .positions import number_rows, ordinal_within
 from .ratings import latest_rating_per_pair, rated
 from .splits import assign_folds
 
 
+CELL_ROWS = 2_000_000  # observations that one task adds up at a time
+
+
+def _cell_sums(own: str, other: str, by: list[str], models: int):
+    """Task that adds up, per ``own`` id of a cell, its observations and what
+    the biases of the ``other`` ids leave of their ratings, for every model."""
+
+    def run(rows: pd.DataFrame, biases: pd.DataFrame) -> pd.DataFrame:
+        ids, at = np.unique(rows[own].to_numpy(), return_inverse=True)
+        place = pd.Index(biases[other]).get_indexer(rows[other])
+        block, rating = rows["block"].to_numpy(), rows["rating"].to_numpy()
+        sums = {c: rows[c].iloc[: len(ids)].to_numpy() for c in by} | {own: ids}
+        for m in range(1, models + 1):
+            used = block != m
+            bias = np.append(biases[f"b{m}"].to_numpy(), 0.0)[place]  # 0 for ids without one yet
+            sums[f"n{m}"] = np.bincount(at[used], minlength=len(ids))
+            sums[f"r{m}"] = np.bincount(at[used], (rating - bias)[used], len(ids))
+        return pd.DataFrame(sums)
+
+    return run
+
+
 def baseline_biases(obs: DataFrame, rounds: int = 10, item_damping: float = 25.0,
-                    user_damping: float = 10.0,
-                    by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+                    user_damping: float = 10.0, by: tuple[str, ...] = (),
+                    folds: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fit user and item biases around the mean by alternating damped
     updates: items from the current user biases, then users from the new
     item biases.  Returns (user biases, item biases, means), each keyed by
-    the ``by`` columns as well, so several independent models (one per fold,
-    say) are fitted in the same passes.
+    the ``by`` columns as well, so several independent models are fitted in
+    the same passes.
+
+    With ``folds``, one model is fitted for each fold to the observations whose
+    ``block`` (from 1) is another; ``n``, ``bias`` and ``mu`` are then arrays
+    with one entry per fold.  No observation is copied for that.
 
-    Observations are reduced to one row per (``by``, user, item) pair; each
-    round joins that pair table with one bias table and aggregates, and the
-    round's tables are checkpointed, so the plan stays short however many
-    rounds run.
+    Users and items are dealt into groups, and the observations of a user group
+    and an item group form a cell.  They are dealt once; a round only sends
+    each bias to the cells of its group, and one sum per id and cell back.
     """
-    g = list(by)
-    means = obs.groupBy(*g).agg(F.avg("rating").alias("mu"))
-    pairs = obs.groupBy(*g, "user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").cast("double").alias("s")
-    )
-    if g:
-        pairs = pairs.join(F.broadcast(means), g)  # one row per group (fold)
-    else:
-        pairs = pairs.withColumn("mu", means.select("mu").scalar())
-    pairs = cut_lineage(pairs)
-    users = pairs.groupBy(*g, "user_id").agg(F.sum("n").alias("n")).withColumn("bias", F.lit(0.0))
-    items = None
+    g, models = list(by), folds or 1
+    numbers = range(1, models + 1)
+    obs = obs.select(*g, "user_id", "item_id", (F.col("block") if folds else F.lit(0)).cast("int").alias("block"),
+                     F.col("rating").cast("double").alias("rating"))
+    means = cut_lineage(obs.groupBy(*g).agg(*[F.avg(F.when(F.col("block") != m, F.col("rating"))).alias(f"mu{m}") for m in numbers]))
+    side = math.ceil(math.sqrt(max(1, obs.count()) / CELL_ROWS))
+    cell = [*g, "user_id_group", "item_id_group"]
+
+    def group(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(side)).cast("int").alias(f"{key}_group")
+
+    cells = obs.select("*", group("user_id"), group("item_id")).repartition(4 * side * side, *cell).sortWithinPartitions(*cell).persist()
+
+    def updated(own: str, other: str, biases: DataFrame, damping: float) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(side - 1))).alias(f"{own}_group")
+        sent = biases.select(*g, other, *[f"b{m}" for m in numbers], group(other), every)
+        kinds = [f"{c} {obs.schema[c].dataType.simpleString()}" for c in [*g, own]] + [f"n{m} long, r{m} double" for m in numbers]
+        sums = cells.groupBy(*cell).cogroup(sent.groupBy(*cell)).applyInPandas(_cell_sums(own, other, g, models), ", ".join(kinds))
+        sums = sums.groupBy(*g, own).agg(*[F.sum(f"{x}{m}").alias(f"{x}{m}") for m in numbers for x in "nr"])
+        sums = sums.join(F.broadcast(means), g) if g else sums.crossJoin(F.broadcast(means))  # one row per group
+        return cut_lineage(sums.select(*g, own, *[f"n{m}" for m in numbers], *[
+            ((F.col(f"r{m}") - F.col(f"n{m}") * F.col(f"mu{m}")) / (damping + F.col(f"n{m}"))).alias(f"b{m}") for m in numbers]))
+
+    users = obs.select(*g, "user_id", *[F.lit(0.0).alias(f"b{m}") for m in numbers]).limit(0)
     for _ in range(rounds):
-        items = (
-            pairs.join(users.select(*g, "user_id", F.col("bias").alias("bu")), g + ["user_id"])
-            .groupBy(*g, "item_id")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum(F.col("s") - F.col("n") * (F.col("mu") + F.col("bu"))).alias("_r"),
-            )
-            .select(*g, "item_id", "n", (F.col("_r") / (item_damping + F.col("n"))).alias("bias"))
-        )
-        # Bias tables hold one row per user or item: writing each before it is
-        # used is cheap and keeps every plan one join deep.
-        items = cut_lineage(items)
-        users = (
-            pairs.join(items.select(*g, "item_id", F.col("bias").alias("bi")), g + ["item_id"])
-            .groupBy(*g, "user_id")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum(F.col("s") - F.col("n") * (F.col("mu") + F.col("bi"))).alias("_r"),
-            )
-            .select(*g, "user_id", "n", (F.col("_r") / (user_damping + F.col("n"))).alias("bias"))
-        )
-        users = cut_lineage(users)
-    return users, items, means
+        items = updated("item_id", "user_id", users, item_damping)
+        users = updated("user_id", "item_id", items, user_damping)
+    cells.unpersist()
+
+    def named(frame: DataFrame, *names: tuple[str, str]) -> DataFrame:
+        kept = [c for c in (*g, "user_id", "item_id") if c in frame.columns]
+        return frame.select(*kept, *[(F.array(*[f"{x}{m}" for m in numbers]) if folds else F.col(f"{x}1")).alias(name) for x, name in names])
+
+    return named(users, ("n", "n"), ("b", "bias")), named(items, ("n", "n"), ("b", "bias")), named(means, ("mu", "mu"))
 
 
 def bias_table(obs: DataFrame, rounds: int = 10) -> DataFrame:
@@ -127,50 +154,46 @@ def factorization_fold_errors(ratings: DataFrame, k: int = 5, rank: int = 8,
     rows whose user and movie both occur in training, next to the movie-mean
     baseline on the same rows.
 
-    The biases of all folds are fitted together: each rating joins the
-    training set of the k-1 folds it does not test, and every bias table is
-    keyed by fold.  Only the factor models are fitted fold by fold.  Movie
+    The biases of all folds are fitted together, without copying a rating for
+    each; only the factor models are fitted fold by fold.  Movie
     effects dominate rating data like this, so the biases damp movies
     lightly and users heavily; the residual factors are regularised so they
     only add what generalises.
     """
     from pyspark.ml.recommendation import ALS
 
-    blocks = rated(assign_folds(ratings.select("pos", "user_id", "item_id", "rating"), k))
+    blocks = rated(assign_folds(ratings.select("pos", "user_id", "item_id", "rating"), k)).select("block", "user_id", "item_id", "rating")
+    blocks = stored(blocks)
+    users, items, means = baseline_biases(blocks, bias_rounds, item_damping, user_damping, folds=k)
     # The factor model takes 32-bit ids, so users and movies are numbered.
-    for key, number in (("user_id", "user_no"), ("item_id", "item_no")):
-        blocks = blocks.join(number_rows(blocks.select(key).distinct(), [key], name=number), key)
-    blocks = cut_lineage(blocks)
-    train = blocks.select(
-        F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(k)), F.col("block"))).alias("fold"),
-        "user_id", "item_id", "user_no", "item_no", "rating",
-    )
-    users, items, means = baseline_biases(train, bias_rounds, item_damping, user_damping, ("fold",))
-    ub = users.select("fold", "user_id", F.col("bias").alias("bu"))
-    ib = items.select("fold", "item_id", F.col("bias").alias("bi"))
-    resid = (
-        train.join(ub, ["fold", "user_id"]).join(ib, ["fold", "item_id"]).join(F.broadcast(means), "fold")
-        .select("fold", "user_no", "item_no",
-                (F.col("rating") - F.col("mu") - F.col("bu") - F.col("bi")).alias("resid"))
-    )
-    resid = cut_lineage(resid)
-    item_mean = train.groupBy("fold", "item_id").agg(F.avg("rating").alias("imean"))
-    test = (
-        blocks.withColumnRenamed("block", "fold")
-        .join(ub, ["fold", "user_id"])
-        .join(ib, ["fold", "item_id"])
-        .join(item_mean, ["fold", "item_id"])
-        .join(F.broadcast(means), "fold")
-    )
+    known = F.zip_with("bias", "n", lambda bias, n: F.when(n > 0, bias))  # null where a fold's training rows lack the id
+    users = number_rows(users, ["user_id"], name="user_no").select("user_id", F.col("user_no").cast("int"), known.alias("bu"))
+    items = number_rows(items, ["item_id"], name="item_no").select("item_id", F.col("item_no").cast("int"), known.alias("bi"))
+    by_block = blocks.groupBy("item_id", "block").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    folds = range(1, k + 1)
+    others = [F.when(F.col("block") != f, F.struct("n", "s")) for f in folds]
+    item_means = by_block.groupBy("item_id").agg(F.array(*[F.try_divide(F.sum(o["s"]), F.sum(o["n"])) for o in others]).alias("imean"))
+
+    def own(column: str) -> Column:
+        """The entry of the fold that a rating tests."""
+        return F.get(column, F.col("block") - 1)
+
+    joined = blocks.join(users, "user_id").join(items.join(item_means, "item_id"), "item_id").crossJoin(F.broadcast(means))
+    rows = stored(joined.select(
+        F.col("block").alias("fold"), "user_no", "item_no", "rating", own("imean").alias("imean"),
+        (own("mu") + own("bu") + own("bi")).alias("base"),
+        # the factor model reads its ratings as floats
+        *[(F.col("rating") - F.col("mu")[f - 1] - F.col("bu")[f - 1] - F.col("bi")[f - 1]).cast("float").alias(f"resid{f}") for f in folds]))
     scored = None
-    for fold in range(1, k + 1):
+    for fold in folds:
         model = ALS(
             rank=rank, maxIter=iterations, regParam=reg, userCol="user_no", itemCol="item_no",
-            ratingCol="resid", coldStartStrategy="drop", seed=seed,
-        ).fit(resid.where(F.col("fold") == fold))
-        part = model.transform(test.where(F.col("fold") == fold))
+            ratingCol=f"resid{fold}", coldStartStrategy="drop", seed=seed,
+        ).fit(rows.where(F.col("fold") != fold).select("user_no", "item_no", f"resid{fold}"))
+        test = rows.where((F.col("fold") == fold) & F.col("base").isNotNull()).select("fold", "user_no", "item_no", "rating", "imean", "base")
+        part = model.transform(test)
         scored = part if scored is None else scored.unionByName(part)
-    est = F.col("prediction") + F.col("mu") + F.col("bu") + F.col("bi")
+    est = F.col("prediction") + F.col("base")
     return scored.groupBy(F.col("fold").cast("int").alias("fold")).agg(
         F.count(F.lit(1)).alias("scored"),
         F.sqrt(F.avg(F.pow(est - F.col("rating"), 2))).alias("rmse_model"),

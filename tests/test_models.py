@@ -142,3 +142,19 @@ def test_factorization_close_to_baseline_and_top_n_hits(spark, data_root):
     test_pairs = labelled.where(F.col("split") == "test").select("user_id", "item_id").distinct()
     hits = recs.join(test_pairs, ["user_id", "item_id"]).count()
     assert hits > 0
+
+
+def test_fold_biases_in_many_cells_equal_separate_fits(spark, monkeypatch):
+    monkeypatch.setattr(models, "CELL_ROWS", 40)
+    df = frame(spark, _log(300, 8)).where(F.col("rating").isNotNull()).withColumn("block", (F.col("pos") % 3 + 1).cast("int"))
+    together = models.baseline_biases(df, 2, folds=3)
+    monkeypatch.undo()
+    mean = together[2].first()["mu"]
+    for fold in (1, 3):
+        *separate, mu = models.baseline_biases(df.where(F.col("block") != fold), 2)
+        assert math.isclose(mean[fold - 1], mu.first()["mu"])
+        for key, many, one in zip(("user_id", "item_id"), together, separate, strict=False):
+            want = {r[key]: (r["n"], r["bias"]) for r in one.collect()}
+            got = {r[key]: (r["n"][fold - 1], r["bias"][fold - 1]) for r in many.collect() if r["n"][fold - 1]}
+            assert set(want) == set(got)
+            assert all(got[i][0] == n and math.isclose(got[i][1], bias, abs_tol=1e-12) for i, (n, bias) in want.items())
