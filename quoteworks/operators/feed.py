@@ -21,9 +21,7 @@ ACCEPTED_COLUMNS = ["file_name", "line_no"] + QUOTE_COLUMNS
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds the split ``_f`` fields and ``reason`` (null when accepted):
     ``blank``, ``too_few_fields`` or ``bad_number``."""
-    text = drop_trailing_cr(F.col("line"))
-    f = F.split(text, "\t", -1)
-    n = F.size(f)
+    fields = F.split(drop_trailing_cr(F.col("line")), "\t", -1)
 
     def field(i):
         return F.get(F.col("_f"), i)
@@ -37,19 +35,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         & ((F.col("_n") < 9) | is_double_text(field(8)))
     )
     reason = (
-        F.when(F.col("_text") == "", "blank")
+        F.when((F.col("_n") == 1) & (field(0) == ""), "blank")
         .when(F.col("_n") < 8, "too_few_fields")
         .when(~F.coalesce(numbers, F.lit(False)), "bad_number")
     )
+    # exploded, since a filter on a plain column would split the line anew for every field it tests
     return (
-        lines.withColumn("_text", text)
-        .withColumn("_f", f)
-        .withColumn("_n", n)
+        lines.select("*", F.explode(F.array(fields)).alias("_f"))
+        .withColumn("_n", F.size("_f"))
         .withColumn("reason", reason)
     )
 
 
-def _typed(classified: DataFrame, *extra) -> DataFrame:
+def _typed(classified: DataFrame, *extra, double=parse_double, long=parse_long) -> DataFrame:
     def field(i):
         return F.get(F.col("_f"), i)
 
@@ -59,12 +57,12 @@ def _typed(classified: DataFrame, *extra) -> DataFrame:
         field(0).alias("exchange"),
         field(1).alias("symbol"),
         field(2).alias("date"),
-        parse_double(field(3)).alias("open"),
-        parse_double(field(4)).alias("high"),
-        parse_double(field(5)).alias("low"),
-        parse_double(field(6)).alias("close"),
-        parse_long(field(7)).alias("volume"),
-        F.when(F.col("_n") >= 9, parse_double(field(8))).alias("adj_close"),
+        double(field(3)).alias("open"),
+        double(field(4)).alias("high"),
+        double(field(5)).alias("low"),
+        double(field(6)).alias("close"),
+        long(field(7)).alias("volume"),
+        F.when(F.col("_n") >= 9, double(field(8))).alias("adj_close"),
         *extra,
     )
 
@@ -84,7 +82,9 @@ def classified_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Typed quote rows, with file and line, of every accepted line."""
-    return _typed(classify_lines(lines).where(F.col("reason").isNull()))
+    accepted = classify_lines(lines).where(F.col("reason").isNull())
+    # their numbers have passed the strict forms, so a cast is enough
+    return _typed(accepted, double=lambda f: f.try_cast("double"), long=lambda f: f.try_cast("bigint"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

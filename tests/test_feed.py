@@ -54,6 +54,12 @@ def test_rejects_and_accepted_cover_every_line_once(spark):
     assert not acc & rej and acc | rej == {(f, n) for f, n, _ in LINES}
 
 
+def test_lines_are_split_once(spark, capsys):
+    for parsed in (feed.accepted_lines(lines_df(spark)), feed.rejected_lines(lines_df(spark))):
+        parsed.explain()
+        assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_upsert_in_batches_equals_one_merge_and_is_idempotent(spark, scratch):
     acc = feed.accepted_lines(lines_df(spark))
     whole = sorted(norm(r) for r in feed.current_quotes(acc).collect())
