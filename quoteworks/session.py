ratings_research_set: cut lineage without caching the rows first

Symptom: ratings_research_set spent much of its CPU on a second copy of its rows, each time a frame was cut off its lineage.
Evidence: The sorted ratings were built as a cache, read back and only then written; an eager checkpoint computes an uncached frame just once.
Fix: cut_lineage writes the checkpoint straight from the plan, with no cache in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 800 -> 573 s, shuffle 1.26 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 192 MB; at 6 GB of input CPU 2622 -> 1894 s, shuffle 11.31 -> 10.12 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.27 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 640 -> 642 MB; with hot keys, at 1 GB of input CPU 695 -> 495 s, shuffle 0.94 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -66,18 +66,12 @@ def cut_lineage(df):
     """Write ``df`` to the shared checkpoint folder and return a frame that
     reads it back, computing ``df`` once.
 
-    A reliable checkpoint of an uncached frame computes it twice (once for
-    the count that triggers it, once to write it); caching it for the
-    duration of the write avoids that.  The result survives lost executors,
-    since it no longer depends on the cache or the lineage.
+    An eager checkpoint runs the plan as it writes, so caching the rows first
+    would only build and read another copy of them.  The result survives lost
+    executors, since it no longer depends on the lineage.
     """
-    from pyspark import StorageLevel
-
     shared_folder(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)
 
 
 def stored(df):

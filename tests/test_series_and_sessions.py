@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quoteworks.operators import performance
 from quoteworks.operators import ratings as rt
 from quoteworks.operators import series
-from quoteworks.session import stored
+from quoteworks.session import cut_lineage, stored
 
 from helpers import quotes_df
 
@@ -192,3 +192,21 @@ def test_stored_rows_are_computed_once_and_kept_whole(spark):
     assert sorted(kept.collect()) == sorted(kept.collect())
     assert [tuple(r) for r in kept.orderBy("id").drop("drawn").collect()] == [tuple(r) for r in rows.drop("drawn").orderBy("id").collect()]
     assert stored(rows.where("id < 0")).count() == 0
+
+
+def test_cut_frames_are_computed_once_without_a_cache(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def cached(*_):
+        raise AssertionError("the rows were cached")
+
+    rows = spark.range(100, numPartitions=3).mapInArrow(counted, "id bigint")
+    monkeypatch.setattr(type(rows), "persist", cached)
+    kept = cut_lineage(rows)
+    assert sorted(r.id for r in kept.collect()) == list(range(100))
+    assert computed.value == 100
