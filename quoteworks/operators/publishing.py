ratings_research_set: look up profiles by user, not by rating

Symptom: When the raters are too many to broadcast, every rating was shuffled by user just to check that the user's profile is complete.
Evidence: In Spark's event log, that join took one more exchange of all current ratings, before another one that joins the new user ids.
Fix: Profiles are checked on the table of users with enough ratings, and the ratings in use are kept as Parquet, so that each step reads only its columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 800 -> 573 s, shuffle 1.26 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 192 MB; at 6 GB of input CPU 2622 -> 1894 s, shuffle 11.31 -> 10.12 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.27 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 640 -> 642 MB; with hot keys, at 1 GB of input CPU 695 -> 495 s, shuffle 0.94 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import trimmed
-from ..session import cut_lineage
+from ..session import cut_lineage, stored
 from .positions import number_rows
 from .ratings import latest_rating_per_pair, rater_profile_clean
 
@@ -73,8 +73,10 @@ def research_set(ratings: DataFrame, raters: DataFrame, movies: DataFrame, least
     for name in ("gender", "occupation", "zip"):
         filled = filled & (trimmed(F.col(name)) != "")
     current = latest_rating_per_pair(ratings).where("rating is not null and ts is not null").select("user_id", "item_id", "rating", "ts")
-    current = cut_lineage(current.join(raters.where(filled), "user_id", "left_semi").join(movies, "item_id", "left_semi"))
-    users = current.groupBy("user_id").agg(F.count("*").alias("rows")).where(F.col("rows") >= least).select("user_id")
+    current = stored(current.join(movies, "item_id", "left_semi"))
+    # profiles are looked up once for each user, not for each rating
+    active = current.groupBy("user_id").agg(F.count("*").alias("rows")).where(F.col("rows") >= least)
+    users = active.join(raters.where(filled), "user_id", "left_semi").select("user_id")
     kept = current.join(number_rows(users, ["user_id"], name="new_user"), "user_id")
     items = number_rows(kept.select("item_id").distinct(), ["item_id"], name="new_item")
     renumbered = kept.join(items, "item_id").select(

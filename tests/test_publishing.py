@@ -6,9 +6,11 @@ from collections import Counter
 import duckdb
 import pytest
 
+from quoteworks.operators import publishing
 from quoteworks.operators.publishing import PROFILE_COLUMNS, anonymised_profiles, research_set
 from quoteworks.operators.recommenders import compare_recommenders
 from quoteworks.plans import rating_jobs
+from quoteworks.session import stored
 from quoteworks.sources import ratings_release
 
 RATINGS = "pos bigint, user_id bigint, item_id bigint, rating int, ts bigint"
@@ -70,6 +72,20 @@ def test_research_set_needs_complete_profiles_and_enough_ratings(spark):
     assert research_set(ratings.limit(0), raters, movies).count() == 0
 
 
+def test_profiles_are_looked_up_by_user_not_by_rating(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(publishing, "stored", lambda rows: kept.append(rows) or stored(rows))
+    # invented raters: the first has two rows of which one is complete, the third has none
+    raters = spark.createDataFrame([(1, None, "M", "x", "1"), (1, 20, "M", "x", "1"), (2, 20, None, "x", "1"), (None, 20, "M", "x", "1")], RATERS)
+    log = [(u, i, 3, 5) for u in (1, 2, 3) for i in (7, 8, 9)]
+    ratings = spark.createDataFrame([(p, *r) for p, r in enumerate(log * 2)], RATINGS)
+    movies = spark.createDataFrame([(7,), (8,), (8,), (None,)], "item_id bigint")
+    rows = research_set(ratings, raters, movies, least=2).collect()
+    assert sorted(tuple(r)[1:] for r in rows) == [(1, 1, 3, 5, 1, 7), (1, 2, 3, 5, 1, 8)]
+    # the ratings themselves meet only the movies
+    assert kept[0]._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 def test_comparison_without_ratings(spark, occupations):
     none = spark.createDataFrame([], RATINGS)
     flags = ", ".join(f"{g} int" for g in ratings_release.GENRES)
